@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalflow.operators import reports
+from natalflow.operators import gold, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.session import configure, read_table
+from natalflow.plans import refine
+from natalflow.session import configure, new_work_dir, read_table
 
 DEFAULT_BATCH_DATE = "2024-01-02"
 
@@ -167,3 +168,138 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per committed ingest date: passes or the first rule that rejects it."""
     return _batches(spark, data_dir).outcomes()
+
+
+# ------------------------------------------------------------------ refine and publish
+
+
+def _silver_base(spark: SparkSession) -> str:
+    return new_work_dir(spark, "silver")
+
+
+def refine_batch(spark: SparkSession, data_dir: str, ingest_date: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Refine one ingest date into a silver partition; no rows when rejected."""
+    configure(spark)
+    base = _silver_base(spark)
+    try:
+        refine.refine_batch(
+            spark, read_table(spark, data_dir, "sheet_rows"),
+            read_table(spark, data_dir, "raw_zone"), base, ingest_date,
+        )
+    except refine.BatchRejected:
+        return spark.createDataFrame([], refine.SILVER_SCHEMA)
+    return refine.read_silver(spark, base, ingest_date)
+
+
+def refine_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every committed date; the published silver rows read back."""
+    configure(spark)
+    base = _silver_base(spark)
+    refine.refine_all_batches(
+        spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"), base
+    )
+    return refine.read_silver(spark, base)
+
+
+def publish_silver_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, then list each published partition with its rows and marker."""
+    configure(spark)
+    base = _silver_base(spark)
+    refine.refine_all_batches(
+        spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"), base
+    )
+    return refine.published_partitions(spark, base)
+
+
+def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per passing batch: published rows, column count and column names."""
+    return reports.batch_summary(_batches(spark, data_dir))
+
+
+# ------------------------------------------------------------------ gold
+
+
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows refine_all_batches publishes, computed without writing them."""
+    return _batches(spark, data_dir).silver()
+
+
+def _municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "municipalities")
+
+
+def municipality_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality spelling with its matched code and row count."""
+    clean = _clean_births_rows(_sheets(spark, data_dir))
+    return gold.municipality_standardization(clean, _municipalities(spark, data_dir))
+
+
+def gold_births_by_municipality_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published births per municipality code, year and reporting period."""
+    return gold.births_by_municipality_month(_silver(spark, data_dir), _municipalities(spark, data_dir))
+
+
+def gold_births_by_sex_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published births per year and sex, with the share of the year."""
+    return gold.births_by_sex_year(_silver(spark, data_dir))
+
+
+def gold_mother_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published births per year and five-year band of the mother's age."""
+    return gold.mother_age_bands(_silver(spark, data_dir))
+
+
+def gold_parent_education_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published births by mother's and father's education level."""
+    return gold.parent_education_crosstab(_silver(spark, data_dir))
+
+
+def gold_certifier_profession_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, certifying professions and their share of births."""
+    return gold.certifier_profession_share(_silver(spark, data_dir))
+
+
+def gold_department_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published births per department and year, with matched municipalities."""
+    return gold.department_births(_silver(spark, data_dir), _municipalities(spark, data_dir))
+
+
+def gold_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births per year and period with the running total inside the year."""
+    return gold.monthly_trend(_silver(spark, data_dir))
+
+
+def gold_top_municipalities_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five municipalities by births each year, ties included."""
+    return gold.top_municipalities_per_year(_silver(spark, data_dir), _municipalities(spark, data_dir))
+
+
+def gold_parent_age_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: pairs, mean and lower median of father's minus mother's age."""
+    return gold.parent_age_gap(_silver(spark, data_dir))
+
+
+def gold_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published births per year by band of days from birth to ingest."""
+    return gold.reporting_lag(_silver(spark, data_dir))
+
+
+def approx_distinct_municipalities_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, estimated distinct municipality spellings and matched codes."""
+    clean = _clean_births_rows(_sheets(spark, data_dir))
+    return gold.approx_distinct_municipalities(clean, _municipalities(spark, data_dir))
+
+
+def approx_mother_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, approximate quartiles of the mother's age."""
+    return gold.approx_mother_age_quantiles(_silver(spark, data_dir))
+
+
+def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality spellings making up at least one percent of rows."""
+    return gold.frequent_spellings(_clean_births_rows(_sheets(spark, data_dir)))
+
+
+def review_sample_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A uniform random sample of up to 20 published rows per batch."""
+    return gold.sample_per_batch(_silver(spark, data_dir))

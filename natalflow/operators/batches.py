@@ -154,11 +154,16 @@ class Batches:
             F.when(F.col("passed"), F.col("n_data_rows")).otherwise(F.lit(0)).alias("n_rows"),
         )
 
-    def silver(self, with_record_id: bool = False) -> DataFrame:
-        """Cleaned rows of every passing date, with batch-wide types."""
-        passing = self.judged().where(F.col("passed")).select(
-            "ingest_date", *[f"t_{c}" for c in typed_columns(self.contract)]
-        )
+    def silver(self, with_record_id: bool = False, passing: DataFrame | None = None) -> DataFrame:
+        """Cleaned rows of every passing date, with batch-wide types.
+
+        `passing` (ingest_date and t_<column> types of the passing dates) may
+        be given when the judgement was already collected.
+        """
+        if passing is None:
+            passing = self.judged().where(F.col("passed")).select(
+                "ingest_date", *[f"t_{c}" for c in typed_columns(self.contract)]
+            )
         rows = self.cells().join(broadcast_within(passing, self.n_workbooks), "ingest_date")
         extra = [record_id(self.contract).alias("record_id")] if with_record_id else []
         return rows.select("ingest_date", "file_id", "row_num", *clean_values(self.contract), *extra)

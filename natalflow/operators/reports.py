@@ -400,3 +400,27 @@ def schema_drift_by_batch(batches: Batches) -> DataFrame:
         F.when(prev.isNull(), empty).otherwise(F.sort_array(F.array_except("cols", prev))).alias("added"),
         F.when(prev.isNull(), empty).otherwise(F.sort_array(F.array_except(prev, "cols"))).alias("removed"),
     )
+
+
+def batch_summary(batches: Batches) -> DataFrame:
+    """Per passing batch: rows published, and its columns in order of first
+    appearance (files by ascending file_id, then position), unnamed dropped."""
+    passed = batches.outcomes().where(F.col("passed")).select("ingest_date", "n_rows")
+    names = batches.layouts.select(
+        "ingest_date", "file_id", F.posexplode("columns").alias("pos0", "name")
+    ).where(
+        ~F.col("name").startswith(UNNAMED_PREFIX)
+        & ~F.col("name").isin("ingest_date", "file_id", "row_num")
+    )
+    first_seen = names.groupBy("ingest_date", "name").agg(
+        F.min(F.struct("file_id", "pos0")).alias("first")
+    )
+    ordered = first_seen.groupBy("ingest_date").agg(
+        F.sort_array(F.collect_list(F.struct("first", "name"))).alias("cols")
+    ).select("ingest_date", F.col("cols.name").alias("cols"))
+    return passed.join(ordered, "ingest_date", "left").select(
+        "ingest_date",
+        "n_rows",
+        F.coalesce(F.size("cols"), F.lit(0)).cast("long").alias("n_cols"),
+        F.coalesce(F.array_join("cols", ","), F.lit("")).alias("columns"),
+    )
