@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalflow.operators import gold, reports
+from natalflow.operators import gold, raw, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import refine
+from natalflow.plans import daily, landing, refine
 from natalflow.session import configure, new_work_dir, read_table
 
 DEFAULT_BATCH_DATE = "2024-01-02"
@@ -303,3 +303,100 @@ def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sample_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform random sample of up to 20 published rows per batch."""
     return gold.sample_per_batch(_silver(spark, data_dir))
+
+
+# ------------------------------------------------------------------ raw zone and requests
+
+
+def resolve_ingest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run request's date text resolved to the batch date it assigns."""
+    configure(spark)
+    return raw.resolve_ingest_dates(read_table(spark, data_dir, "run_requests")).select(
+        "request_id", "job", "ingest_date", "valid"
+    )
+
+
+def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source file's name, byte count, hash and modification time."""
+    configure(spark)
+    return raw.source_manifest(read_table(spark, data_dir, "source_files"))
+
+
+def pending_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing request, the source files with no committed copy yet."""
+    configure(spark)
+    return raw.pending_source_files(
+        read_table(spark, data_dir, "run_requests"),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "raw_zone"),
+    )
+
+
+def skipped_changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources the skip rule ignores although they differ from the landed copy."""
+    configure(spark)
+    return raw.skipped_changed_sources(
+        read_table(spark, data_dir, "run_requests"),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "raw_zone"),
+    )
+
+
+def read_raw_partition(spark: SparkSession, data_dir: str, ingest_date: str = DEFAULT_BATCH_DATE,
+                       file_name: str | None = None) -> DataFrame:
+    """Committed raw files of one date; not-found error when none match."""
+    configure(spark)
+    return raw.read_raw_partition(read_table(spark, data_dir, "raw_zone"), ingest_date, file_name)
+
+
+def raw_zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest date: files, committed files, bytes and workbooks."""
+    configure(spark)
+    return raw.raw_zone_inventory(read_table(spark, data_dir, "raw_zone"))
+
+
+def uncommitted_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files left without a completion marker by an interrupted landing."""
+    configure(spark)
+    return raw.uncommitted_raw_files(read_table(spark, data_dir, "raw_zone"))
+
+
+def late_modified_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed raw files modified after the end of their ingest date."""
+    configure(spark)
+    return raw.late_modified_raw_files(read_table(spark, data_dir, "raw_zone"))
+
+
+def repeated_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that would run the same job for the same batch again."""
+    configure(spark)
+    return raw.repeated_run_requests(read_table(spark, data_dir, "run_requests"))
+
+
+def land_requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every request's files into a dated raw zone; the landed files."""
+    configure(spark)
+    raw_base = new_work_dir(spark, "raw")
+    landing.land_requested_files(
+        spark,
+        read_table(spark, data_dir, "run_requests"),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "raw_zone"),
+        raw_base,
+    )
+    return landing.read_raw(spark, raw_base).select(
+        "request_id", "ingest_date", "file_name", "length", "sha256"
+    )
+
+
+def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the requests, then refine each requested date once if committed."""
+    configure(spark)
+    return daily.scheduled_daily_run(
+        spark,
+        read_table(spark, data_dir, "run_requests"),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "raw_zone"),
+        read_table(spark, data_dir, "sheet_rows"),
+        new_work_dir(spark, "daily"),
+    )

@@ -47,10 +47,16 @@ def is_workbook_name(name: Column) -> Column:
 
 
 def committed_workbooks(raw_zone: DataFrame, ingest_date=None) -> DataFrame:
-    """Raw files with a completion marker that are workbooks: file_id, ingest_date."""
+    """Raw files with a completion marker that are workbooks: file_id, ingest_date.
+
+    `ingest_date` restricts them to one date (a value) or to a set of dates
+    (a DataFrame with an ingest_date column).
+    """
     raw = raw_zone.where(F.col("marker") & is_workbook_name(F.col("file_name")))
-    if ingest_date is not None:
-        raw = raw.where(F.col("ingest_date") == F.lit(ingest_date).cast("date"))
+    if isinstance(ingest_date, DataFrame):
+        raw = raw.join(F.broadcast(ingest_date.select("ingest_date").distinct()), "ingest_date", "left_semi")
+    elif ingest_date is not None:
+        raw = raw.where(F.col("ingest_date") == F.lit(str(ingest_date)).cast("date"))
     return raw.select("file_id", "ingest_date").dropDuplicates(["file_id"])
 
 
@@ -90,8 +96,8 @@ class Batches:
     def cells(self) -> DataFrame:
         """Data rows of committed births sheets with one cell column per contract column."""
         rows = self.sheets.rows
-        if self.ingest_date is not None:
-            rows = rows.where(F.col("ingest_date") == F.lit(self.ingest_date).cast("date"))
+        if self.ingest_date is not None and not isinstance(self.ingest_date, DataFrame):
+            rows = rows.where(F.col("ingest_date") == F.lit(str(self.ingest_date)).cast("date"))
         rows = rows.drop("ingest_date")
         data = rows.join(
             broadcast_within(self.layouts, self.n_workbooks), "file_id"
