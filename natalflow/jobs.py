@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalflow.operators import gold, raw, reports
+from natalflow.contract import BIRTHS
+from natalflow.operators import gold, raw, records, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
 from natalflow.plans import daily, landing, refine
-from natalflow.session import configure, new_work_dir, read_table
+from natalflow.session import configure, new_work_dir, read_table, work_root
 
 DEFAULT_BATCH_DATE = "2024-01-02"
 
@@ -400,3 +401,32 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "sheet_rows"),
         new_work_dir(spark, "daily"),
     )
+
+
+# ------------------------------------------------------------------ records
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.record_versions(_sheets(spark, data_dir), read_table(spark, data_dir, "raw_zone"))
+
+
+def births_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record number: its latest committed report."""
+    return records.upsert_snapshot(_versions(spark, data_dir))
+
+
+def record_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity history of each record's tracked values across batches."""
+    return records.history_versions(_versions(spark, data_dir))
+
+
+def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose contract values changed between reports."""
+    return records.corrections(_versions(spark, data_dir), BIRTHS.columns)
+
+
+def link_repeated_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of rows describing the same birth, linked transitively."""
+    sheets = _sheets(spark, data_dir)
+    work_root(spark)
+    return records.link_repeated_births(_clean_births_rows(sheets, with_record_id=True))

@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads the input tables registered as views under their own
+names and is used by the tests as an independent check of the Spark job.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
