@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalflow.contract import BIRTHS
+from natalflow.contract import BIRTHS, BIRTHS_SHEET
 from natalflow.operators import gold, raw, records, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
 from natalflow.plans import daily, landing, refine
+from natalflow.sources import workbook
 from natalflow.session import configure, new_work_dir, read_table, work_root
 
 DEFAULT_BATCH_DATE = "2024-01-02"
@@ -430,3 +431,24 @@ def link_repeated_births(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = _sheets(spark, data_dir)
     work_root(spark)
     return records.link_repeated_births(_clean_births_rows(sheets, with_record_id=True))
+
+
+# ------------------------------------------------------------------ workbooks
+
+
+def decode_births_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every present cell of each source workbook's births sheet."""
+    configure(spark)
+    return workbook.decode_cells(read_table(spark, data_dir, "source_files"), BIRTHS_SHEET)
+
+
+def workbook_sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets declared in every readable source workbook, with row counts."""
+    configure(spark)
+    return workbook.workbook_sheet_catalog(read_table(spark, data_dir, "source_files"))
+
+
+def unreadable_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files that cannot be refined, with the reason."""
+    configure(spark)
+    return workbook.unreadable_source_files(read_table(spark, data_dir, "source_files"), BIRTHS_SHEET)
