@@ -19,6 +19,7 @@ from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
 from natalflow.plans import daily, landing, refine
 from natalflow.sources import workbook
+from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
 
 DEFAULT_BATCH_DATE = "2024-01-02"
@@ -452,3 +453,42 @@ def unreadable_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source files that cannot be refined, with the reason."""
     configure(spark)
     return workbook.unreadable_source_files(read_table(spark, data_dir, "source_files"), BIRTHS_SHEET)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def stream_land_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land source files as they arrive, each into its arrival date's raw partition."""
+    configure(spark)
+    return streams.stream_land_arriving_files(
+        spark, data_dir, read_table(spark, data_dir, "raw_zone"), new_work_dir(spark, "stream-land")
+    )
+
+
+def stream_refine_committed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-refine and republish a date whenever one of its raw files is committed."""
+    configure(spark)
+    return streams.stream_refine_committed_batches(
+        spark, data_dir, read_table(spark, data_dir, "sheet_rows"), new_work_dir(spark, "stream-refine")
+    )
+
+
+def stream_file_validation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert per arriving births file that would make its batch fail."""
+    configure(spark)
+    return streams.stream_file_validation_alerts(spark, data_dir, new_work_dir(spark, "stream-alerts"))
+
+
+def stream_weekly_births_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running births row counts per weekly ingest window."""
+    configure(spark)
+    return streams.stream_weekly_births_windows(spark, data_dir, new_work_dir(spark, "stream-weekly"))
+
+
+def stream_municipality_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running births counts per municipality code as rows arrive."""
+    configure(spark)
+    return streams.stream_municipality_running_counts(
+        spark, data_dir, _municipalities(spark, data_dir), new_work_dir(spark, "stream-munis")
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from natalflow.contract import REJECT_REASONS
 from natalflow.functions import cells as C
 from natalflow.operators.cleaning import (
+    FLAG_NAMES,
     clean_values,
     record_id,
     type_columns,
@@ -104,49 +105,25 @@ class Batches:
         ).where((F.col("row_num") > 1) & (F.col("row_num") <= F.col("last_row")))
         return contract_cells(data, self.contract)
 
-    def value_facts(self) -> DataFrame:
-        """Per date: data rows, flag sums (for types) and range violations."""
+    def value_facts(self, keys: tuple[str, ...] = ("ingest_date",)) -> DataFrame:
+        """Per key (a date, or a date and file): data rows, flag sums (for
+        types) and range violations."""
         rows = self.cells()
         columns = typed_columns(self.contract)
         violations = [
             F.count_if(~C.to_integer(F.col(f"c_{name}")).between(lo, hi)).alias(f"{name}__violations")
             for name, lo, hi in self.contract.ranges
         ]
-        return rows.groupBy("ingest_date").agg(
+        return rows.groupBy(*keys).agg(
             F.count("*").alias("n_data_rows"),
-            *type_flag_sums(rows, ["ingest_date"], columns),
+            *type_flag_sums(rows, list(keys), columns),
             *violations,
         )
 
     def judged(self) -> DataFrame:
         """One row per date: reject flags, types and counts (small, per date)."""
         facts = self.file_facts().join(self.value_facts(), "ingest_date", "left")
-        columns = typed_columns(self.contract)
-        fraction = F.lit(False)
-        for name in self.contract.integer_columns:
-            numeric = F.col(f"{name}__numbers") == F.col(f"{name}__values")
-            has_fraction = F.coalesce(F.col(f"{name}__fractions"), F.lit(0)) > 0
-            fraction = fraction | (numeric & has_fraction)
-        flags = {
-            "missing_sheet": F.col("missing_sheet"),
-            "name_collision": F.col("name_collision"),
-            "missing_columns": F.col("missing_columns"),
-            "fraction_in_integer": F.coalesce(fraction, F.lit(False)),
-        }
-        for name, _lo, _hi in self.contract.ranges:
-            flags[f"{name}_range"] = F.coalesce(F.col(f"{name}__violations"), F.lit(0)) > 0
-        reason = F.lit(None).cast("string")
-        for rule in reversed(REJECT_REASONS):
-            reason = F.when(flags[rule], F.lit(rule)).otherwise(reason)
-        return facts.select(
-            "ingest_date",
-            reason.alias("reason"),
-            "n_files",
-            F.coalesce(F.col("n_data_rows"), F.lit(0)).alias("n_data_rows"),
-            *type_columns(columns),
-            *[F.coalesce(F.col(f"{n}__violations"), F.lit(0)).alias(f"{n}__violations")
-              for n, _lo, _hi in self.contract.ranges],
-        ).withColumn("passed", F.col("reason").isNull())
+        return judgement(facts, self.contract, ["ingest_date"])
 
     # ------------------------------------------------------------ outputs
 
@@ -191,3 +168,44 @@ class Batches:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+def judgement(facts: DataFrame, contract, keys: list[str]) -> DataFrame:
+    """Reason, types and counts from a table of batch facts.
+
+    `facts` holds, per key: n_files; the booleans missing_sheet,
+    name_collision and missing_columns; n_data_rows; `<column>__<flag>` type
+    flag sums and `<column>__violations` counts (nulls read as zero).
+    """
+    columns = typed_columns(contract)
+    zero = F.lit(0)
+    fraction = F.lit(False)
+    for name in contract.integer_columns:
+        numeric = F.coalesce(F.col(f"{name}__numbers"), zero) == F.coalesce(F.col(f"{name}__values"), zero)
+        has_fraction = F.coalesce(F.col(f"{name}__fractions"), zero) > 0
+        fraction = fraction | (numeric & has_fraction)
+    flags = {
+        "missing_sheet": F.coalesce(F.col("missing_sheet"), F.lit(False)),
+        "name_collision": F.coalesce(F.col("name_collision"), F.lit(False)),
+        "missing_columns": F.coalesce(F.col("missing_columns"), F.lit(False)),
+        "fraction_in_integer": fraction,
+    }
+    for name, _lo, _hi in contract.ranges:
+        flags[f"{name}_range"] = F.coalesce(F.col(f"{name}__violations"), zero) > 0
+    reason = F.lit(None).cast("string")
+    for rule in reversed(REJECT_REASONS):
+        reason = F.when(flags[rule], F.lit(rule)).otherwise(reason)
+    filled = facts
+    for name in columns:
+        for flag in FLAG_NAMES:
+            c = f"{name}__{flag}"
+            filled = filled.withColumn(c, F.coalesce(F.col(c), zero))
+    return filled.select(
+        *keys,
+        reason.alias("reason"),
+        "n_files",
+        F.coalesce(F.col("n_data_rows"), zero).alias("n_data_rows"),
+        *type_columns(columns),
+        *[F.coalesce(F.col(f"{n}__violations"), zero).alias(f"{n}__violations")
+          for n, _lo, _hi in contract.ranges],
+    ).withColumn("passed", F.col("reason").isNull())

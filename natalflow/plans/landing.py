@@ -114,14 +114,27 @@ def raw_catalog(spark: SparkSession, raw_base: str) -> DataFrame:
     )
 
 
+def _tagged_files_exist(storage: Storage, tag: str) -> bool:
+    for name in storage.list_dirs("ingest_date="):
+        for status in storage.fs.listStatus(storage._Path(storage.path(name))):
+            if status.getPath().getName().startswith(f"{tag}-"):
+                return True
+    return False
+
+
 def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame,
-                 raw_base: str) -> list[dt.date]:
+                 raw_base: str, tag: str | None = None) -> list[dt.date]:
     """Write the planned files into their raw partitions, then mark each one.
 
     New part files are added beside earlier ones of a committed partition; a
     partition folder without a marker is moved aside and landed afresh.
-    Returns the dates written.
+    With a `tag` (such as a stream's micro-batch id) the part files are named
+    after it and a write whose tag is already present is skipped, so a
+    replayed run lands nothing twice.  Returns the dates written.
     """
+    storage = Storage(spark, raw_base)
+    if tag is not None and _tagged_files_exist(storage, tag):
+        return []
     content = source_files.select("file_id", "content")
     rows = plan.landed.join(content, "file_id").select(
         "ingest_date",
@@ -132,7 +145,6 @@ def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame
         "content",
         "request_id",
     )
-    storage = Storage(spark, raw_base)
     staged = storage.new_staging()
     rows.write.partitionBy("ingest_date").parquet(staged)
     staged_store = Storage(spark, staged)
@@ -145,7 +157,8 @@ def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame
         for status in staged_store.fs.listStatus(staged_store._Path(staged_store.path(name))):
             part = status.getPath().getName()
             if part.startswith("part-"):
-                storage.rename(staged_store.path(name, part), storage.path(name, part))
+                final = f"{tag}-{part}" if tag is not None else part
+                storage.rename(staged_store.path(name, part), storage.path(name, final))
         storage.touch_marker(target)
         dates.append(dt.date.fromisoformat(name.split("=", 1)[1]))
     return dates
