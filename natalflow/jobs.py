@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from natalflow.contract import BIRTHS, BIRTHS_SHEET
-from natalflow.operators import gold, raw, records, reports
+from natalflow.operators import gold, headers, raw, records, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import daily, landing, refine
+from natalflow.plans import daily, gold_layer, landing, refine, warehouse
 from natalflow.sources import workbook
 from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
@@ -492,3 +492,35 @@ def stream_municipality_running_counts(spark: SparkSession, data_dir: str) -> Da
     return streams.stream_municipality_running_counts(
         spark, data_dir, _municipalities(spark, data_dir), new_work_dir(spark, "stream-munis")
     )
+
+
+# ------------------------------------------------------------------ headers, volume, layers
+
+
+def header_mapping_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed contract column for raw headers without a steward label."""
+    return headers.classify_headers(_sheets(spark, data_dir), read_table(spark, data_dir, "header_labels"))
+
+
+def batch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed batches whose births volume departs from earlier batches."""
+    return reports.batch_volume_anomalies(_batches(spark, data_dir))
+
+
+def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write every gold table from silver; rows per table."""
+    return gold_layer.build_gold_layer(
+        spark, _silver(spark, data_dir), _municipalities(spark, data_dir), new_work_dir(spark, "gold")
+    )
+
+
+def load_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver, then load the published partitions into a warehouse table."""
+    configure(spark)
+    base = _silver_base(spark)
+    refine.refine_all_batches(
+        spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"), base
+    )
+    location = new_work_dir(spark, "warehouse")
+    table = "births_silver_" + location.rsplit("-", 1)[-1]
+    return warehouse.load_catalog_table(spark, refine.read_silver(spark, base), table, location)

@@ -424,3 +424,35 @@ def batch_summary(batches: Batches) -> DataFrame:
         F.coalesce(F.size("cols"), F.lit(0)).cast("long").alias("n_cols"),
         F.coalesce(F.array_join("cols", ","), F.lit("")).alias("columns"),
     )
+
+
+def batch_volume_anomalies(batches: Batches, history: int = 8, threshold: float = 3.0,
+                           min_history: int = 3) -> DataFrame:
+    """Flag committed batches whose data-row volume departs from earlier ones.
+
+    The expectation for a date is the mean of the data rows of up to
+    `history` earlier committed dates, the spread their standard deviation.
+    A date is an anomaly when it lies more than `threshold` spreads away
+    (with at least `min_history` earlier dates), or when it has no rows
+    although earlier dates had some.
+    """
+    volumes = batches.value_facts().select("ingest_date", F.col("n_data_rows").alias("n_rows"))
+    dated = batches.workbooks.select("ingest_date").distinct().join(volumes, "ingest_date", "left")
+    dated = dated.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("long"))
+    # One row per ingest date: ordering all dates in one window is cheap.
+    prior = Window.orderBy("ingest_date").rowsBetween(-history, -1)
+    out = dated.select(
+        "ingest_date",
+        "n_rows",
+        F.avg("n_rows").over(prior).alias("expected"),
+        F.stddev_samp("n_rows").over(prior).alias("spread"),
+        F.count("n_rows").over(prior).alias("n_prior"),
+    )
+    z = (F.col("n_rows") - F.col("expected")) / F.nullif(F.col("spread"), F.lit(0.0))
+    anomaly = (F.col("n_prior") >= min_history) & (
+        (F.abs(z) > threshold) | ((F.col("n_rows") == 0) & (F.col("expected") > 0))
+    )
+    return out.select(
+        "ingest_date", "n_rows", "expected", "spread", z.alias("z_score"),
+        F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
+    )
