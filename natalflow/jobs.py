@@ -524,3 +524,9 @@ def load_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_work_dir(spark, "warehouse")
     table = "births_silver_" + location.rsplit("-", 1)[-1]
     return warehouse.load_catalog_table(spark, refine.read_silver(spark, base), table, location)
+
+
+def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed raw file: decoded data rows against published silver rows."""
+    batches = _batches(spark, data_dir)
+    return reports.file_reconciliation(batches, read_table(spark, data_dir, "raw_zone"))

@@ -456,3 +456,24 @@ def batch_volume_anomalies(batches: Batches, history: int = 8, threshold: float
         "ingest_date", "n_rows", "expected", "spread", z.alias("z_score"),
         F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
     )
+
+
+def file_reconciliation(batches: Batches, raw_zone: DataFrame) -> DataFrame:
+    """Per committed raw file: data rows decoded from its births sheet against
+    rows it contributes to the published silver table."""
+    sheets = batches.sheets
+    decoded = row_shape_report(sheets).select("file_id", F.col("data_rows").alias("decoded"))
+    published = batches.silver().groupBy("file_id").agg(F.count("*").alias("published"))
+    files = raw_zone.where(F.col("marker")).select("file_id", "ingest_date").dropDuplicates(["file_id"])
+    zero = F.lit(0).cast("long")
+    return (
+        files.join(broadcast_within(decoded, sheets.n_files), "file_id", "left")
+        .join(published, "file_id", "left")
+        .select(
+            "file_id",
+            "ingest_date",
+            F.coalesce("decoded", zero).alias("decoded"),
+            F.coalesce("published", zero).alias("published"),
+        )
+        .withColumn("matches", F.col("decoded") == F.col("published"))
+    )
