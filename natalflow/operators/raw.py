@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalflow.functions.text import strip_ws
+from natalflow.functions.text import WHITESPACE, strip_ws
 from natalflow.operators.batches import is_workbook_name
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -167,3 +167,86 @@ def repeated_run_requests(run_requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("first_request_id"))
         .where(F.col("n_requests") > 1)
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the input
+# tables registered as views under their own names (session time zone UTC).
+
+_SQL_WS = WHITESPACE
+
+RESOLVE_INGEST_DATES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM run_requests),
+t AS (SELECT request_id, job, requested_at, trim(ingest_date_text, '{_SQL_WS}') AS txt FROM r),
+d AS (
+  SELECT request_id, job,
+    CASE WHEN txt IS NULL OR txt = '' THEN CAST(requested_at AS DATE)
+         WHEN regexp_matches(txt, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_cast(txt AS DATE)
+    END AS ingest_date
+  FROM t)
+SELECT request_id, job, ingest_date, ingest_date IS NOT NULL AS valid FROM d
+"""
+
+SOURCE_FILE_MANIFEST_SQL = """
+SELECT file_id, regexp_extract(path, '([^/]*)$', 1) AS file_name, modification_time,
+       CAST(octet_length(content) AS BIGINT) AS length, sha256(content) AS sha256
+FROM source_files
+"""
+
+PENDING_SOURCE_FILES_SQL = f"""
+WITH req AS (SELECT * FROM ({RESOLVE_INGEST_DATES_SQL}) v
+             JOIN (SELECT DISTINCT request_id, source_prefix FROM run_requests) p USING (request_id)
+             WHERE job = 'land' AND valid),
+f AS (SELECT file_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM source_files)
+SELECT req.request_id, f.file_id, req.ingest_date, f.file_name
+FROM req JOIN f ON starts_with(f.path, req.source_prefix)
+WHERE NOT EXISTS (SELECT 1 FROM raw_zone z
+                  WHERE z.marker AND z.ingest_date = req.ingest_date AND z.file_name = f.file_name)
+"""
+
+SKIPPED_CHANGED_SOURCES_SQL = f"""
+WITH req AS (SELECT * FROM ({RESOLVE_INGEST_DATES_SQL}) v
+             JOIN (SELECT DISTINCT request_id, source_prefix FROM run_requests) p USING (request_id)
+             WHERE job = 'land' AND valid),
+f AS (SELECT file_id, path, modification_time, CAST(octet_length(content) AS BIGINT) AS source_length,
+             regexp_extract(path, '([^/]*)$', 1) AS file_name FROM source_files)
+SELECT req.request_id, f.file_id, req.ingest_date, f.file_name, f.source_length, z.length AS landed_length
+FROM req JOIN f ON starts_with(f.path, req.source_prefix)
+JOIN raw_zone z ON z.marker AND z.ingest_date = req.ingest_date AND z.file_name = f.file_name
+WHERE f.source_length <> z.length OR f.modification_time <> z.modification_time
+"""
+
+READ_RAW_PARTITION_SQL = """
+SELECT * FROM raw_zone WHERE ingest_date = DATE '2024-01-02' AND marker
+"""
+
+RAW_ZONE_INVENTORY_SQL = """
+SELECT ingest_date,
+       CAST(count(*) AS BIGINT) AS n_files,
+       CAST(count(*) FILTER (WHERE marker) AS BIGINT) AS n_committed,
+       CAST(coalesce(sum(length), 0) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE lower(file_name) LIKE '%.xlsx'
+                              AND NOT starts_with(file_name, '~$')) AS BIGINT) AS n_workbooks
+FROM raw_zone GROUP BY ingest_date
+"""
+
+UNCOMMITTED_RAW_FILES_SQL = """
+SELECT file_id, ingest_date, file_name, modification_time FROM raw_zone WHERE NOT marker
+"""
+
+LATE_MODIFIED_RAW_FILES_SQL = """
+SELECT file_id, ingest_date, file_name,
+       CAST(floor((epoch(modification_time) - epoch(CAST(ingest_date + 1 AS TIMESTAMP))) / 86400)
+            AS BIGINT) AS days_late
+FROM raw_zone
+WHERE marker AND epoch(modification_time) >= epoch(CAST(ingest_date + 1 AS TIMESTAMP))
+"""
+
+REPEATED_RUN_REQUESTS_SQL = f"""
+WITH v AS (SELECT * FROM ({RESOLVE_INGEST_DATES_SQL}) d
+           JOIN (SELECT DISTINCT request_id, source_prefix FROM run_requests) p USING (request_id)
+           WHERE valid)
+SELECT job, ingest_date, source_prefix, CAST(count(*) AS BIGINT) AS n_requests,
+       min(request_id) AS first_request_id
+FROM v GROUP BY job, ingest_date, source_prefix HAVING count(*) > 1
+"""

@@ -477,3 +477,84 @@ def file_reconciliation(batches: Batches, raw_zone: DataFrame) -> DataFrame:
         )
         .withColumn("matches", F.col("decoded") == F.col("published"))
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what some reports return, over the input tables
+# registered as views under their own names.  The name rule is spelled out
+# with DuckDB string functions; compatibility letters that NFKD expands
+# (ordinal indicators, numero sign) are listed explicitly.
+
+
+def _sql_normalize(x: str) -> str:
+    ws = WHITESPACE
+    folded = (
+        f"strip_accents(replace(replace(replace(lower(trim({x}, '{ws}')), 'º', 'o'), 'ª', 'a'), '№', 'o'))"
+    )
+    return (
+        f"trim(regexp_replace(regexp_replace(regexp_replace({folded}, '[{ws}]+', '_', 'g'), "
+        f"'[^a-z0-9_]', '', 'g'), '_+', '_', 'g'), '_')"
+    )
+
+
+_SQL_RAW_HEADERS = """
+b AS (SELECT DISTINCT ON (file_id) file_id, ingest_date, cells
+      FROM sheet_rows WHERE sheet_name = 'Nacimientos' AND row_num = 1),
+t AS (SELECT file_id, ingest_date,
+             list_transform(cells, lambda c, i: CASE WHEN c IS NULL OR c.text IS NULL OR c.text = ''
+                                                     THEN 'Unnamed: ' || (i - 1) ELSE c.text END) AS texts
+      FROM b),
+r AS (SELECT file_id, ingest_date,
+             list_transform(texts, lambda x, i:
+               CASE WHEN len(list_filter(texts[1:i-1], lambda y: y = x)) = 0 THEN x
+                    ELSE x || '.' || len(list_filter(texts[1:i-1], lambda y: y = x)) END) AS raw
+      FROM t)
+"""
+
+SHEET_HEADER_LAYOUTS_SQL = f"""
+WITH {_SQL_RAW_HEADERS}
+SELECT file_id, ingest_date, CAST(len(raw) AS INTEGER) AS n_columns,
+       list_transform(raw, lambda h: {_sql_normalize('h')}) AS columns
+FROM r
+"""
+
+NORMALIZE_HEADER_NAMES_SQL = f"""
+WITH {_SQL_RAW_HEADERS}, u AS (SELECT DISTINCT unnest(raw) AS raw_header FROM r)
+SELECT raw_header, {_sql_normalize('raw_header')} AS clean_name FROM u
+"""
+
+_SQL_DATA_ROWS = """
+d AS (SELECT DISTINCT ON (file_id, row_num) file_id, ingest_date, row_num, cells
+      FROM sheet_rows WHERE sheet_name = 'Nacimientos'),
+h AS (SELECT file_id, len(cells) AS n_columns FROM d WHERE row_num = 1),
+e AS (SELECT file_id, row_num, len(cells) AS n_cells,
+             len(list_filter(cells, lambda c: c IS NOT NULL AND c.text IS NOT NULL AND c.text <> '')) > 0
+               AS nonempty
+      FROM d WHERE row_num > 1),
+l AS (SELECT file_id, coalesce(max(row_num) FILTER (WHERE row_num > 1 AND nonempty), 1) AS last_row
+      FROM d LEFT JOIN e USING (file_id, row_num) GROUP BY file_id)
+"""
+
+ROW_SHAPE_REPORT_SQL = f"""
+WITH {_SQL_DATA_ROWS}
+SELECT l.file_id,
+       CAST(count(e.row_num) FILTER (WHERE e.row_num <= l.last_row) AS BIGINT) AS data_rows,
+       CAST(count(e.row_num) FILTER (WHERE e.row_num <= l.last_row AND NOT e.nonempty) AS BIGINT) AS empty_rows,
+       CAST(count(e.row_num) FILTER (WHERE e.row_num > l.last_row) AS BIGINT) AS trailing_dropped,
+       CAST(count(e.row_num) FILTER (WHERE e.row_num <= l.last_row AND e.nonempty
+                                     AND e.n_cells < coalesce(h.n_columns, 0)) AS BIGINT) AS short_rows
+FROM l LEFT JOIN e USING (file_id) LEFT JOIN h USING (file_id)
+GROUP BY l.file_id
+"""
+
+BIRTHS_ROWS_PER_BATCH_SQL = f"""
+WITH {_SQL_DATA_ROWS},
+s AS (SELECT l.file_id, count(e.row_num) FILTER (WHERE e.row_num <= l.last_row) AS data_rows
+      FROM l LEFT JOIN e USING (file_id) GROUP BY l.file_id),
+p AS (SELECT z.ingest_date, CAST(count(*) AS BIGINT) AS n_files, CAST(count(s.file_id) AS BIGINT) AS n_sheets,
+             CAST(coalesce(sum(s.data_rows), 0) AS BIGINT) AS n_rows
+      FROM raw_zone z LEFT JOIN s USING (file_id) GROUP BY z.ingest_date)
+SELECT ingest_date, n_files, n_sheets, n_rows,
+       coalesce(n_rows / nullif(sum(n_rows) OVER (), 0), 0.0) AS share
+FROM p
+"""
