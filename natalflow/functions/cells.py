@@ -1,9 +1,11 @@
-"""Column expressions over one decoded cell, a struct<kind string, text string>.
+"""Expressions over one decoded cell, a struct<kind string, text string>.
 
 Cell kinds: 's' text, 'n' number (shortest decimal text), 'b' boolean
 ('true'/'false'), 'd' date cell ('YYYY-MM-DDTHH:MM:SS'), 'e' error.  A null
-struct is a missing cell.  All expressions are built-in Spark functions, so a
-whole row of them compiles into one generated stage.
+struct is a missing cell.  Every function takes the cell as a SQL expression
+(usually a column name such as 'c_ano') and returns a Column built from one
+SQL string: built-in functions only, so a whole row of them compiles into
+one generated stage.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from natalflow.functions.text import (
-    is_null_token,
-    is_number_text,
-    is_whole_text,
-    strip_ws,
-    truncate_to_long,
+    sql_is_null_token,
+    sql_is_number,
+    sql_is_whole,
+    sql_literal,
+    sql_strip,
+    sql_truncate_to_long,
 )
 
 # Type names the inference gives a column.
@@ -30,87 +33,145 @@ BIGINT, DOUBLE, BOOLEAN, TIMESTAMP, STRING = (
 
 DATE_CELL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
+# Value classes of a cell, computed once per cell and then only compared.
+MISSING, BOOL_VALUE, DATE_VALUE, WHOLE_NUMBER, FRACTION_NUMBER, OTHER_TEXT = range(6)
 
-def kind(cell: Column) -> Column:
-    return cell.getField("kind")
 
+# ------------------------------------------------------------------ SQL text
 
-def text(cell: Column) -> Column:
-    return cell.getField("text")
 
-
-def is_missing(cell: Column) -> Column:
+def sql_missing(c: str) -> str:
     """Missing cell, error cell, or a text equal to a null token (untrimmed)."""
+    return f"({c} IS NULL OR {c}.text IS NULL OR {c}.kind = 'e' OR {sql_is_null_token(c + '.text')})"
+
+
+def sql_numeric(c: str) -> str:
+    """A number cell, or a text cell that is exactly (untrimmed) a number."""
+    return f"({c}.kind = 'n' OR ({c}.kind = 's' AND {sql_is_number(c + '.text')}))"
+
+
+def sql_value_class(c: str) -> str:
     return (
-        cell.isNull()
-        | text(cell).isNull()
-        | (kind(cell) == "e")
-        | is_null_token(text(cell))
+        f"CASE WHEN {sql_missing(c)} THEN {MISSING} "
+        f"WHEN {c}.kind = 'b' THEN {BOOL_VALUE} "
+        f"WHEN {c}.kind = 'd' THEN {DATE_VALUE} "
+        f"WHEN {sql_numeric(c)} AND {sql_is_whole(c + '.text')} THEN {WHOLE_NUMBER} "
+        f"WHEN {sql_numeric(c)} THEN {FRACTION_NUMBER} "
+        f"ELSE {OTHER_TEXT} END"
     )
 
 
-def has_value(cell: Column) -> Column:
-    return ~is_missing(cell)
+def sql_to_integer(c: str) -> str:
+    t = f"{c}.text"
+    return (
+        f"CASE WHEN {sql_missing(c)} THEN CAST(NULL AS BIGINT) "
+        f"WHEN {c}.kind = 'n' AND {sql_is_whole(t)} THEN {sql_truncate_to_long(t)} "
+        f"WHEN {c}.kind = 's' THEN {sql_truncate_to_long(sql_strip(t))} END"
+    )
 
 
-def is_bool_value(cell: Column) -> Column:
-    return has_value(cell) & (kind(cell) == "b")
+def _sql_python_bool(c: str) -> str:
+    return f"(CASE WHEN {c}.text = 'true' THEN 'True' ELSE 'False' END)"
 
 
-def is_date_value(cell: Column) -> Column:
-    return has_value(cell) & (kind(cell) == "d")
+def sql_render(c: str, column_type: str) -> str:
+    t = f"{c}.text"
+    as_string = (
+        f"CASE WHEN {c}.kind = 's' THEN {sql_strip(t)} "
+        f"WHEN {c}.kind = 'b' THEN {_sql_python_bool(c)} "
+        f"WHEN {c}.kind = 'd' THEN replace({t}, 'T', ' ') ELSE {t} END"
+    )
+    rendered = (
+        f"CASE WHEN {sql_missing(c)} THEN CAST(NULL AS STRING) "
+        f"WHEN {column_type} = '{BIGINT}' THEN CAST({sql_truncate_to_long(sql_strip(t))} AS STRING) "
+        f"WHEN {column_type} = '{DOUBLE}' THEN CAST(try_cast({sql_strip(t)} AS double) AS STRING) "
+        f"WHEN {column_type} = '{BOOLEAN}' THEN {_sql_python_bool(c)} "
+        f"WHEN {column_type} = '{TIMESTAMP}' THEN replace({t}, 'T', ' ') "
+        f"ELSE {as_string} END"
+    )
+    return f"nullif({rendered}, '')"
 
 
-def is_numeric_value(cell: Column) -> Column:
-    """A number cell, or a text cell that is exactly (untrimmed) a number."""
-    return has_value(cell) & (
-        (kind(cell) == "n") | ((kind(cell) == "s") & is_number_text(text(cell)))
+# ------------------------------------------------------------------ Columns
+
+
+def kind(cell: str) -> Column:
+    return F.expr(f"{cell}.kind")
+
+
+def text(cell: str) -> Column:
+    return F.expr(f"{cell}.text")
+
+
+def is_missing(cell: str) -> Column:
+    return F.expr(sql_missing(cell))
+
+
+def has_value(cell: str) -> Column:
+    return F.expr(f"NOT {sql_missing(cell)}")
+
+
+def is_date_value(cell: str) -> Column:
+    return F.expr(f"(NOT {sql_missing(cell)} AND {cell}.kind = 'd')")
+
+
+def is_fraction_number_cell(cell: str) -> Column:
+    """A number cell (kind 'n') whose value is not whole."""
+    return F.expr(f"(NOT {sql_missing(cell)} AND {cell}.kind = 'n' AND NOT {sql_is_whole(cell + '.text')})")
+
+
+def is_fraction_value_trimmed(cell: str) -> Column:
+    """A number cell that is not whole, or a text cell that, trimmed, is a
+    number that is not whole."""
+    t = f"{cell}.text"
+    trimmed = sql_strip(t)
+    return F.expr(
+        f"(NOT {sql_missing(cell)} AND (({cell}.kind = 'n' AND NOT {sql_is_whole(t)}) OR "
+        f"({cell}.kind = 's' AND {sql_is_number(trimmed)} AND NOT {sql_is_whole(trimmed)})))"
     )
 
 
-def is_fraction_value(cell: Column) -> Column:
-    """A numeric value (as above) that is not whole."""
-    return is_numeric_value(cell) & ~is_whole_text(text(cell))
+def nonempty_row(cells: str) -> Column:
+    """A row is non-empty when some cell is present with non-empty text."""
+    return F.expr(f"exists({cells}, x -> x IS NOT NULL AND x.text IS NOT NULL AND x.text <> '')")
 
 
-def is_present_text(cell: Column) -> Column:
-    """Cell present with non-empty text: what makes a sheet row non-empty."""
-    return cell.isNotNull() & text(cell).isNotNull() & (text(cell) != "")
+def value_class(cell: str) -> Column:
+    """One small code per cell: missing, boolean, date, whole number,
+    fractional number or other text (see the constants above)."""
+    return F.expr(sql_value_class(cell))
 
 
-def type_flags(cell: Column) -> dict[str, Column]:
-    """0/1 indicators whose sums decide a column's inferred type."""
+def class_flags(cls: str) -> dict[str, Column]:
+    """0/1 indicators, from a value-class column, whose sums decide a type."""
     return {
-        "values": has_value(cell).cast("int"),
-        "nulls": is_missing(cell).cast("int"),
-        "bools": is_bool_value(cell).cast("int"),
-        "dates": is_date_value(cell).cast("int"),
-        "numbers": is_numeric_value(cell).cast("int"),
-        "fractions": is_fraction_value(cell).cast("int"),
+        "values": F.expr(f"CAST({cls} <> {MISSING} AS INT)"),
+        "nulls": F.expr(f"CAST({cls} = {MISSING} AS INT)"),
+        "bools": F.expr(f"CAST({cls} = {BOOL_VALUE} AS INT)"),
+        "dates": F.expr(f"CAST({cls} = {DATE_VALUE} AS INT)"),
+        "numbers": F.expr(f"CAST({cls} IN ({WHOLE_NUMBER}, {FRACTION_NUMBER}) AS INT)"),
+        "fractions": F.expr(f"CAST({cls} = {FRACTION_NUMBER} AS INT)"),
     }
 
 
-def inferred_type(values: Column, nulls: Column, bools: Column, dates: Column,
-                  numbers: Column, fractions: Column) -> Column:
+def inferred_type(values: str, nulls: str, bools: str, dates: str, numbers: str, fractions: str) -> Column:
     """The single type of a column from its summed type flags.
 
     No values: double.  All booleans: boolean.  All date cells: timestamp.
     All numeric: bigint when all whole and no row is null, else double.
     Anything else: string.
     """
-    return (
-        F.when(values == 0, F.lit(DOUBLE))
-        .when(bools == values, F.lit(BOOLEAN))
-        .when(dates == values, F.lit(TIMESTAMP))
-        .when(
-            numbers == values,
-            F.when((fractions == 0) & (nulls == 0), F.lit(BIGINT)).otherwise(F.lit(DOUBLE)),
-        )
-        .otherwise(F.lit(STRING))
+    return F.expr(
+        f"CASE WHEN {values} = 0 THEN '{DOUBLE}' "
+        f"WHEN {bools} = {values} THEN '{BOOLEAN}' "
+        f"WHEN {dates} = {values} THEN '{TIMESTAMP}' "
+        f"WHEN {numbers} = {values} THEN "
+        f"CASE WHEN {fractions} = 0 AND {nulls} = 0 THEN '{BIGINT}' ELSE '{DOUBLE}' END "
+        f"ELSE '{STRING}' END"
     )
 
 
-def to_integer(cell: Column) -> Column:
+def to_integer(cell: str) -> Column:
     """Lenient 64-bit integer of a cell, null when it has no integer meaning.
 
     Number cells give their value when whole; text cells are trimmed and must
@@ -118,50 +179,29 @@ def to_integer(cell: Column) -> Column:
     errors, null tokens, fractions in number cells and out-of-range values
     give null.
     """
-    t = text(cell)
-    return (
-        F.when(is_missing(cell), F.lit(None).cast("long"))
-        .when((kind(cell) == "n") & is_whole_text(t), truncate_to_long(t))
-        .when(kind(cell) == "s", truncate_to_long(strip_ws(t)))
-    )
+    return F.expr(sql_to_integer(cell))
 
 
-def to_timestamp(cell: Column) -> Column:
+def to_timestamp(cell: str) -> Column:
     """Timestamp of a date cell; texts are never parsed as dates."""
-    return F.when(is_date_value(cell), F.to_timestamp_ntz(text(cell), F.lit(DATE_CELL_FORMAT)))
-
-
-def _python_bool(t: Column) -> Column:
-    return F.when(t == "true", F.lit("True")).otherwise(F.lit("False"))
+    return F.expr(
+        f"CASE WHEN NOT {sql_missing(cell)} AND {cell}.kind = 'd' "
+        f"THEN to_timestamp_ntz({cell}.text, {sql_literal(DATE_CELL_FORMAT)}) END"
+    )
 
 
-def render_as_string(cell: Column, column_type: Column) -> Column:
+def render_as_string(cell: str, column_type: str) -> Column:
     """Render a cell as text under the type inferred for its column.
 
     bigint: the integer ('3'); double: shortest decimal with a fraction digit
     ('3.0'); boolean: 'True'/'False'; timestamp: 'YYYY-MM-DD HH:MM:SS';
     string: trimmed text, a number cell's own text, a boolean as 'True'/'False'.
-    Empty results become null.
+    Empty results become null.  `column_type` is a SQL expression (a column
+    name or a quoted type name).
     """
-    t = text(cell)
-    k = kind(cell)
-    as_string = (
-        F.when(k == "s", strip_ws(t))
-        .when(k == "b", _python_bool(t))
-        .when(k == "d", F.regexp_replace(t, "T", " "))
-        .otherwise(t)
-    )
-    rendered = (
-        F.when(is_missing(cell), F.lit(None).cast("string"))
-        .when(column_type == BIGINT, truncate_to_long(strip_ws(t)).cast("string"))
-        .when(column_type == DOUBLE, strip_ws(t).try_cast("double").cast("string"))
-        .when(column_type == BOOLEAN, _python_bool(t))
-        .when(column_type == TIMESTAMP, F.regexp_replace(t, "T", " "))
-        .otherwise(as_string)
-    )
-    return F.nullif(rendered, F.lit(""))
+    return F.expr(sql_render(cell, column_type))
 
 
-def trimmed_text(cell: Column) -> Column:
-    """Text of a text cell with the full white-space set stripped."""
-    return strip_ws(text(cell))
+def trimmed_text(cell: str) -> Column:
+    """Text of a cell with the full white-space set stripped."""
+    return F.expr(sql_strip(f"{cell}.text"))

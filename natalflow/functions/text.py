@@ -58,40 +58,61 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 EXACT_DECIMAL = "decimal(38,18)"
 
 
-def strip_ws(col: Column) -> Column:
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal for `value` (quotes, backslashes and
+    non-ASCII characters escaped)."""
+    out = []
+    for ch in value:
+        if ch in ("'", "\\"):
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20 or ord(ch) > 0x7E:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+WHITESPACE_SQL = sql_literal(WHITESPACE)
+NULL_TOKENS_SQL = ", ".join(sql_literal(t) for t in NULL_TOKENS)
+NUMBER_PATTERN_SQL = sql_literal(NUMBER_PATTERN)
+
+# The helpers below build Spark SQL expression text over an input expression
+# (usually a column name).  Building one SQL string and parsing it once in the
+# JVM is far cheaper on the driver than composing the same expression from
+# many Column objects, and compiles to the same plan.
+
+
+def sql_strip(text: str) -> str:
     """Remove every character of WHITESPACE from both ends of a string."""
-    return F.btrim(col, F.lit(WHITESPACE))
-
+    return f"btrim({text}, {WHITESPACE_SQL})"
 
-def is_null_token(text: Column) -> Column:
-    """True when the untrimmed text is one of the null tokens."""
-    return text.isin(*NULL_TOKENS)
 
+def sql_is_null_token(text: str) -> str:
+    return f"({text} IN ({NULL_TOKENS_SQL}))"
 
-def is_number_text(text: Column) -> Column:
-    """True when the text is exactly a plain decimal number."""
-    return text.rlike(NUMBER_PATTERN)
 
+def sql_is_number(text: str) -> str:
+    return f"({text} RLIKE {NUMBER_PATTERN_SQL})"
 
-def exact_decimal(text: Column) -> Column:
-    """Exact decimal value of a number text, null when it does not fit."""
-    return text.try_cast(EXACT_DECIMAL)
 
+def sql_is_whole(text: str) -> str:
+    """A number text without fractional part (exact decimal, or a double when
+    the value is too large for the decimal)."""
+    d = f"try_cast({text} AS {EXACT_DECIMAL})"
+    x = f"try_cast({text} AS double)"
+    return f"(CASE WHEN {d} IS NOT NULL THEN {d} = floor({d}) ELSE {x} = floor({x}) END)"
 
-def is_whole_text(text: Column) -> Column:
-    """True when a number text has no fractional part.
 
-    Decimal is exact; texts too large for it fall back to a double, which is
-    whole at such magnitudes.
-    """
-    d = exact_decimal(text)
-    dbl = text.try_cast("double")
-    return F.when(d.isNotNull(), d == F.floor(d)).otherwise(dbl == F.floor(dbl))
+def sql_truncate_to_long(text: str) -> str:
+    """A number text truncated toward zero into a bigint; null on overflow."""
+    return f"(CASE WHEN {sql_is_number(text)} THEN try_cast(try_cast({text} AS {EXACT_DECIMAL}) AS bigint) END)"
 
 
-def truncate_to_long(text: Column) -> Column:
-    """Truncate a number text toward zero into a bigint; null on overflow."""
-    return F.when(is_number_text(text), exact_decimal(text).try_cast("long"))
+def strip_ws(col: Column | str) -> Column:
+    """Remove every character of WHITESPACE from both ends of a string."""
+    if isinstance(col, str):
+        return F.expr(sql_strip(col))
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 # ---------------------------------------------------------------- names

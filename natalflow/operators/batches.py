@@ -19,9 +19,9 @@ from natalflow.operators.cleaning import (
     FLAG_NAMES,
     clean_values,
     record_id,
-    type_columns,
     type_flag_sums,
     typed_columns,
+    with_value_classes,
 )
 from natalflow.operators.sheets import BirthsSheets, broadcast_within, contract_cells
 
@@ -108,10 +108,14 @@ class Batches:
     def value_facts(self, keys: tuple[str, ...] = ("ingest_date",)) -> DataFrame:
         """Per key (a date, or a date and file): data rows, flag sums (for
         types) and range violations."""
-        rows = self.cells()
         columns = typed_columns(self.contract)
+        rows = with_value_classes(self.cells(), columns).select(
+            *keys,
+            *[F.col(f"k_{c}") for c in columns],
+            *[C.to_integer(f"c_{name}").alias(f"v_{name}") for name, _lo, _hi in self.contract.ranges],
+        )
         violations = [
-            F.count_if(~C.to_integer(F.col(f"c_{name}")).between(lo, hi)).alias(f"{name}__violations")
+            F.count_if(~F.col(f"v_{name}").between(lo, hi)).alias(f"{name}__violations")
             for name, lo, hi in self.contract.ranges
         ]
         return rows.groupBy(*keys).agg(
@@ -195,17 +199,21 @@ def judgement(facts: DataFrame, contract, keys: list[str]) -> DataFrame:
     reason = F.lit(None).cast("string")
     for rule in reversed(REJECT_REASONS):
         reason = F.when(flags[rule], F.lit(rule)).otherwise(reason)
-    filled = facts
-    for name in columns:
-        for flag in FLAG_NAMES:
-            c = f"{name}__{flag}"
-            filled = filled.withColumn(c, F.coalesce(F.col(c), zero))
-    return filled.select(
+    filled = {
+        f"{name}__{flag}": f"coalesce({name}__{flag}, 0)"
+        for name in columns
+        for flag in FLAG_NAMES
+    }
+    types = [
+        C.inferred_type(*[filled[f"{name}__{flag}"] for flag in FLAG_NAMES]).alias(f"t_{name}")
+        for name in columns
+    ]
+    return facts.select(
         *keys,
         reason.alias("reason"),
         "n_files",
         F.coalesce(F.col("n_data_rows"), zero).alias("n_data_rows"),
-        *type_columns(columns),
+        *types,
         *[F.coalesce(F.col(f"{n}__violations"), zero).alias(f"{n}__violations")
           for n, _lo, _hi in contract.ranges],
     ).withColumn("passed", F.col("reason").isNull())

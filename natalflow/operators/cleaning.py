@@ -38,25 +38,33 @@ def typed_columns(contract: Contract = BIRTHS) -> tuple[str, ...]:
     return contract.integer_columns + rendered_columns(contract)
 
 
-def type_flag_sums(rows: DataFrame, keys: list[str], columns: tuple[str, ...]) -> list[Column]:
-    """Aggregate expressions summing each column's type flags.
+def with_value_classes(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Add `k_<name>`: the value class of each column's cell, null when the
+    row's file lacks the column.  Computed once per cell, in a projection."""
+    return rows.select(
+        "*",
+        *[
+            F.expr(f"CASE WHEN pos_{name} >= 0 THEN {C.sql_value_class('c_' + name)} END").alias(f"k_{name}")
+            for name in columns
+        ],
+    )
 
-    Rows whose file lacks the column are not counted for it.
-    """
+
+def type_flag_sums(rows: DataFrame, keys: list[str], columns: tuple[str, ...]) -> list[Column]:
+    """Aggregate expressions summing each column's type flags from the
+    `k_<name>` value classes (see with_value_classes); rows whose file lacks
+    the column are not counted for it."""
     aggs = []
     for name in columns:
-        present = F.col(f"pos_{name}") >= 0
-        for flag, expr in C.type_flags(F.col(f"c_{name}")).items():
-            aggs.append(
-                F.sum(F.when(present, expr).otherwise(F.lit(0))).cast("long").alias(f"{name}__{flag}")
-            )
+        for flag, expr in C.class_flags(f"k_{name}").items():
+            aggs.append(F.sum(expr).cast("long").alias(f"{name}__{flag}"))
     return aggs
 
 
 def type_columns(columns: tuple[str, ...]) -> list[Column]:
     """Turn flag sums into one `t_<name>` type column per contract column."""
     return [
-        C.inferred_type(*[F.col(f"{name}__{flag}") for flag in FLAG_NAMES]).alias(f"t_{name}")
+        C.inferred_type(*[f"{name}__{flag}" for flag in FLAG_NAMES]).alias(f"t_{name}")
         for name in columns
     ]
 
@@ -66,19 +74,19 @@ def clean_values(contract: Contract = BIRTHS) -> list[Column]:
     out = []
     rendered = rendered_columns(contract)
     for name in contract.columns:
-        cell = F.col(f"c_{name}")
+        cell = f"c_{name}"
         if name in contract.integer_columns:
             out.append(C.to_integer(cell).alias(name))
         elif name == "fecha_nacimiento":
             out.append(C.to_timestamp(cell).alias(name))
         elif name in rendered:
-            out.append(C.render_as_string(cell, F.col(f"t_{name}")).alias(name))
+            out.append(C.render_as_string(cell, f"t_{name}").alias(name))
     return out
 
 
 def record_id(contract: Contract = BIRTHS) -> Column:
     """Record number: the first non-null of the record-number columns as integers."""
-    return F.coalesce(*[C.to_integer(F.col(f"c_{name}")) for name in contract.record_id_columns])
+    return F.coalesce(*[C.to_integer(f"c_{name}") for name in contract.record_id_columns])
 
 
 def clean_births_rows(sheets: BirthsSheets, with_record_id: bool = False) -> DataFrame:
@@ -88,8 +96,8 @@ def clean_births_rows(sheets: BirthsSheets, with_record_id: bool = False) -> Dat
     Sheets whose names collide are left out.
     """
     contract = sheets.contract
-    rows = contract_cells(sheets.usable_data(), contract)
     rendered = rendered_columns(contract)
+    rows = with_value_classes(contract_cells(sheets.usable_data(), contract), rendered)
     file_types = rows.groupBy("file_id").agg(*type_flag_sums(rows, ["file_id"], rendered)).select(
         "file_id", *type_columns(rendered)
     )
@@ -108,5 +116,5 @@ def integer_values(sheets: BirthsSheets) -> DataFrame:
         "file_id",
         "ingest_date",
         "row_num",
-        *[C.to_integer(F.col(f"c_{name}")).alias(name) for name in contract.integer_columns],
+        *[C.to_integer(f"c_{name}").alias(name) for name in contract.integer_columns],
     )

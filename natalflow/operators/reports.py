@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalflow.functions import cells as C
-from natalflow.functions.text import NULL_TOKENS, WHITESPACE, is_number_text, is_whole_text
+from natalflow.functions.text import NULL_TOKENS, WHITESPACE
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import (
     clean_births_rows,
@@ -20,6 +20,7 @@ from natalflow.operators.cleaning import (
     integer_values,
     type_columns,
     type_flag_sums,
+    with_value_classes,
 )
 from natalflow.operators.sheets import (
     UNNAMED_PREFIX,
@@ -101,7 +102,7 @@ def row_shape_report(sheets: BirthsSheets) -> DataFrame:
     )
     rows = sheets.rows.where(F.col("row_num") > 1).join(lay, "file_id")
     kept = F.col("row_num") <= F.col("last_row")
-    nonempty = row_is_nonempty(F.col("cells"))
+    nonempty = row_is_nonempty("cells")
     counts = rows.groupBy("file_id").agg(
         F.count_if(kept).alias("data_rows"),
         F.count_if(kept & ~nonempty).alias("empty_rows"),
@@ -143,13 +144,13 @@ def births_rows_per_batch(sheets: BirthsSheets, raw_zone: DataFrame) -> DataFram
 
 def _text_cells(sheets: BirthsSheets) -> DataFrame:
     """Data-row text cells (kind 's') with their normalized column names."""
-    return long_cells(sheets.data()).where(C.kind(F.col("cell")) == "s")
+    return long_cells(sheets.data()).where(C.kind("cell") == "s")
 
 
 def trim_text_cells(sheets: BirthsSheets) -> DataFrame:
-    cells = _text_cells(sheets).where(~C.is_missing(F.col("cell")))
+    cells = _text_cells(sheets).where(C.has_value("cell"))
     return cells.select(
-        "file_id", "row_num", "column_name", C.trimmed_text(F.col("cell")).alias("value")
+        "file_id", "row_num", "column_name", C.trimmed_text("cell").alias("value")
     )
 
 
@@ -163,7 +164,7 @@ def blank_to_null(sheets: BirthsSheets) -> DataFrame:
 
 
 def null_token_counts(sheets: BirthsSheets) -> DataFrame:
-    text = C.text(F.col("cell"))
+    text = C.text("cell")
     return (
         _text_cells(sheets)
         .where(text.isin(*NULL_TOKENS))
@@ -173,8 +174,8 @@ def null_token_counts(sheets: BirthsSheets) -> DataFrame:
 
 
 def unusual_whitespace_values(sheets: BirthsSheets) -> DataFrame:
-    text = C.text(F.col("cell"))
-    cells = _text_cells(sheets).where(~C.is_missing(F.col("cell")))
+    text = C.text("cell")
+    cells = _text_cells(sheets).where(C.has_value("cell"))
     edge = text.rlike(f"^{WS_NOT_SPACE_CLASS}") | text.rlike(f"{WS_NOT_SPACE_CLASS}$")
     only = text.rlike(f"^{WS_CLASS}+$")
     return (
@@ -204,7 +205,7 @@ def drop_unnamed_columns(sheets: BirthsSheets) -> DataFrame:
     values = rows.select("file_id", F.explode("unnamed").alias("u"), "cells").select(
         "file_id",
         F.col("u.p").alias("pos0"),
-        C.has_value(F.get(F.col("cells"), F.col("u.p"))).alias("has"),
+        C.has_value("get(cells, u.p)").alias("has"),
     ).groupBy("file_id", "pos0").agg(F.count_if("has").alias("non_null"))
     return unnamed.join(values, ["file_id", "pos0"], "left").select(
         "file_id",
@@ -234,15 +235,8 @@ def fraction_values_in_integer_columns(sheets: BirthsSheets) -> DataFrame:
             ])
         ).alias("v"),
     ).select("file_id", "row_num", "v.column_name", "v.cell")
-    cell = F.col("cell")
-    k, t = C.kind(cell), C.text(cell)
-    trimmed = C.trimmed_text(cell)
-    fractional = C.has_value(cell) & (
-        ((k == "n") & ~is_whole_text(t))
-        | ((k == "s") & is_number_text(trimmed) & ~is_whole_text(trimmed))
-    )
-    return stacked.where(fractional).select(
-        "file_id", "row_num", "column_name", k.alias("kind"), t.alias("text")
+    return stacked.where(C.is_fraction_value_trimmed("cell")).select(
+        "file_id", "row_num", "column_name", C.kind("cell").alias("kind"), C.text("cell").alias("text")
     )
 
 
@@ -272,7 +266,7 @@ def cast_categorical_columns(batches: Batches) -> DataFrame:
     return rows.select(
         "file_id",
         "row_num",
-        *[C.render_as_string(F.col(f"c_{c}"), F.col(f"t_{c}")).alias(c)
+        *[C.render_as_string(f"c_{c}", f"t_{c}").alias(c)
           for c in contract.categorical_columns],
     )
 
@@ -288,12 +282,13 @@ def _committed_long_cells(batches: Batches) -> DataFrame:
 
 
 def _long_type_sums(cells: DataFrame, keys: list[str]) -> DataFrame:
-    flags = C.type_flags(F.col("cell"))
-    return cells.groupBy(*keys).agg(
+    classed = cells.select(*keys, C.value_class("cell").alias("cls"))
+    flags = C.class_flags("cls")
+    return classed.groupBy(*keys).agg(
         *[F.sum(expr).cast("long").alias(name) for name, expr in flags.items()]
     ).select(
         *keys,
-        C.inferred_type(*[F.col(n) for n in ("values", "nulls", "bools", "dates", "numbers", "fractions")]).alias("inferred_type"),
+        C.inferred_type("values", "nulls", "bools", "dates", "numbers", "fractions").alias("inferred_type"),
         F.col("values").alias("n_values"),
     )
 
@@ -343,14 +338,14 @@ def duplicate_birth_records(sheets: BirthsSheets) -> DataFrame:
     date as its trimmed text.  Groups are formed with null equal to null.
     """
     contract = sheets.contract
-    rows = contract_cells(sheets.usable_data(), contract)
     rendered = tuple(c for c in contract.columns
                      if c not in contract.integer_columns and c != "fecha_nacimiento")
+    rows = with_value_classes(contract_cells(sheets.usable_data(), contract), rendered)
     file_types = rows.groupBy("file_id").agg(*type_flag_sums(rows, ["file_id"], rendered)).select(
         "file_id", *type_columns(rendered)
     )
     typed = rows.join(broadcast_within(file_types, sheets.n_files), "file_id")
-    fecha_text = C.render_as_string(F.col("c_fecha_nacimiento"), F.lit(C.STRING))
+    fecha_text = C.render_as_string("c_fecha_nacimiento", f"'{C.STRING}'")
     cleaned = typed.select(
         "file_id",
         *[
@@ -367,7 +362,7 @@ def duplicate_birth_records(sheets: BirthsSheets) -> DataFrame:
 
 def late_reported_births(sheets: BirthsSheets, min_days: int = 180) -> DataFrame:
     rows = contract_cells(sheets.usable_data(), sheets.contract)
-    cell = F.col("c_fecha_nacimiento")
+    cell = "c_fecha_nacimiento"
     birth = F.to_date(C.to_timestamp(cell))
     return (
         rows.where(C.is_date_value(cell))

@@ -37,9 +37,9 @@ def births_rows(sheet_rows: DataFrame, sheet: str = BIRTHS_SHEET) -> DataFrame:
     )
 
 
-def row_is_nonempty(cells: Column) -> Column:
+def row_is_nonempty(cells: str) -> Column:
     """A row is non-empty when some cell is present with non-empty text."""
-    return F.exists(cells, C.is_present_text)
+    return C.nonempty_row(cells)
 
 
 def _file_profiles(sheet_rows: DataFrame, sheet: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _file_profiles(sheet_rows: DataFrame, sheet: str) -> DataFrame:
         F.first("ingest_date").alias("ingest_date"),
         F.first(F.when(F.col("row_num") == 1, F.col("cells")), ignorenulls=True).alias("header"),
         F.coalesce(
-            F.max(F.when((F.col("row_num") > 1) & row_is_nonempty(F.col("cells")), F.col("row_num"))),
+            F.max(F.when((F.col("row_num") > 1) & row_is_nonempty("cells"), F.col("row_num"))),
             F.lit(1),
         ).alias("last_row"),
     )
@@ -69,10 +69,10 @@ def header_cells(profiles: DataFrame) -> DataFrame:
     exploded = profiles.select(
         "file_id", F.posexplode_outer("header").alias("pos0", "cell")
     ).where(F.col("pos0").isNotNull())
-    base = F.when(
-        C.text(F.col("cell")).isNull() | (C.text(F.col("cell")) == ""),
-        F.concat(F.lit("Unnamed: "), F.col("pos0").cast("string")),
-    ).otherwise(C.text(F.col("cell")))
+    base = F.expr(
+        "CASE WHEN cell IS NULL OR cell.text IS NULL OR cell.text = '' "
+        "THEN concat('Unnamed: ', CAST(pos0 AS STRING)) ELSE cell.text END"
+    )
     repeat = Window.partitionBy("file_id", "base").orderBy("pos0")
     return (
         exploded.withColumn("base", base)
@@ -108,18 +108,20 @@ def file_layouts(sheet_rows: DataFrame, contract: Contract = BIRTHS,
         F.coalesce(F.col("h.raw_header"), F.array().cast("array<string>")).alias("raw_columns"),
         F.coalesce(F.col("h.clean_name"), F.array().cast("array<string>")).alias("columns"),
     )
-    layout = layout.withColumn("n_columns", F.size("columns")).withColumn(
-        "collision", F.size(F.array_distinct("columns")) < F.col("n_columns")
-    )
     missing = F.filter(
         F.array(*[F.lit(c) for c in contract.required]),
         lambda name: ~F.array_contains(F.col("columns"), name),
     )
-    layout = layout.withColumn("missing", missing)
-    for name in contract.columns + contract.record_id_columns:
-        layout = layout.withColumn(
-            f"pos_{name}", (F.array_position("columns", F.lit(name)) - 1).cast("int")
-        )
+    layout = layout.select(
+        "*",
+        F.size("columns").alias("n_columns"),
+        (F.size(F.array_distinct("columns")) < F.size("columns")).alias("collision"),
+        missing.alias("missing"),
+        *[
+            (F.array_position("columns", F.lit(name)) - 1).cast("int").alias(f"pos_{name}")
+            for name in contract.columns + contract.record_id_columns
+        ],
+    )
     return layout
 
 

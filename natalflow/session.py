@@ -19,6 +19,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesced shuffle partitions are never smaller than this; the default
+    # (1 MB) folds small shuffles into one or two tasks even though the
+    # per-row work after them (cell parsing, cleaning) is CPU-bound.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -215,10 +215,9 @@ def file_alerts(rows: DataFrame) -> DataFrame:
     cells = contract_cells(data)
     frac = F.lit(False)
     for name in BIRTHS.integer_columns:
-        cell = F.col(f"c_{name}")
-        frac = frac | (C.has_value(cell) & (C.kind(cell) == "n") & ~C.is_whole_text(C.text(cell)))
+        frac = frac | C.is_fraction_number_cell(f"c_{name}")
     ranges = [
-        F.max((~C.to_integer(F.col(f"c_{n}")).between(lo, hi)).cast("int")).alias(f"{n}_range")
+        F.max((~C.to_integer(f"c_{n}").between(lo, hi)).cast("int")).alias(f"{n}_range")
         for n, lo, hi in BIRTHS.ranges
     ]
     values = cells.groupBy("file_id").agg(
@@ -281,7 +280,7 @@ def stream_weekly_births_windows(spark: SparkSession, folder: str, work: str) ->
 
     def handle(batch: DataFrame, epoch: int) -> None:
         births = batch.where(F.col("sheet_name") == BIRTHS_SHEET).select(
-            "file_id", "ingest_date", "row_num", row_is_nonempty(F.col("cells")).alias("nonempty")
+            "file_id", "ingest_date", "row_num", row_is_nonempty("cells").alias("nonempty")
         )
         _append(births, rows_path, epoch)
 
