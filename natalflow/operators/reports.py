@@ -281,26 +281,38 @@ def _committed_long_cells(batches: Batches) -> DataFrame:
     return long_cells(rows)
 
 
-def _long_type_sums(cells: DataFrame, keys: list[str]) -> DataFrame:
+def _long_type_sums(cells: DataFrame, columns: DataFrame, keys: list[str]) -> DataFrame:
+    """Inferred type and value count per key, for every key in `columns`
+    (a column with no data rows has no values and so is a double)."""
     classed = cells.select(*keys, C.value_class("cell").alias("cls"))
     flags = C.class_flags("cls")
-    return classed.groupBy(*keys).agg(
+    sums = classed.groupBy(*keys).agg(
         *[F.sum(expr).cast("long").alias(name) for name, expr in flags.items()]
-    ).select(
+    )
+    names = ("values", "nulls", "bools", "dates", "numbers", "fractions")
+    return columns.select(*keys).distinct().join(sums, keys, "left").select(
         *keys,
-        C.inferred_type("values", "nulls", "bools", "dates", "numbers", "fractions").alias("inferred_type"),
-        F.col("values").alias("n_values"),
+        C.inferred_type(*[f"coalesce({n}, 0)" for n in names]).alias("inferred_type"),
+        F.coalesce(F.col("values"), F.lit(0)).cast("long").alias("n_values"),
     )
 
 
+def _committed_columns(batches: Batches) -> DataFrame:
+    """(ingest_date, file_id, column_name) of every committed usable sheet."""
+    return batches.layouts.select("ingest_date", "file_id", F.explode("columns").alias("column_name"))
+
+
 def infer_column_types(batches: Batches) -> DataFrame:
     """Per batch and column, the single type the cleaning gives it."""
-    return _long_type_sums(_committed_long_cells(batches), ["ingest_date", "column_name"])
+    return _long_type_sums(
+        _committed_long_cells(batches), _committed_columns(batches), ["ingest_date", "column_name"]
+    )
 
 
 def column_type_conflicts(batches: Batches) -> DataFrame:
     per_file = _long_type_sums(
-        _committed_long_cells(batches), ["ingest_date", "file_id", "column_name"]
+        _committed_long_cells(batches), _committed_columns(batches),
+        ["ingest_date", "file_id", "column_name"],
     )
     return (
         per_file.groupBy("ingest_date", "column_name")
