@@ -24,6 +24,7 @@ from natalflow.operators.cleaning import (
     with_value_classes,
 )
 from natalflow.operators.sheets import BirthsSheets, broadcast_within, contract_cells
+from natalflow.session import bounded_broadcast
 
 SILVER_COLUMNS = (
     "ingest_date",
@@ -55,7 +56,8 @@ def committed_workbooks(raw_zone: DataFrame, ingest_date=None) -> DataFrame:
     """
     raw = raw_zone.where(F.col("marker") & is_workbook_name(F.col("file_name")))
     if isinstance(ingest_date, DataFrame):
-        raw = raw.join(F.broadcast(ingest_date.select("ingest_date").distinct()), "ingest_date", "left_semi")
+        dates = bounded_broadcast(ingest_date.select("ingest_date").distinct())
+        raw = raw.join(dates, "ingest_date", "left_semi")
     elif ingest_date is not None:
         raw = raw.where(F.col("ingest_date") == F.lit(str(ingest_date)).cast("date"))
     return raw.select("file_id", "ingest_date").dropDuplicates(["file_id"])

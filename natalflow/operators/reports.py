@@ -22,6 +22,7 @@ from natalflow.operators.cleaning import (
     type_flag_sums,
     with_value_classes,
 )
+from natalflow.session import bounded_broadcast
 from natalflow.operators.sheets import (
     UNNAMED_PREFIX,
     BirthsSheets,
@@ -86,7 +87,7 @@ def header_label_coverage(sheets: BirthsSheets, header_labels: DataFrame) -> Dat
     used = raw_headers(sheets).groupBy("raw_header").agg(
         F.countDistinct("file_id").alias("n_files")
     )
-    return used.join(F.broadcast(labels), "raw_header", "left").select(
+    return used.join(bounded_broadcast(labels), "raw_header", "left").select(
         "raw_header", "n_files", F.coalesce(F.col("labeled"), F.lit(False)).alias("labeled")
     )
 
