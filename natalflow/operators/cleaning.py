@@ -1,10 +1,10 @@
 """Cleaning of births data rows: types, integer coercion, categorical rendering.
 
-The reference behaviour is that of a spreadsheet reader followed by column
-cleaning: each column gets one type after seeing all of its values, integer
-columns are parsed leniently, categoricals are rendered as text and every
-text is trimmed with the full Unicode white-space set, empty text becoming
-null.  Here a column's type is decided by one aggregate of 0/1 flags per
+Cleaning behaves like reading a sheet with a spreadsheet reader and then
+cleaning its columns: each column gets one type after seeing all of its
+values, integer columns are parsed leniently, categoricals are rendered as
+text and every text is trimmed with the full Unicode white-space set, empty
+text becoming null.  Here a column's type is decided by one aggregate of 0/1 flags per
 scope (a file, or a whole batch) and then applied by a join on that scope;
 every other step is a column expression.
 """
