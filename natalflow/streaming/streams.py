@@ -196,9 +196,21 @@ def stream_refine_committed_batches(spark: SparkSession, raw_folder: str, sheet_
 ROWS_DDL = "file_id bigint, ingest_date date, sheet_name string, row_num bigint, cells array<struct<kind:string,text:string>>, epoch long"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _deduplicated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """sheet_rows as a stream, each (file_id, sheet_name, row_num) once across
-    micro-batches and restarts (the state lives in the checkpoint)."""
+    micro-batches and restarts (the state lives in the checkpoint).
+
+    Rows may repeat at any distance in time, so the state keeps every key; it
+    is held in the RocksDB state store (on local disk, checkpointed) unless
+    the session chose another provider.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     return table_stream(spark, folder, "sheet_rows").dropDuplicates(["file_id", "sheet_name", "row_num"])
 
 
