@@ -88,33 +88,41 @@ def silver_rows(batches: Batches, judged: DataFrame) -> DataFrame:
 
 
 def publish(spark: SparkSession, rows: DataFrame, silver_base: str,
-            dates: list[dt.date]) -> dict:
+            dates: list[dt.date], expected: dict | None = None) -> dict:
     """Write `rows` partitioned by ingest_date to staging, then swap each date in.
 
-    Returns rows written per date, observed during the write (no extra pass).
+    `expected` (rows per date, from the judgement) is checked against the row
+    count observed while writing, so no extra pass is needed; without it the
+    staged files are counted.  Returns rows written per date.
     """
     storage = Storage(spark, silver_base)
     staged = storage.new_staging()
     obs = Observation("silver_write")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.partitionBy("ingest_date").parquet(staged)
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("ingest_date").parquet(staged)
     total = obs.get.get("rows", 0)
-    counts = {}
-    if dates:
-        # Per-date counts come from the files just written, not from a re-run.
-        written = spark.read.schema(SILVER_SCHEMA).parquet(staged)
-        counts = {r["ingest_date"]: r["n"] for r in
-                  written.groupBy("ingest_date").agg(F.count("*").alias("n")).collect()}
+    if expected is None:
+        written = spark.read.schema(SILVER_SCHEMA).parquet(staged) if dates else None
+        expected = {} if written is None else {
+            r["ingest_date"]: r["n"]
+            for r in written.groupBy("ingest_date").agg(F.count("*").alias("n")).collect()
+        }
+    published = {d: expected.get(d, 0) for d in dates}
+    if sum(published.values()) != total:
+        raise RuntimeError(
+            f"wrote {total} silver rows but the batches hold {sum(published.values())}; nothing published"
+        )
     for d in dates:
         src = f"{staged}/{partition_name('ingest_date', d)}"
         if not storage.exists(src):
             storage.mkdirs(src)  # a batch with a header and no rows
         storage.swap_in(src, partition_name("ingest_date", d))
-    published = {d: counts.get(d, 0) for d in dates}
-    assert sum(published.values()) == total, "written rows differ from published rows"
     return published
 
 
+def _expected_rows(report: RefineReport) -> dict:
+    return {o["ingest_date"]: o["n_data_rows"] for o in report.outcomes if o["passed"]}
+
+
 def refine_batch(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame,
                  silver_base: str, ingest_date, strict: bool = True) -> RefineReport:
     """Refine one ingest date into `<silver_base>/ingest_date=D`.
@@ -134,7 +142,8 @@ def refine_batch(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame
         if strict:
             raise BatchRejected(d, report.outcomes[0]["reason"])
         return report
-    report.published = publish(spark, silver_rows(batches, judged), silver_base, [d])
+    report.published = publish(spark, silver_rows(batches, judged), silver_base, [d],
+                               _expected_rows(report))
     return report
 
 
@@ -146,7 +155,7 @@ def refine_all_batches(spark: SparkSession, sheet_rows: DataFrame, raw_zone: Dat
     report = RefineReport(outcomes=[r.asDict() for r in judged.select(
         "ingest_date", "passed", "reason", "n_files", "n_data_rows").collect()])
     report.published = publish(
-        spark, silver_rows(batches, judged), silver_base, report.passed_dates
+        spark, silver_rows(batches, judged), silver_base, report.passed_dates, _expected_rows(report)
     )
     return report
 
