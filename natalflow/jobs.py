@@ -17,7 +17,7 @@ from natalflow.operators import gold, headers, raw, records, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import daily, gold_layer, landing, refine, warehouse
+from natalflow.plans import daily, from_sources, gold_layer, landing, refine, warehouse
 from natalflow.sources import workbook
 from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
@@ -530,3 +530,15 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per committed raw file: decoded data rows against published silver rows."""
     batches = _batches(spark, data_dir)
     return reports.file_reconciliation(batches, read_table(spark, data_dir, "raw_zone"))
+
+
+def refine_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land requested source files, decode their births sheets and judge each landed date."""
+    configure(spark)
+    return from_sources.refine_landed_files(
+        spark,
+        read_table(spark, data_dir, "run_requests"),
+        read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "raw_zone"),
+        new_work_dir(spark, "from-sources"),
+    )
