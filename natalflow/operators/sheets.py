@@ -29,11 +29,16 @@ UNNAMED_PREFIX = "unnamed"
 
 
 def births_rows(sheet_rows: DataFrame, sheet: str = BIRTHS_SHEET) -> DataFrame:
-    """Rows of the births sheet, each (file_id, row_num) once."""
+    """Rows of the births sheet, each (file_id, row_num) once.
+
+    All rows of a file share one ingest_date, so keeping it in the
+    deduplication key changes nothing but lets a filter on the date reach
+    the scan of a one-batch job.
+    """
     return (
         sheet_rows.where(F.col("sheet_name") == F.lit(sheet))
         .select("file_id", "ingest_date", "row_num", "cells")
-        .dropDuplicates(["file_id", "row_num"])
+        .dropDuplicates(["file_id", "ingest_date", "row_num"])
     )
 
 

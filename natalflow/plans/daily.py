@@ -9,6 +9,7 @@ from natalflow.operators.batches import Batches
 from natalflow.operators.raw import resolve_ingest_dates
 from natalflow.operators.sheets import BirthsSheets
 from natalflow.plans import landing, refine
+from natalflow.session import bounded_broadcast
 
 
 def scheduled_daily_run(spark: SparkSession, run_requests: DataFrame, source_files: DataFrame,
@@ -32,7 +33,8 @@ def scheduled_daily_run(spark: SparkSession, run_requests: DataFrame, source_fil
         .distinct()
         .withColumn("committed", F.lit(True))
     )
-    batches = Batches(BirthsSheets(sheet_rows), raw_zone, dates)
+    requested = sheet_rows.join(bounded_broadcast(dates.select("ingest_date")), "ingest_date", "left_semi")
+    batches = Batches(BirthsSheets(requested), raw_zone, dates)
     judged = refine.judge(batches)
     passing = [r["ingest_date"] for r in judged.where(F.col("passed")).select("ingest_date").collect()]
     if passing:

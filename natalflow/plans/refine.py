@@ -132,7 +132,9 @@ def refine_batch(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame
     writes nothing and leaves the earlier partition and marker intact.
     """
     d = _as_date(ingest_date)
-    batches = Batches(BirthsSheets(sheet_rows), raw_zone, d)
+    # Only this batch's rows are read (the filter reaches the scan).
+    one_date = sheet_rows.where(F.col("ingest_date") == F.lit(d))
+    batches = Batches(BirthsSheets(one_date), raw_zone, d)
     if batches.n_workbooks == 0:
         raise BatchNotFound(f"no committed raw workbook for ingest_date={d}")
     judged = judge(batches)
