@@ -50,18 +50,22 @@ def row_is_nonempty(cells: str) -> Column:
 def _file_profiles(sheet_rows: DataFrame, sheet: str) -> DataFrame:
     """Per births sheet: its header cells and its last non-empty data row.
 
-    Copies of a row are identical, so this aggregate needs no deduplication
-    and runs as a partial (map-side) aggregation over the scan.
+    Copies of a row are identical, so neither part needs deduplication.  The
+    last row is a numeric hash aggregate over the scan; only the header rows
+    (row 1, one per file) go through the aggregate that carries cell arrays.
     """
     rows = sheet_rows.where(F.col("sheet_name") == F.lit(sheet))
-    return rows.groupBy("file_id").agg(
-        F.first("ingest_date").alias("ingest_date"),
-        F.first(F.when(F.col("row_num") == 1, F.col("cells")), ignorenulls=True).alias("header"),
+    extent = rows.groupBy("file_id").agg(
+        F.max("ingest_date").alias("ingest_date"),
         F.coalesce(
             F.max(F.when((F.col("row_num") > 1) & row_is_nonempty("cells"), F.col("row_num"))),
             F.lit(1),
         ).alias("last_row"),
     )
+    headers = rows.where(F.col("row_num") == 1).groupBy("file_id").agg(
+        F.first("cells").alias("header")
+    )
+    return extent.join(headers, "file_id", "left")
 
 
 def header_cells(profiles: DataFrame) -> DataFrame:
