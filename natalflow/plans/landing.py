@@ -193,3 +193,67 @@ def read_raw(spark: SparkSession, raw_base: str) -> DataFrame:
 
 __all__ = ["LandingPlan", "RAW_SCHEMA", "land_requested_files", "partition_name", "plan_landing",
            "raw_catalog", "read_raw", "write_landed"]
+
+
+def pending_files(sources: DataFrame, landed: DataFrame) -> DataFrame:
+    """Source files whose name has no committed copy in `landed` (file_name)."""
+    return sources.join(landed.select("file_name").distinct(), "file_name", "left_anti")
+
+
+def land_raw(spark: SparkSession, source: str, raw_base: str, ingest_date=None) -> DataFrame:
+    """Land the files matching `source` (a path or glob, read with Spark's
+    binaryFile source) into the raw partition of `ingest_date` (blank: today,
+    UTC).  Names already committed on that date are skipped, so a re-run lands
+    nothing.  Raises FileNotFoundError when nothing matches.  Returns the
+    manifest of the files landed by this call.
+    """
+    text = "" if ingest_date is None else str(ingest_date).strip()
+    day = dt.datetime.now(dt.timezone.utc).date() if text == "" else dt.date.fromisoformat(text)
+    files = spark.read.format("binaryFile").load(source).select(
+        F.xxhash64("path").alias("file_id"),
+        file_name_of(F.col("path")).alias("file_name"),
+        F.col("modificationTime").alias("modification_time"),
+        "content",
+    )
+    if files.isEmpty():
+        raise FileNotFoundError(f"no source file matches {source}")
+    committed = raw_catalog(spark, raw_base).where(F.col("ingest_date") == F.lit(day))
+    pending = pending_files(files.select("file_id", "file_name", "modification_time"), committed)
+    plan = LandingPlan(
+        landed=pending.select(
+            F.lit(None).cast("long").alias("request_id"),
+            F.lit(day).alias("ingest_date"),
+            "file_id",
+            "file_name",
+            "modification_time",
+        ).cache(),
+        failed=None,
+    )
+    write_landed(spark, plan, files.select("file_id", "content"), raw_base)
+    return plan.landed.join(files.select("file_id", "content"), "file_id").select(
+        "ingest_date", "file_name", "modification_time",
+        F.octet_length("content").cast("long").alias("length"),
+        F.sha2(F.col("content"), 256).alias("sha256"),
+    )
+
+
+def read_partition(spark: SparkSession, raw_base: str, ingest_date, file_name: str | None = None) -> DataFrame:
+    """Committed raw files of one date (optionally one name) from a raw table.
+
+    Only that partition is read; a partition without its marker does not
+    count.  Raises FileNotFoundError naming the date and file when nothing
+    matches.
+    """
+    storage = Storage(spark, raw_base)
+    folder = storage.path(partition_name("ingest_date", ingest_date))
+    if not storage.has_marker(folder):
+        raise FileNotFoundError(f"no committed raw partition ingest_date={ingest_date}")
+    data_schema = T.StructType([f for f in RAW_SCHEMA if f.name != "ingest_date"])
+    rows = spark.read.schema(data_schema).parquet(folder).withColumn(
+        "ingest_date", F.lit(str(ingest_date)).cast("date")
+    )
+    if file_name is not None:
+        rows = rows.where(F.col("file_name") == F.lit(file_name))
+        if rows.isEmpty():
+            raise FileNotFoundError(f"raw partition ingest_date={ingest_date} has no file {file_name!r}")
+    return rows

@@ -207,3 +207,16 @@ __all__ = [
     "refine_all_batches",
     "refine_batch",
 ]
+
+
+def publish_partition(df: DataFrame, base: str, ingest_date) -> int:
+    """Publish any table as the partition `<base>/ingest_date=D`: staged write,
+    swap, marker.  Other dates are untouched.  Returns the rows written."""
+    d = _as_date(ingest_date)
+    spark = df.sparkSession
+    storage = Storage(spark, base)
+    staged = storage.new_staging()
+    obs = Observation("partition_write")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+    storage.swap_in(staged, partition_name("ingest_date", d))
+    return obs.get.get("rows", 0)
