@@ -523,7 +523,8 @@ def load_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     location = new_work_dir(spark, "warehouse")
     table = "births_silver_" + location.rsplit("-", 1)[-1]
-    return warehouse.load_catalog_table(spark, refine.read_silver(spark, base), table, location)
+    silver = refine.read_silver(spark, base, with_extras=True)
+    return warehouse.load_catalog_table(spark, silver, table, location)
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,10 @@ class Batches:
             )
         rows = self.cells().join(broadcast_within(passing, self.n_workbooks), "ingest_date")
         extra = [record_id(self.contract).alias("record_id")] if with_record_id else []
-        return rows.select("ingest_date", "file_id", "row_num", *clean_values(self.contract), *extra)
+        return rows.select(
+            "ingest_date", "file_id", "row_num", *clean_values(self.contract), *extra,
+            extra_values().alias("extras"),
+        )
 
     def range_checks(self) -> DataFrame:
         """Two rows per date: each range rule and its violation count."""
@@ -176,6 +179,16 @@ class Batches:
         return out
 
 
+def extra_values() -> Column:
+    """Map of the row's extra (non-contract) columns to their trimmed text;
+    null and blank values are left out."""
+    value = C.sql_render("get(cells, x.pos)", f"'{C.STRING}'")
+    return F.expr(
+        "map_from_entries(filter(transform(extras, x -> named_struct('key', x.name, 'value', "
+        f"{value})), e -> e.value IS NOT NULL))"
+    )
+
+
 def judgement(facts: DataFrame, contract, keys: list[str]) -> DataFrame:
     """Reason, types and counts from a table of batch facts.
 

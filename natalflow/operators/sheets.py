@@ -121,11 +121,19 @@ def file_layouts(sheet_rows: DataFrame, contract: Contract = BIRTHS,
         F.array(*[F.lit(c) for c in contract.required]),
         lambda name: ~F.array_contains(F.col("columns"), name),
     )
+    known = ", ".join(f"'{c}'" for c in contract.columns + ("ingest_date", "file_id", "row_num"))
+    # Extra columns: named, outside the contract, not 'unnamed...'; their
+    # 0-based positions travel with them so rows can pick their cells.
+    extras = F.expr(
+        "filter(transform(columns, (c, i) -> named_struct('name', c, 'pos', i)), "
+        f"x -> NOT startswith(x.name, '{UNNAMED_PREFIX}') AND NOT array_contains(array({known}), x.name))"
+    )
     layout = layout.select(
         "*",
         F.size("columns").alias("n_columns"),
         (F.size(F.array_distinct("columns")) < F.size("columns")).alias("collision"),
         missing.alias("missing"),
+        extras.alias("extras"),
         *[
             (F.array_position("columns", F.lit(name)) - 1).cast("int").alias(f"pos_{name}")
             for name in contract.columns + contract.record_id_columns

@@ -37,6 +37,7 @@ SILVER_SCHEMA = T.StructType(
         T.StructField("nivel_educativo_madre", T.StringType()),
         T.StructField("nivel_educativo_padre", T.StringType()),
         T.StructField("profesion_certificador", T.StringType()),
+        T.StructField("extras", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -84,7 +85,7 @@ def silver_rows(batches: Batches, judged: DataFrame) -> DataFrame:
     passing = judged.where(F.col("passed")).select(
         "ingest_date", *[f"t_{c}" for c in typed_columns(batches.contract)]
     )
-    return batches.silver(passing=passing).select(*SILVER_COLUMNS)
+    return batches.silver(passing=passing).select(*SILVER_COLUMNS, "extras")
 
 
 def publish(spark: SparkSession, rows: DataFrame, silver_base: str,
@@ -162,16 +163,19 @@ def refine_all_batches(spark: SparkSession, sheet_rows: DataFrame, raw_zone: Dat
     return report
 
 
-def read_silver(spark: SparkSession, silver_base: str, ingest_date=None) -> DataFrame:
-    """Read the published silver table (or one date of it)."""
+def read_silver(spark: SparkSession, silver_base: str, ingest_date=None,
+                with_extras: bool = False) -> DataFrame:
+    """Read the published silver table (or one date of it): the contract
+    columns with lineage, and with `with_extras` the map of extra columns."""
+    columns = [*SILVER_COLUMNS, "extras"] if with_extras else list(SILVER_COLUMNS)
     if ingest_date is not None:
         d = _as_date(ingest_date)
         path = f"{silver_base.rstrip('/')}/{partition_name('ingest_date', d)}"
         data_schema = T.StructType([f for f in SILVER_SCHEMA if f.name != "ingest_date"])
-        return spark.read.schema(data_schema).parquet(path).select(
-            F.lit(d).alias("ingest_date"), *[f.name for f in data_schema]
-        )
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_base).select(*SILVER_COLUMNS)
+        return spark.read.schema(data_schema).parquet(path).withColumn(
+            "ingest_date", F.lit(d)
+        ).select(*columns)
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_base).select(*columns)
 
 
 def published_partitions(spark: SparkSession, silver_base: str) -> DataFrame:
