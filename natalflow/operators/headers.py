@@ -66,14 +66,17 @@ def classify_headers(sheets: BirthsSheets, header_labels: DataFrame,
         .agg(F.count("*").alias("shared"))
         .withColumn("sim", F.col("shared") / (F.col("n_h") + F.col("n_ex") - F.col("shared")))
     )
+    named = F.col("canonical").isNotNull()
     best = scored.groupBy("raw_header").agg(
-        F.max(F.struct("sim", F.col("canonical").isNotNull().alias("named"), "canonical")).alias("b")
-    )
-    predicted = F.when(F.col("b.sim") >= MIN_SIMILARITY, F.col("b.canonical"))
-    confidence = F.when(predicted.isNotNull(), F.col("b.sim")).otherwise(
-        F.when(F.col("b.canonical").isNull(), F.coalesce(F.col("b.sim"), F.lit(1.0)))
-        .otherwise(1.0 - F.col("b.sim"))
+        F.max(F.when(named, F.struct("sim", "canonical"))).alias("b"),
+        F.max(F.when(~named, F.col("sim"))).alias("none_sim"),
     )
+    # A contract column is proposed when its best example is similar enough
+    # and closer than every example labeled as outside the contract.
+    best_sim = F.coalesce(F.col("b.sim"), F.lit(0.0))
+    chosen = (best_sim >= MIN_SIMILARITY) & (best_sim >= F.coalesce(F.col("none_sim"), F.lit(0.0)))
+    predicted = F.when(chosen, F.col("b.canonical"))
+    confidence = F.when(chosen, best_sim).otherwise(1.0 - best_sim)
     return unseen.select("raw_header").join(best, "raw_header", "left").select(
         "raw_header",
         predicted.alias("predicted"),
