@@ -115,6 +115,16 @@ def strip_ws(col: Column | str) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant a UTC calendar day starts, as a timestamp."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
 # ---------------------------------------------------------------- names
 
 _WS_RUN = re.compile(r"\s+")

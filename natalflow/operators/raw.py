@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalflow.functions.text import WHITESPACE, strip_ws
+from natalflow.functions.text import WHITESPACE, strip_ws, utc_date, utc_midnight
 from natalflow.operators.batches import is_workbook_name
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -34,7 +34,7 @@ def resolve_ingest_dates(run_requests: DataFrame) -> DataFrame:
     exact = F.when(
         text.rlike(ISO_DATE) & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed
     )
-    date = F.when(text.isNull() | (text == ""), F.to_date("requested_at")).otherwise(exact)
+    date = F.when(text.isNull() | (text == ""), utc_date(F.col("requested_at"))).otherwise(exact)
     return req.select(
         "request_id",
         "job",
@@ -150,7 +150,7 @@ def uncommitted_raw_files(raw_zone: DataFrame) -> DataFrame:
 
 
 def late_modified_raw_files(raw_zone: DataFrame) -> DataFrame:
-    day_end = F.to_timestamp(F.date_add("ingest_date", 1))
+    day_end = utc_midnight(F.date_add("ingest_date", 1))
     seconds = F.unix_seconds("modification_time") - F.unix_seconds(day_end)
     return raw_zone.where(F.col("marker") & (F.col("modification_time") >= day_end)).select(
         "file_id",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from natalflow.contract import BIRTHS, BIRTHS_SHEET
 from natalflow.functions import cells as C
+from natalflow.functions.text import utc_date
 from natalflow.operators.batches import Batches, committed_workbooks, judgement
 from natalflow.operators.cleaning import FLAG_NAMES, clean_births_rows, typed_columns
 from natalflow.operators.gold import with_codes
@@ -85,7 +86,7 @@ def stream_land_arriving_files(spark: SparkSession, source_folder: str, raw_zone
         arriving = batch.select(
             "file_id",
             "modification_time",
-            F.to_date("modification_time").alias("ingest_date"),
+            utc_date(F.col("modification_time")).alias("ingest_date"),
             F.substring_index("path", "/", -1).alias("file_name"),
         )
         blocked = committed.unionByName(seen.select("ingest_date", "file_name"))
