@@ -40,3 +40,26 @@ def test_weekly_windows_count_each_row_once(spark, sf0001):
         monday = d.fromordinal(d.toordinal() - d.weekday())
         expected[monday] = expected.get(monday, 0) + r["data_rows"]
     assert got == {k: v for k, v in expected.items() if v > 0}
+
+
+def test_alerts_stream_equals_batch_judgement(spark, sf0001):
+    streamed = sorted((r["file_id"], tuple(r["rules"])) for r in
+                      jobs.stream_file_validation_alerts(spark, sf0001).collect())
+    rows = read_table(spark, sf0001, "sheet_rows").dropDuplicates(["file_id", "sheet_name", "row_num"])
+    batch = sorted((r["file_id"], tuple(r["rules"])) for r in streams.file_alerts(rows).collect())
+    assert streamed == batch
+
+
+def test_municipality_counts_stream_equals_batch(spark, sf0001):
+    streamed = {r["muni_code"]: r["births"] for r in jobs.stream_municipality_running_counts(spark, sf0001).collect()}
+    from natalflow.operators import gold
+    from natalflow.operators.cleaning import clean_births_rows
+    from natalflow.operators.sheets import BirthsSheets
+
+    clean = clean_births_rows(BirthsSheets(read_table(spark, sf0001, "sheet_rows")))
+    per = clean.groupBy("municipio_residencia").count()
+    coded = gold.with_codes(per, read_table(spark, sf0001, "municipalities"))
+    batch = {}
+    for r in coded.collect():
+        batch[r["muni_code"]] = batch.get(r["muni_code"], 0) + r["count"]
+    assert streamed == batch
