@@ -93,3 +93,21 @@ def test_landing_is_idempotent_and_skips_committed_names(spark, scratch):
     again = landing.land_requested_files(spark, requests, sources, raw_zone, base)
     assert again.landed.count() == 0
     assert landing.read_raw(spark, base).count() == 2
+
+
+def test_interrupted_partition_is_landed_afresh(spark, scratch):
+    base = os.path.join(scratch, "raw")
+    at = dt.datetime(2024, 3, 1, 10)
+    # Made-up request and file; a half-written partition without its marker.
+    requests = spark.createDataFrame([(1, "land", "2024-03-01", "/drop/a/", at, "test")], REQUESTS_DDL)
+    sources = spark.createDataFrame([(10, "/drop/a/x.xlsx", "x.xlsx", at, 3, b"abc")], SOURCES_DDL)
+    raw_zone = spark.createDataFrame([], "file_id bigint, ingest_date date, file_name string, "
+                                         "modification_time timestamp, length bigint, marker boolean")
+    partial = os.path.join(base, "ingest_date=2024-03-01")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000-partial.parquet"), "wb") as fh:
+        fh.write(b"not parquet: cut off by a crash")
+    landing.land_requested_files(spark, requests, sources, raw_zone, base)
+    assert os.path.exists(os.path.join(partial, MARKER))
+    assert "part-00000-partial.parquet" not in os.listdir(partial)
+    assert [(r["file_name"], r["length"]) for r in landing.read_raw(spark, base).collect()] == [("x.xlsx", 3)]
