@@ -134,10 +134,10 @@ def births_rows_per_batch(sheets: BirthsSheets, raw_zone: DataFrame) -> DataFram
             F.coalesce(F.sum("data_rows"), F.lit(0)).cast("long").alias("n_rows"),
         )
     )
-    total = Window.partitionBy()  # per-date table: one row per ingest date
-    return per_date.withColumn(
-        "share", F.col("n_rows") / F.nullif(F.sum("n_rows").over(total), F.lit(0))
-    ).withColumn("share", F.coalesce(F.col("share"), F.lit(0.0)))
+    per_date = per_date.cache()  # one row per ingest date
+    total = per_date.agg(F.sum("n_rows")).first()[0] or 0
+    share = F.col("n_rows") / F.lit(total) if total else F.lit(0.0)
+    return per_date.withColumn("share", share.cast("double"))
 
 
 # ------------------------------------------------------------------ text cells
