@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A side is broadcast only when it is known to hold at most this many rows.
-# Per-file and per-date tables stay far below it even at very large scale
-# (one row per workbook or per ingest date); beyond it the join is shuffled
+# The broadcast sides are per-file tables (a few hundred bytes per workbook:
+# positions and header names) and per-date tables, so the bound keeps a
+# broadcast within some tens of megabytes; beyond it the join is shuffled
 # and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
