@@ -190,19 +190,18 @@ def drop_unnamed_columns(sheets: BirthsSheets) -> DataFrame:
     """Columns named 'unnamed...' and how many data rows hold a value there."""
     lay = sheets.layouts.select(
         "file_id",
-        F.filter(
-            F.arrays_zip(F.sequence(F.lit(0), F.greatest(F.col("n_columns") - 1, F.lit(0))).alias("p"),
-                         F.col("columns").alias("name")),
-            lambda z: (z["name"].startswith(UNNAMED_PREFIX)) & (F.size(F.col("columns")) > 0),
+        F.expr(
+            "filter(transform(columns, (c, i) -> named_struct('name', c, 'p', i)), "
+            f"x -> startswith(x.name, '{UNNAMED_PREFIX}'))"
         ).alias("unnamed"),
         "last_row",
     ).where(F.size("unnamed") > 0)
     unnamed = lay.select("file_id", F.explode("unnamed").alias("u")).select(
         "file_id", F.col("u.p").alias("pos0"), F.col("u.name").alias("column_name")
     )
-    rows = sheets.rows.join(broadcast_within(lay.select("file_id", "unnamed", "last_row"), sheets.n_files), "file_id").where(
-        (F.col("row_num") > 1) & (F.col("row_num") <= F.col("last_row"))
-    )
+    rows = sheets.rows.join(
+        broadcast_within(lay.select("file_id", "unnamed", "last_row"), sheets.n_files), "file_id"
+    ).where((F.col("row_num") > 1) & (F.col("row_num") <= F.col("last_row")))
     values = rows.select("file_id", F.explode("unnamed").alias("u"), "cells").select(
         "file_id",
         F.col("u.p").alias("pos0"),
