@@ -2,39 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
-import pytest
+from collections import Counter
 
 from natalflow import jobs
-from natalflow.functions.text import NULL_TOKENS, WHITESPACE, normalize_name
-from natalflow.session import read_table
-
-
-@pytest.fixture(scope="module")
-def sheets_py(spark, sf001):
-    """{file_id: (header names, [(row_num, cells)])} for births sheets, data rows only."""
-    rows = read_table(spark, sf001, "sheet_rows").where("sheet_name = 'Nacimientos'").collect()
-    by_file = defaultdict(dict)
-    for r in rows:
-        by_file[r["file_id"]][r["row_num"]] = r["cells"]
-    out = {}
-    for fid, rows_by_num in by_file.items():
-        header = rows_by_num.get(1) or []
-        texts = []
-        for i, c in enumerate(header):
-            texts.append(f"Unnamed: {i}" if c is None or not c["text"] else c["text"])
-        raw = []
-        for i, t in enumerate(texts):
-            seen = texts[:i].count(t)
-            raw.append(t if seen == 0 else f"{t}.{seen}")
-        names = [normalize_name(h) for h in raw]
-        nonempty = [n for n, cells in rows_by_num.items()
-                    if n > 1 and any(c is not None and c["text"] for c in cells)]
-        last = max(nonempty, default=1)
-        data = [(n, rows_by_num[n]) for n in sorted(rows_by_num) if 1 < n <= last]
-        out[fid] = (names, data)
-    return out
+from natalflow.functions.text import NULL_TOKENS, WHITESPACE
 
 
 def _text_cells(sheets_py):
