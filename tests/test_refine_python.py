@@ -20,7 +20,7 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
         if r["marker"] and name.lower().endswith(".xlsx") and not name.startswith("~$"):
             workbooks[r["ingest_date"]].append(r["file_id"])
     typed = BIRTHS.integer_columns + BIRTHS.categorical_columns + ("municipio_residencia",)
-    outcomes, silver = {}, {}
+    outcomes, silver, violations = {}, {}, {}
     for day, files in workbooks.items():
         present = [f for f in files if f in sheets_py]
         usable = [f for f in present if len(set(sheets_py[f][0])) == len(sheets_py[f][0])]
@@ -39,8 +39,14 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
             for name in BIRTHS.integer_columns
         )
 
+        def count_outside(name, lo, hi):
+            return sum(v is not None and not lo <= v <= hi for v in map(to_integer, columns[name]))
+
         def violates(name, lo, hi):
-            return any(v is not None and not lo <= v <= hi for v in map(to_integer, columns[name]))
+            return count_outside(name, lo, hi) > 0
+
+        for name, lo, hi in BIRTHS.ranges:
+            violations[(day, name)] = count_outside(name, lo, hi)
 
         if len(present) < len(files):
             reason = "missing_sheet"
@@ -72,6 +78,9 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
     got_out = {r["ingest_date"]: (r["passed"], r["reason"], r["n_files"], r["n_rows"])
                for r in jobs.batch_outcomes(spark, sf001).collect()}
     assert got_out == outcomes
+    got_v = {(r["ingest_date"], r["column_name"]): r["violations"]
+             for r in jobs.check_value_ranges(spark, sf001).collect()}
+    assert got_v == violations
     names = [c for c in BIRTHS.columns if c != "fecha_nacimiento"]
     got = {(r["file_id"], r["row_num"]): {k: r[k] for k in names}
            for r in Batches(BirthsSheets(read_table(spark, sf001, "sheet_rows")),
