@@ -20,7 +20,7 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
         if r["marker"] and name.lower().endswith(".xlsx") and not name.startswith("~$"):
             workbooks[r["ingest_date"]].append(r["file_id"])
     typed = BIRTHS.integer_columns + BIRTHS.categorical_columns + ("municipio_residencia",)
-    outcomes, silver, violations = {}, {}, {}
+    outcomes, silver, violations, categorical = {}, {}, {}, {}
     for day, files in workbooks.items():
         present = [f for f in files if f in sheets_py]
         usable = [f for f in present if len(set(sheets_py[f][0])) == len(sheets_py[f][0])]
@@ -47,6 +47,13 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
 
         for name, lo, hi in BIRTHS.ranges:
             violations[(day, name)] = count_outside(name, lo, hi)
+        for f in usable:
+            for n, cells in sheets_py[f][1]:
+                categorical[(f, n)] = {
+                    name: render(cell(f, cells, name), types[name])
+                    if name in sheets_py[f][0] and cell(f, cells, name) is not None else None
+                    for name in BIRTHS.categorical_columns
+                }
 
         if len(present) < len(files):
             reason = "missing_sheet"
@@ -81,6 +88,9 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
     got_v = {(r["ingest_date"], r["column_name"]): r["violations"]
              for r in jobs.check_value_ranges(spark, sf001).collect()}
     assert got_v == violations
+    got_c = {(r["file_id"], r["row_num"]): {k: r[k] for k in BIRTHS.categorical_columns}
+             for r in jobs.cast_categorical_columns(spark, sf001).collect()}
+    assert got_c == categorical
     names = [c for c in BIRTHS.columns if c != "fecha_nacimiento"]
     got = {(r["file_id"], r["row_num"]): {k: r[k] for k in names}
            for r in Batches(BirthsSheets(read_table(spark, sf001, "sheet_rows")),
