@@ -20,7 +20,7 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
         if r["marker"] and name.lower().endswith(".xlsx") and not name.startswith("~$"):
             workbooks[r["ingest_date"]].append(r["file_id"])
     typed = BIRTHS.integer_columns + BIRTHS.categorical_columns + ("municipio_residencia",)
-    outcomes, silver, violations, categorical = {}, {}, {}, {}
+    outcomes, silver, violations, categorical, inferred = {}, {}, {}, {}, {}
     for day, files in workbooks.items():
         present = [f for f in files if f in sheets_py]
         usable = [f for f in present if len(set(sheets_py[f][0])) == len(sheets_py[f][0])]
@@ -47,6 +47,10 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
 
         for name, lo, hi in BIRTHS.ranges:
             violations[(day, name)] = count_outside(name, lo, hi)
+        every = {name for f in usable for name in sheets_py[f][0]}
+        for name in every:
+            col = [cell(f, cells, name) for f in usable if name in sheets_py[f][0] for _, cells in sheets_py[f][1]]
+            inferred[(day, name)] = (infer(col), sum(not missing(c) for c in col))
         for f in usable:
             for n, cells in sheets_py[f][1]:
                 categorical[(f, n)] = {
@@ -88,6 +92,9 @@ def test_refine_matches_python_rules(spark, sf001, sheets_py):
     got_v = {(r["ingest_date"], r["column_name"]): r["violations"]
              for r in jobs.check_value_ranges(spark, sf001).collect()}
     assert got_v == violations
+    got_t = {(r["ingest_date"], r["column_name"]): (r["inferred_type"], r["n_values"])
+             for r in jobs.infer_column_types(spark, sf001).collect()}
+    assert got_t == inferred
     got_c = {(r["file_id"], r["row_num"]): {k: r[k] for k in BIRTHS.categorical_columns}
              for r in jobs.cast_categorical_columns(spark, sf001).collect()}
     assert got_c == categorical
