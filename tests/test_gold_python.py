@@ -80,3 +80,54 @@ def test_top_municipalities_with_ties(spark, sf001, silver_rows):
     got = {(r["ano"], r["muni_code"], r["births"], r["rank"])
            for r in gold.top_municipalities_per_year(silver, read_table(spark, sf001, "municipalities")).collect()}
     assert got == expected
+
+
+def test_municipality_department_profession_education(spark, sf001, silver_rows):
+    import unicodedata
+
+    silver, rows = silver_rows
+    munis_df = read_table(spark, sf001, "municipalities")
+    by_key = {}
+    for m in sorted(munis_df.collect(), key=lambda m: m["muni_code"]):
+        by_key.setdefault(match_key(m["muni_name"]), (m["muni_code"], m["department"]))
+
+    def code_dept(spelling):
+        return by_key.get(match_key(spelling), (None, None)) if spelling else (None, None)
+
+    month = Counter((code_dept(r["municipio_residencia"])[0], r["ano"], r["periodo_de_reporte"]) for r in rows)
+    got = {(r["muni_code"], r["ano"], r["periodo_de_reporte"]): r["births"]
+           for r in gold.births_by_municipality_month(silver, munis_df).collect()}
+    assert got == dict(month)
+
+    dept_births, dept_codes = Counter(), defaultdict(set)
+    for r in rows:
+        code, dept = code_dept(r["municipio_residencia"])
+        dept_births[(dept, r["ano"])] += 1
+        if code is not None:
+            dept_codes[(dept, r["ano"])].add(code)
+    got = {(r["department"], r["ano"]): (r["births"], r["municipalities"])
+           for r in gold.department_births(silver, munis_df).collect()}
+    assert got == {k: (n, len(dept_codes[k])) for k, n in dept_births.items()}
+
+    def profession(p):
+        if p is None:
+            return None
+        s = unicodedata.normalize("NFKD", p.upper())
+        return "".join(ch for ch in s if not unicodedata.combining(ch))
+
+    prof = Counter((r["ano"], profession(r["profesion_certificador"])) for r in rows)
+    totals = Counter(r["ano"] for r in rows)
+    got = {(r["ano"], r["profession"]): (r["births"], r["share"])
+           for r in gold.certifier_profession_share(silver).collect()}
+    assert got.keys() == prof.keys()
+    for k, n in prof.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(n / totals[k[0]])
+
+    edu = Counter(
+        (r["nivel_educativo_madre"].upper() if r["nivel_educativo_madre"] else None,
+         r["nivel_educativo_padre"].upper() if r["nivel_educativo_padre"] else None)
+        for r in rows
+    )
+    got = {(r["mother_level"], r["father_level"]): r["births"]
+           for r in gold.parent_education_crosstab(silver).collect()}
+    assert got == dict(edu)
