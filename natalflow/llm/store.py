@@ -1,0 +1,17 @@
+"""Intermediate tables of a job, written once to the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from natalflow.session import new_work_dir
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written as Parquet to a fresh folder under `spark.checkpoint.dir`, and read back.
+
+    Later steps read the files, so a lost executor costs no recomputation of what came before.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
