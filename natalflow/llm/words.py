@@ -156,3 +156,21 @@ def batches_of(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 *
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words, joined by one space."""
+    start, size = words.start[keep], (words.end - words.start)[keep] + 1
+    rows = words.row_of_word()[keep]
+    count = np.bincount(rows, minlength=len(words.rows) - 1)
+    size[np.cumsum(count)[count > 0] - 1] -= 1  # no space after the last word of a text
+    to = np.concatenate([[0], np.cumsum(size)])
+    out = np.full(to[-1], 32, np.uint8)
+    for a in range(0, len(size), BLOCK_BYTES >> 3):
+        part = slice(a, a + (BLOCK_BYTES >> 3))
+        at = np.arange(to[a], to[min(len(size), part.stop)])
+        source = at + np.repeat(start[part] - to[:-1][part], size[part])
+        inside = source < np.repeat(words.end[keep][part], size[part])
+        out[at[inside]] = words.data[source[inside]]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, size, len(count)))]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(count), pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
