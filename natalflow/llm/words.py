@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
+BATCH_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -59,12 +60,7 @@ class WordReader:
     """
 
     def __init__(self, fold_case: bool = False, alphanumeric: bool = False):
-        byte = np.arange(256)
-        self.is_separator = (byte == 32) | ((byte >= 9) & (byte <= 13))
-        if alphanumeric:
-            self.is_separator = np.array([b < 128 and not chr(b).isalnum() for b in byte])
-        folded = np.where((byte >= 65) & (byte <= 90), byte + 32, byte) if fold_case else byte
-        self.value = constants(1, 256)[folded]
+        self.fold_case, self.alphanumeric = fold_case, alphanumeric
         self._grow(BLOCK_BYTES)
 
     def _grow(self, n: int) -> None:
@@ -72,6 +68,13 @@ class WordReader:
         factors = np.array([[_BASE], [inverse]], np.uint64).repeat(n + 1, axis=1)
         factors[:, 0] = 1
         self.power, self.unpower = np.multiply.accumulate(factors, axis=1)
+        self.products, self.total = np.zeros((2, n + 2), np.uint64)  # reused, as fresh memory is slow
+
+    def is_separator(self, data: np.ndarray) -> np.ndarray:
+        between = lambda first, last: (data - np.uint8(ord(first))) <= np.uint8(ord(last) - ord(first))
+        if not self.alphanumeric:
+            return between("\t", "\r") | (data == 32)
+        return (data < 128) & ~(between("0", "9") | between("A", "Z") | between("a", "z"))
 
     def _segments(self, data: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int]]:
         """Byte ranges of about BLOCK_BYTES that cut no word."""
@@ -81,8 +84,8 @@ class WordReader:
             if to >= n:
                 to = n
             else:
-                while to < n and not self.is_separator[data[to]]:
-                    ahead = np.flatnonzero(self.is_separator[data[to : to + 4096]])
+                while to < n and not self.is_separator(data[to : to + 1])[0]:
+                    ahead = np.flatnonzero(self.is_separator(data[to : to + 4096]))
                     to = min(n, to + (int(ahead[0]) if len(ahead) else 4096))
                 inside = firsts[np.searchsorted(firsts, at, side="right") :]
                 if to - at > 2 * BLOCK_BYTES and len(inside) and inside[0] < to:
@@ -102,7 +105,7 @@ class WordReader:
             part = data[a:b]
             if b - a >= len(self.power):
                 self._grow(2 * (b - a))
-            word = ~self.is_separator[part]
+            word = ~self.is_separator(part)
             first = np.zeros(b - a + 1, bool)
             first[firsts[np.searchsorted(firsts, a) : np.searchsorted(firsts, b)] - a] = True
             first[0] = first[b - a] = True
@@ -110,10 +113,13 @@ class WordReader:
             after = np.concatenate([word[1:], [False]])
             start = np.flatnonzero(word & (~before | first[:-1]))
             end = np.flatnonzero(word & (~after | first[1:])) + 1
-            total = np.zeros(b - a + 1, np.uint64)
-            np.cumsum(self.value[part] * self.power[: b - a], out=total[1:])
+            values = part + ((part - np.uint8(65)) <= 25) * np.uint8(32) if self.fold_case else part
+            products, total = self.products[: b - a], self.total[: b - a + 1]
+            np.multiply(values, self.power[: b - a], out=products)
+            np.cumsum(products, out=total[1:])
             until = end if most_bytes is None else np.minimum(end, start + most_bytes)
-            hashes.append(mix((total[until] - total[start]) * self.unpower[start]))
+            size = (until - start).astype(np.uint64) * np.uint64(_BASE)
+            hashes.append(mix((total[until] - total[start]) * self.unpower[start] ^ size))
             starts.append(start + a)
             ends.append(end + a)
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind, copy=False)
@@ -147,7 +153,7 @@ def sequences(words: Words, size: int, seed: int = 2) -> tuple[np.ndarray, np.nd
     return mix(total[at]), at
 
 
-def batches_of(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def batches_of(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` text bytes at most; a longer text comes alone."""
     for batch in batches:
         offsets = text_buffers(batch.column(column))[1]
