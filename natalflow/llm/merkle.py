@@ -31,7 +31,7 @@ def fingerprint(text: Column) -> Column:
         return F.concat(digest(paragraphs), F.lit("="), paragraphs)
 
     text = F.coalesce(text, F.lit(""))
-    leaves = F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), lambda leaf: F.hex(F.shiftrightunsigned(F.xxhash64(leaf), 32)))
+    leaves = F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), lambda leaf: F.hex(F.shiftrightunsigned(F.xxhash64(leaf), 36)))
     return F.concat_ws(":", F.sha2(text, 256), F.array_join(F.transform(F.split(text, BLANK_LINE), section), "/"), F.array_join(leaves, "."))
 
 
