@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from natalflow.functions.text import (
     sql_is_null_token,
     sql_is_number,
+    sql_double_text,
     sql_is_whole,
     sql_literal,
     sql_strip,
@@ -84,7 +85,7 @@ def sql_render(c: str, column_type: str) -> str:
     rendered = (
         f"CASE WHEN {sql_missing(c)} THEN CAST(NULL AS STRING) "
         f"WHEN {column_type} = '{BIGINT}' THEN CAST({sql_truncate_to_long(sql_strip(t))} AS STRING) "
-        f"WHEN {column_type} = '{DOUBLE}' THEN CAST(try_cast({sql_strip(t)} AS double) AS STRING) "
+        f"WHEN {column_type} = '{DOUBLE}' THEN {sql_double_text(sql_strip(t))} "
         f"WHEN {column_type} = '{BOOLEAN}' THEN {_sql_python_bool(c)} "
         f"WHEN {column_type} = '{TIMESTAMP}' THEN replace({t}, 'T', ' ') "
         f"ELSE {as_string} END"

@@ -50,11 +50,11 @@ NULL_TOKENS = (
     "null",
 )
 
-# A plain decimal number, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number, optionally signed, with an optional exponent.  The
+# end is the very end of the text, not the place before a last line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
-# Wide enough to hold every 64-bit integer plus a fraction, so that an
-# overflow of bigint is detected instead of wrapped.
+# For number texts with an exponent: every 64-bit integer and 18 decimals.
 EXACT_DECIMAL = "decimal(38,18)"
 
 
@@ -96,16 +96,38 @@ def sql_is_number(text: str) -> str:
 
 
 def sql_is_whole(text: str) -> str:
-    """A number text without fractional part (exact decimal, or a double when
-    the value is too large for the decimal)."""
-    d = f"try_cast({text} AS {EXACT_DECIMAL})"
+    """A number text without fractional part: no digit but 0 follows its point.
+
+    A text with an exponent is judged by its double, which tells 1e-20 from 0.
+    """
     x = f"try_cast({text} AS double)"
-    return f"(CASE WHEN {d} IS NOT NULL THEN {d} = floor({d}) ELSE {x} = floor({x}) END)"
+    return f"(CASE WHEN {text} RLIKE '[eE]' THEN {x} = rint({x}) ELSE {text} NOT RLIKE '[.][0-9]*[1-9]' END)"
 
 
 def sql_truncate_to_long(text: str) -> str:
-    """A number text truncated toward zero into a bigint; null on overflow."""
-    return f"(CASE WHEN {sql_is_number(text)} THEN try_cast(try_cast({text} AS {EXACT_DECIMAL}) AS bigint) END)"
+    """A number text truncated toward zero into a bigint; null on overflow.
+
+    The digits before the point are kept as they are; only a text with an
+    exponent is computed.
+    """
+    whole_digits = f"regexp_replace({text}, '^([+-]?)([0-9]*).*', '$10$2')"
+    return (
+        f"(CASE WHEN NOT {sql_is_number(text)} THEN NULL "
+        f"WHEN {text} RLIKE '[eE]' THEN try_cast(try_cast({text} AS {EXACT_DECIMAL}) AS bigint) "
+        f"ELSE try_cast({whole_digits} AS bigint) END)"
+    )
+
+
+def sql_double_text(text: str) -> str:
+    """A number text as the shortest decimal of its double, with at least one
+    fraction digit and, up to 25 digits before the point, without an exponent."""
+    x = f"try_cast({text} AS double)"
+    plain = f"coalesce(CAST(try_cast({x} AS decimal(38,12)) AS STRING), CAST({x} AS STRING))"
+    small = f"CAST(try_cast({x} AS decimal(38,37)) AS STRING)"
+    return (
+        f"(CASE WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN CAST({x} AS STRING) "
+        f"ELSE regexp_replace(if(abs({x}) < 1, {small}, {plain}), '([.][0-9]+?)0+(?![0-9])', '$1') END)"
+    )
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -128,26 +150,19 @@ def utc_midnight(day: Column) -> Column:
 # ---------------------------------------------------------------- names
 
 _WS_RUN = re.compile(r"\s+")
-_NOT_NAME = re.compile(r"[^a-z0-9_]")
-_UNDERSCORES = re.compile(r"_+")
+_NAME_CHARACTERS = frozenset("abcdefghijklmnopqrstuvwxyz0123456789")
 
 
 def normalize_name(raw: str) -> str:
-    """Turn a raw header into an accent-free, lower-case [a-z0-9_] name.
+    """The words of a header in plain lower-case letters and digits, joined by `_`.
 
-    Steps, in this order: strip white space, lower-case, NFKD, drop combining
-    marks, each white-space run to '_', delete anything outside [a-z0-9_],
-    collapse '_' runs, strip '_' at both ends.  Lower-casing comes before NFKD,
-    so capitals produced by NFKD (such as the 'N' of the numero sign) are
-    deleted.  The result may be empty; applying it twice changes nothing.
+    White space and `_` part words.  Accents and all other characters go, and
+    so do capitals that only the decomposition brings out, such as the `N` of
+    the numero sign.  The result may be empty; applying it twice changes nothing.
     """
-    s = str(raw).strip().lower()
-    s = unicodedata.normalize("NFKD", s)
-    s = "".join(ch for ch in s if not unicodedata.combining(ch))
-    s = _WS_RUN.sub("_", s)
-    s = _NOT_NAME.sub("", s)
-    s = _UNDERSCORES.sub("_", s)
-    return s.strip("_")
+    folded = unicodedata.normalize("NFKD", str(raw).lower())
+    spaced = (" " if c == "_" or c.isspace() else c for c in folded)
+    return "_".join("".join(c for c in spaced if c == " " or c in _NAME_CHARACTERS).split())
 
 
 @F.pandas_udf(T.StringType())

@@ -24,7 +24,7 @@ from natalflow.operators.cleaning import (
     with_value_classes,
 )
 from natalflow.operators.sheets import BirthsSheets, broadcast_within, contract_cells
-from natalflow.session import bounded_broadcast
+from natalflow.session import bounded_broadcast, saved
 
 SILVER_COLUMNS = (
     "ingest_date",
@@ -69,9 +69,10 @@ class Batches:
     def __init__(self, sheets: BirthsSheets, raw_zone: DataFrame, ingest_date=None):
         self.sheets = sheets
         self.contract = sheets.contract
-        self.workbooks = committed_workbooks(raw_zone, ingest_date).cache()
+        self.workbooks = committed_workbooks(raw_zone, ingest_date).transform(saved)
         self.n_workbooks = self.workbooks.count()
         self.ingest_date = ingest_date
+        self.committed_dates = raw_zone.where("marker").select("ingest_date").distinct()
         # Layouts of committed workbooks whose names do not collide (a
         # colliding sheet rejects its batch and has no usable columns).
         self.layouts = sheets.layouts.where(~F.col("collision")).drop("ingest_date").join(
@@ -96,14 +97,20 @@ class Batches:
             )
         )
 
-    def cells(self) -> DataFrame:
-        """Data rows of committed births sheets with one cell column per contract column."""
+    def cells(self, colliding: bool = False) -> DataFrame:
+        """Data rows of committed births sheets with one cell column per contract column.
+
+        Sheets whose names collide are left out unless they are asked for.
+        """
+        layouts = self.layouts
+        if colliding:
+            layouts = self.sheets.layouts.drop("ingest_date").join(self.workbooks, "file_id")
         rows = self.sheets.rows
         if self.ingest_date is not None and not isinstance(self.ingest_date, DataFrame):
             rows = rows.where(F.col("ingest_date") == F.lit(str(self.ingest_date)).cast("date"))
         rows = rows.drop("ingest_date")
         data = rows.join(
-            broadcast_within(self.layouts, self.n_workbooks), "file_id"
+            broadcast_within(layouts, self.n_workbooks), "file_id"
         ).where((F.col("row_num") > 1) & (F.col("row_num") <= F.col("last_row")))
         return contract_cells(data, self.contract)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalflow.functions.text import match_key_udf, strip_accents_upper_udf
-from natalflow.session import bounded_broadcast
+from natalflow.session import bounded_broadcast, saved
 
 BANDS_AGE = (
     ("10-14", 10, 14),
@@ -220,9 +220,7 @@ def reporting_lag(silver: DataFrame) -> DataFrame:
 
 def approx_distinct_municipalities(clean: DataFrame, municipalities: DataFrame,
                                    rsd: float = 0.01) -> DataFrame:
-    per_spelling = clean.where(F.col("municipio_residencia").isNotNull()).groupBy(
-        "ingest_date", "municipio_residencia"
-    ).agg(F.count("*").alias("n"))
+    per_spelling = clean.groupBy("ingest_date", "municipio_residencia").agg(F.count("*").alias("n"))
     coded = with_codes(per_spelling, municipalities)
     return coded.groupBy("ingest_date").agg(
         F.approx_count_distinct("municipio_residencia", rsd).alias("spellings"),
@@ -252,7 +250,7 @@ def frequent_spellings(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
         clean.where(F.col("municipio_residencia").isNotNull())
         .groupBy("municipio_residencia")
         .agg(F.count("*").alias("approx_count"))
-        .cache()
+        .transform(saved)
     )
     total = counts.agg(F.sum("approx_count")).first()[0] or 0
     return counts.where(F.col("approx_count") >= F.lit(min_share * total)).select(

@@ -22,7 +22,7 @@ from natalflow.operators.cleaning import (
     type_flag_sums,
     with_value_classes,
 )
-from natalflow.session import bounded_broadcast
+from natalflow.session import bounded_broadcast, saved
 from natalflow.operators.sheets import (
     UNNAMED_PREFIX,
     BirthsSheets,
@@ -134,7 +134,7 @@ def births_rows_per_batch(sheets: BirthsSheets, raw_zone: DataFrame) -> DataFram
             F.coalesce(F.sum("data_rows"), F.lit(0)).cast("long").alias("n_rows"),
         )
     )
-    per_date = per_date.cache()  # one row per ingest date
+    per_date = per_date.transform(saved)  # one row per ingest date
     total = per_date.agg(F.sum("n_rows")).first()[0] or 0
     share = F.col("n_rows") / F.lit(total) if total else F.lit(0.0)
     return per_date.withColumn("share", share.cast("double"))
@@ -224,7 +224,7 @@ def coerce_integer_columns(sheets: BirthsSheets) -> DataFrame:
 
 def fraction_values_in_integer_columns(sheets: BirthsSheets) -> DataFrame:
     contract = sheets.contract
-    rows = contract_cells(sheets.usable_data(), contract)
+    rows = contract_cells(sheets.data(), contract)
     stacked = rows.select(
         "file_id",
         "row_num",
@@ -262,7 +262,7 @@ def cast_categorical_columns(batches: Batches) -> DataFrame:
     types = batches.judged().select(
         "ingest_date", *[f"t_{c}" for c in contract.categorical_columns]
     )
-    rows = batches.cells().join(broadcast_within(types, batches.n_workbooks), "ingest_date")
+    rows = batches.cells(colliding=True).join(broadcast_within(types, batches.n_workbooks), "ingest_date", "left")
     return rows.select(
         "file_id",
         "row_num",
@@ -373,7 +373,7 @@ def duplicate_birth_records(sheets: BirthsSheets) -> DataFrame:
 
 
 def late_reported_births(sheets: BirthsSheets, min_days: int = 180) -> DataFrame:
-    rows = contract_cells(sheets.usable_data(), sheets.contract)
+    rows = contract_cells(sheets.data(), sheets.contract)
     cell = "c_fecha_nacimiento"
     birth = F.to_date(C.to_timestamp(cell))
     return (
@@ -395,7 +395,7 @@ def schema_drift_by_batch(batches: Batches) -> DataFrame:
         .groupBy("ingest_date")
         .agg(F.sort_array(F.collect_set("c")).alias("cols"))
     )
-    dated = batches.workbooks.select("ingest_date").distinct().join(per_date, "ingest_date", "left")
+    dated = batches.committed_dates.join(per_date, "ingest_date", "left")
     dated = dated.withColumn("cols", F.coalesce("cols", F.array().cast("array<string>")))
     # One row per ingest date: ordering all dates in one window is cheap.
     order = Window.orderBy("ingest_date")
@@ -444,7 +444,7 @@ def batch_volume_anomalies(batches: Batches, history: int = 8, threshold: float
     although earlier dates had some.
     """
     volumes = batches.value_facts().select("ingest_date", F.col("n_data_rows").alias("n_rows"))
-    dated = batches.workbooks.select("ingest_date").distinct().join(volumes, "ingest_date", "left")
+    dated = batches.committed_dates.join(volumes, "ingest_date", "left")
     dated = dated.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("long"))
     # One row per ingest date: ordering all dates in one window is cheap.
     prior = Window.orderBy("ingest_date").rowsBetween(-history, -1)

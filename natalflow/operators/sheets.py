@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from natalflow.contract import BIRTHS, BIRTHS_SHEET, Contract
 from natalflow.functions import cells as C
 from natalflow.functions.text import normalize_name_udf
-from natalflow.session import BROADCAST_MAX_ROWS
+from natalflow.session import BROADCAST_MAX_ROWS, saved
 
 UNNAMED_PREFIX = "unnamed"
 
@@ -197,15 +197,15 @@ def long_cells(rows: DataFrame) -> DataFrame:
 class BirthsSheets:
     """Births rows and layouts of one sheet_rows table, built once per job.
 
-    The layouts are cached: they are reused by every join of data rows and
-    are one row per workbook.
+    The layouts, one row per workbook, are written to the work folder: every
+    join of data rows reads them, and the next job makes its own.
     """
 
     def __init__(self, sheet_rows: DataFrame, contract: Contract = BIRTHS):
         self.contract = contract
         self.sheet_rows = sheet_rows
         self.rows = births_rows(sheet_rows)
-        self.layouts = file_layouts(sheet_rows, contract).cache()
+        self.layouts = file_layouts(sheet_rows, contract).transform(saved)
         self.n_files = self.layouts.count()
 
     def data(self, layouts: DataFrame | None = None) -> DataFrame:

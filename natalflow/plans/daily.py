@@ -9,7 +9,7 @@ from natalflow.operators.batches import Batches
 from natalflow.operators.raw import resolve_ingest_dates
 from natalflow.operators.sheets import BirthsSheets
 from natalflow.plans import landing, refine
-from natalflow.session import bounded_broadcast
+from natalflow.session import bounded_broadcast, saved
 
 
 def scheduled_daily_run(spark: SparkSession, run_requests: DataFrame, source_files: DataFrame,
@@ -26,7 +26,7 @@ def scheduled_daily_run(spark: SparkSession, run_requests: DataFrame, source_fil
     refine_reqs = resolve_ingest_dates(run_requests).where(F.col("job") == "refine")
     dates = refine_reqs.where(F.col("valid")).groupBy("ingest_date").agg(
         F.count("*").alias("requests")
-    ).cache()
+    ).transform(saved)
     committed = (
         raw_zone.where(F.col("marker"))
         .select("ingest_date")

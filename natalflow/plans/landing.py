@@ -28,6 +28,7 @@ from natalflow.operators.raw import (
     land_requests,
 )
 from natalflow.plans.storage import REPLACED, Storage, partition_name
+from natalflow.session import saved
 
 RAW_SCHEMA = T.StructType(
     [
@@ -114,12 +115,11 @@ def raw_catalog(spark: SparkSession, raw_base: str) -> DataFrame:
     )
 
 
-def _tagged_files_exist(storage: Storage, tag: str) -> bool:
-    for name in storage.list_dirs("ingest_date="):
-        for status in storage.fs.listStatus(storage._Path(storage.path(name))):
-            if status.getPath().getName().startswith(f"{tag}-"):
-                return True
-    return False
+def _parts(storage: Storage, name: str, tag: str) -> list[str]:
+    """The part files that a run with `tag` has moved into a partition."""
+    statuses = storage.fs.listStatus(storage._Path(storage.path(name)))
+    found = [status.getPath().getName() for status in statuses]
+    return [part for part in found if part.startswith(f"{tag}-part-")]
 
 
 def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame,
@@ -129,12 +129,12 @@ def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame
     New part files are added beside earlier ones of a committed partition; a
     partition folder without a marker is moved aside and landed afresh.
     With a `tag` (such as a stream's micro-batch id) the part files are named
-    after it and a write whose tag is already present is skipped, so a
-    replayed run lands nothing twice.  Returns the dates written.
+    after it, and each partition gets a file `_landed-<tag>` once all of them
+    are there.  A replayed run skips these partitions.  Where it was stopped
+    midway, it moves aside the parts that it finds and lands them all again,
+    so nothing is landed twice or left out.  Returns the dates written.
     """
     storage = Storage(spark, raw_base)
-    if tag is not None and _tagged_files_exist(storage, tag):
-        return []
     content = source_files.select("file_id", "content")
     rows = plan.landed.join(content, "file_id").select(
         "ingest_date",
@@ -151,6 +151,12 @@ def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame
     dates = []
     for name in staged_store.list_dirs("ingest_date="):
         target = storage.path(name)
+        landed = storage.path(name, f"_landed-{tag}")
+        if tag is not None and storage.exists(landed):
+            continue
+        if tag is not None and storage.exists(target):
+            for part in _parts(storage, name, tag):
+                storage.rename(storage.path(name, part), storage.path(REPLACED, f"{name}-{uuid.uuid4().hex}", part))
         if storage.exists(target) and not storage.has_marker(target):
             storage.rename(target, storage.path(REPLACED, f"{name}-{uuid.uuid4().hex}"))
         storage.mkdirs(target)
@@ -160,6 +166,8 @@ def write_landed(spark: SparkSession, plan: LandingPlan, source_files: DataFrame
                 final = f"{tag}-{part}" if tag is not None else part
                 storage.rename(staged_store.path(name, part), storage.path(name, final))
         storage.touch_marker(target)
+        if tag is not None:
+            storage.fs.create(storage._Path(landed), True).close()
         dates.append(dt.date.fromisoformat(name.split("=", 1)[1]))
     return dates
 
@@ -174,7 +182,7 @@ def land_requested_files(spark: SparkSession, run_requests: DataFrame, source_fi
     """
     committed = committed_names(raw_zone).unionByName(raw_catalog(spark, raw_base)).distinct()
     plan = plan_landing(run_requests, source_files, committed)
-    plan.landed = plan.landed.cache()
+    plan.landed = plan.landed.transform(saved)
     write_landed(spark, plan, source_files, raw_base)
     return plan
 
@@ -226,7 +234,7 @@ def land_raw(spark: SparkSession, source: str, raw_base: str, ingest_date=None)
             "file_id",
             "file_name",
             "modification_time",
-        ).cache(),
+        ).transform(saved),
         failed=None,
     )
     write_landed(spark, plan, files.select("file_id", "content"), raw_base)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,12 +45,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     It is the session's `spark.checkpoint.dir`, which a cluster points at
-    shared storage.  Only when the session names none (local runs and tests)
-    is a fresh folder created and registered as the checkpoint folder.
+    shared storage.  A session that runs in one process (`local`) may name
+    none and gets a fresh folder; on a cluster that is an error, as executors
+    don't see each other's temporary folders.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="natalflow-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -61,6 +65,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """`df` written as Parquet to a fresh folder under the work root, and read back.
+
+    Later steps read the files: nothing is computed again when an executor is lost, nothing
+    stays in memory, and a later call on changed tables starts afresh.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark `df` for broadcast when it holds at most `max_rows` rows.
 

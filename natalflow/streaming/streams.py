@@ -24,6 +24,7 @@ from natalflow.operators.gold import with_codes
 from natalflow.operators.sheets import BirthsSheets, contract_cells, row_is_nonempty
 from natalflow.plans import landing, refine
 from natalflow.plans.storage import Storage
+from natalflow.session import saved
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ def stream_land_arriving_files(spark: SparkSession, source_folder: str, raw_zone
         chosen = fresh.withColumn("o", F.row_number().over(order)).where(F.col("o") == 1).select(
             F.col("file_id").alias("request_id"), "ingest_date", "file_id", "file_name",
             "modification_time",
-        ).cache()
+        ).transform(saved)
         plan = landing.LandingPlan(landed=chosen, failed=None)
         landing.write_landed(spark, plan, batch.select("file_id", "content"), raw_base,
                              tag=f"epoch{epoch}")
@@ -154,7 +155,7 @@ def refine_by_arrival(batches: Batches, arrivals: DataFrame) -> DataFrame:
         "ingest_date", F.col("k").alias("k_best"), *[f"t_{c}" for c in typed_columns(contract)]
     )
     keep = arrived.join(types, "ingest_date").where(F.col("k") <= F.col("k_best")).select("file_id")
-    passing = types.drop("k_best").cache()
+    passing = types.drop("k_best").transform(saved)
     rows = batches.silver(passing=passing)
     return rows.join(keep, "file_id", "left_semi"), passing.select("ingest_date")
 
@@ -171,7 +172,7 @@ def stream_refine_committed_batches(spark: SparkSession, raw_folder: str, sheet_
         arrived = batch.select("file_id", "ingest_date", "file_name", "modification_time", "marker")
         _append(arrived, seen_path, epoch)
         seen = _read_or_empty(spark, seen_path, SEEN_DDL).dropDuplicates(["file_id"])
-        touched = arrived.where(F.col("marker")).select("ingest_date").distinct().cache()
+        touched = arrived.where(F.col("marker")).select("ingest_date").distinct().transform(saved)
         if touched.isEmpty():
             return
         batches = Batches(sheets, seen, touched)
@@ -270,7 +271,7 @@ def stream_file_validation_alerts(spark: SparkSession, folder: str, work: str) -
 
     def handle(batch: DataFrame, epoch: int) -> None:
         _append(batch.select("file_id", "ingest_date", "sheet_name", "row_num", "cells"), rows_path, epoch)
-        rows = _files_touched(batch, rows_path, spark).cache()
+        rows = _files_touched(batch, rows_path, spark).transform(saved)
         _append(rows.select("file_id").distinct(), judged_path, epoch)
         _append(file_alerts(rows), alerts_path, epoch)
 

@@ -111,3 +111,26 @@ def test_interrupted_partition_is_landed_afresh(spark, scratch):
     assert os.path.exists(os.path.join(partial, MARKER))
     assert "part-00000-partial.parquet" not in os.listdir(partial)
     assert [(r["file_name"], r["length"]) for r in landing.read_raw(spark, base).collect()] == [("x.xlsx", 3)]
+
+
+def test_a_stopped_landing_is_completed_once(spark, scratch):
+    """A run that stopped after its first date lands the rest when it is replayed, and only that."""
+    import datetime as dt
+
+    from natalflow.plans.landing import LandingPlan, read_raw, write_landed
+    from natalflow.plans.storage import Storage
+
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    when = dt.datetime(2024, 1, 1)
+    rows = [(i, day, i, f"f{i}.xlsx", when) for i, day in enumerate(days)]
+    schema = "request_id long, ingest_date date, file_id long, file_name string, modification_time timestamp"
+    plan = LandingPlan(spark.createDataFrame(rows, schema), spark.createDataFrame([], "request_id long, reason string"))
+    sources = spark.createDataFrame([(0, bytearray(b"a")), (1, bytearray(b"b"))], "file_id long, content binary")
+    first = LandingPlan(plan.landed.where("file_id = 0"), plan.failed)
+    assert write_landed(spark, first, sources, scratch, tag="batch-0") == days[:1]
+    assert write_landed(spark, plan, sources, scratch, tag="batch-0") == days[1:]
+    assert write_landed(spark, plan, sources, scratch, tag="batch-0") == []
+    storage = Storage(spark, scratch)
+    storage.fs.delete(storage._Path(f"{scratch}/ingest_date=2024-01-03/_landed-batch-0"), False)
+    assert write_landed(spark, plan, sources, scratch, tag="batch-0") == days[1:]
+    assert sorted(r.file_name for r in read_raw(spark, scratch).collect()) == ["f0.xlsx", "f1.xlsx"]
