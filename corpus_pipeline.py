@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalflow.llm import decontamination, lines, mixing, near_duplicates, toxicity
-from natalflow.llm.store import saved
-from natalflow.session import read_table
+from natalflow.session import read_table, saved
 
 TOXIC_FROM = 0.3
 

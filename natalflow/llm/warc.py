@@ -24,8 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natalflow.llm.store import saved
-from natalflow.session import new_work_dir
+from natalflow.session import new_work_dir, saved
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
