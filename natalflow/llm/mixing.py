@@ -155,8 +155,8 @@ def mix(docs: DataFrame, with_text: bool = False) -> tuple[DataFrame, DataFrame,
     targets = saved(source_targets(sizes), "mix-targets")
     placed = place_documents(sizes, targets)
     if with_text:
-        texts = docs.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("all_words"))
-        pieces = _pieces(placed.join(texts, "doc_id")).withColumn("text", F.expr("slice(all_words, cast(first_word + 1 as int), cast(words as int))")).drop("all_words")
+        texts = placed.join(docs.select("doc_id", "text"), "doc_id")  # the text travels, not its words
+        pieces = _pieces(texts.withColumn("all_words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).drop("text")).withColumn("text", F.expr("slice(all_words, cast(first_word + 1 as int), cast(words as int))")).drop("all_words")
     else:
         pieces = _pieces(placed)
     spans = pieces.join(draw_blocks(targets), ["source_no", "block"]).withColumn("n_words", F.least("words", F.col("block_words") - F.col("at"))).where("n_words > 0")
