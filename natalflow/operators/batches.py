@@ -23,7 +23,7 @@ from natalflow.operators.cleaning import (
     typed_columns,
     with_value_classes,
 )
-from natalflow.operators.sheets import BirthsSheets, broadcast_within, contract_cells
+from natalflow.operators.sheets import ROW_KEY, BirthsSheets, broadcast_within, contract_cells, once
 from natalflow.session import bounded_broadcast, saved
 
 SILVER_COLUMNS = (
@@ -98,14 +98,15 @@ class Batches:
         )
 
     def cells(self, colliding: bool = False) -> DataFrame:
-        """Data rows of committed births sheets with one cell column per contract column.
+        """Data rows of committed births sheets with one cell column per contract column,
+        copies included: callers reduce them to the values they need, then take each `once`.
 
         Sheets whose names collide are left out unless they are asked for.
         """
         layouts = self.layouts
         if colliding:
             layouts = self.sheets.layouts.drop("ingest_date").join(self.workbooks, "file_id")
-        rows = self.sheets.rows
+        rows = self.sheets.stored_rows
         if self.ingest_date is not None and not isinstance(self.ingest_date, DataFrame):
             rows = rows.where(F.col("ingest_date") == F.lit(str(self.ingest_date)).cast("date"))
         rows = rows.drop("ingest_date")
@@ -118,11 +119,11 @@ class Batches:
         """Per key (a date, or a date and file): data rows, flag sums (for
         types) and range violations."""
         columns = typed_columns(self.contract)
-        rows = with_value_classes(self.cells(), columns).select(
-            *keys,
+        rows = once(with_value_classes(self.cells(), columns).select(
+            *ROW_KEY,
             *[F.col(f"k_{c}") for c in columns],
             *[C.to_integer(f"c_{name}").alias(f"v_{name}") for name, _lo, _hi in self.contract.ranges],
-        )
+        ))
         violations = [
             F.count_if(~F.col(f"v_{name}").between(lo, hi)).alias(f"{name}__violations")
             for name, lo, hi in self.contract.ranges
@@ -162,10 +163,10 @@ class Batches:
             )
         rows = self.cells().join(broadcast_within(passing, self.n_workbooks), "ingest_date")
         extra = [record_id(self.contract).alias("record_id")] if with_record_id else []
-        return rows.select(
+        return once(rows.select(
             "ingest_date", "file_id", "row_num", *clean_values(self.contract), *extra,
             extra_values().alias("extras"),
-        )
+        ))
 
     def range_checks(self) -> DataFrame:
         """Two rows per date: each range rule and its violation count."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from natalflow.contract import BIRTHS, Contract
 from natalflow.functions import cells as C
-from natalflow.operators.sheets import BirthsSheets, broadcast_within, contract_cells
+from natalflow.operators.sheets import ROW_KEY, BirthsSheets, broadcast_within, contract_cells, once
 
 FLAG_NAMES = ("values", "nulls", "bools", "dates", "numbers", "fractions")
 
@@ -98,23 +98,22 @@ def clean_births_rows(sheets: BirthsSheets, with_record_id: bool = False) -> Dat
     contract = sheets.contract
     rendered = rendered_columns(contract)
     rows = with_value_classes(contract_cells(sheets.usable_data(), contract), rendered)
-    file_types = rows.groupBy("file_id").agg(*type_flag_sums(rows, ["file_id"], rendered)).select(
+    classes = once(rows.select(*ROW_KEY, *[f"k_{name}" for name in rendered]))
+    file_types = classes.groupBy("file_id").agg(*type_flag_sums(classes, ["file_id"], rendered)).select(
         "file_id", *type_columns(rendered)
     )
     typed = rows.join(broadcast_within(file_types, sheets.n_files), "file_id")
     extra = [record_id(contract).alias("record_id")] if with_record_id else []
-    return typed.select(
+    return once(typed.select(
         "ingest_date", "file_id", "row_num", *clean_values(contract), *extra
-    )
+    ))
 
 
 def integer_values(sheets: BirthsSheets) -> DataFrame:
     """The four integer columns of every usable births sheet, parsed leniently."""
     contract = sheets.contract
     rows = contract_cells(sheets.usable_data(), contract)
-    return rows.select(
-        "file_id",
-        "ingest_date",
-        "row_num",
+    return once(rows.select(
+        *ROW_KEY,
         *[C.to_integer(f"c_{name}").alias(name) for name in contract.integer_columns],
-    )
+    ))

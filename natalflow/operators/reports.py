@@ -24,11 +24,13 @@ from natalflow.operators.cleaning import (
 )
 from natalflow.session import bounded_broadcast, saved
 from natalflow.operators.sheets import (
+    ROW_KEY,
     UNNAMED_PREFIX,
     BirthsSheets,
     broadcast_within,
     contract_cells,
     long_cells,
+    once,
     row_is_nonempty,
 )
 
@@ -263,12 +265,11 @@ def cast_categorical_columns(batches: Batches) -> DataFrame:
         "ingest_date", *[f"t_{c}" for c in contract.categorical_columns]
     )
     rows = batches.cells(colliding=True).join(broadcast_within(types, batches.n_workbooks), "ingest_date", "left")
-    return rows.select(
-        "file_id",
-        "row_num",
+    return once(rows.select(
+        *ROW_KEY,
         *[C.render_as_string(f"c_{c}", f"t_{c}").alias(c)
           for c in contract.categorical_columns],
-    )
+    )).drop("ingest_date")
 
 
 # ------------------------------------------------------------------ types
@@ -353,18 +354,19 @@ def duplicate_birth_records(sheets: BirthsSheets) -> DataFrame:
     rendered = tuple(c for c in contract.columns
                      if c not in contract.integer_columns and c != "fecha_nacimiento")
     rows = with_value_classes(contract_cells(sheets.usable_data(), contract), rendered)
-    file_types = rows.groupBy("file_id").agg(*type_flag_sums(rows, ["file_id"], rendered)).select(
+    classes = once(rows.select(*ROW_KEY, *[f"k_{name}" for name in rendered]))
+    file_types = classes.groupBy("file_id").agg(*type_flag_sums(classes, ["file_id"], rendered)).select(
         "file_id", *type_columns(rendered)
     )
     typed = rows.join(broadcast_within(file_types, sheets.n_files), "file_id")
     fecha_text = C.render_as_string("c_fecha_nacimiento", f"'{C.STRING}'")
-    cleaned = typed.select(
-        "file_id",
+    cleaned = once(typed.select(
+        *ROW_KEY,
         *[
             fecha_text.alias(name) if name == "fecha_nacimiento" else col
             for name, col in zip(contract.columns, clean_values(contract))
         ],
-    )
+    ))
     return (
         cleaned.groupBy(*contract.columns)
         .agg(F.count("*").alias("n_rows"), F.countDistinct("file_id").alias("n_files"))

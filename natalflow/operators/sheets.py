@@ -4,8 +4,8 @@
 sheet_name, row_num and cells (array<struct<kind, text>>).  Row 1 of a sheet is
 its header.  Everything downstream works on two tables built here:
 
-* `births_rows` - rows of the sheet named exactly 'Nacimientos', each
-  (file_id, row_num) once (a file read twice yields identical copies);
+* `births_rows` - rows of the sheet named exactly 'Nacimientos'; a file read
+  twice yields identical copies, which `once` removes;
 * `file_layouts` - one row per births sheet: its column names in position
   order, the last non-empty row, collision and missing-column facts and the
   0-based position of every contract column.
@@ -27,19 +27,24 @@ from natalflow.session import BROADCAST_MAX_ROWS, saved
 
 UNNAMED_PREFIX = "unnamed"
 
+# A row of the births sheet.  All rows of a file share one ingest_date, so
+# keeping it in the key changes nothing but lets a filter on the date reach
+# the scan of a one-batch job.
+ROW_KEY = ["file_id", "ingest_date", "row_num"]
 
-def births_rows(sheet_rows: DataFrame, sheet: str = BIRTHS_SHEET) -> DataFrame:
-    """Rows of the births sheet, each (file_id, row_num) once.
 
-    All rows of a file share one ingest_date, so keeping it in the
-    deduplication key changes nothing but lets a filter on the date reach
-    the scan of a one-batch job.
+def once(rows: DataFrame) -> DataFrame:
+    """Each births row once, whatever copies a file read twice has left.
+
+    The shuffle carries every column of `rows`, so select the values that are
+    needed first.
     """
-    return (
-        sheet_rows.where(F.col("sheet_name") == F.lit(sheet))
-        .select("file_id", "ingest_date", "row_num", "cells")
-        .dropDuplicates(["file_id", "ingest_date", "row_num"])
-    )
+    return rows.dropDuplicates(ROW_KEY)
+
+
+def births_rows(sheet_rows: DataFrame, sheet: str = BIRTHS_SHEET) -> DataFrame:
+    """Rows of the births sheet as stored, copies included (see `once`)."""
+    return sheet_rows.where(F.col("sheet_name") == F.lit(sheet)).select(*ROW_KEY, "cells")
 
 
 def row_is_nonempty(cells: str) -> Column:
@@ -204,7 +209,8 @@ class BirthsSheets:
     def __init__(self, sheet_rows: DataFrame, contract: Contract = BIRTHS):
         self.contract = contract
         self.sheet_rows = sheet_rows
-        self.rows = births_rows(sheet_rows)
+        self.stored_rows = births_rows(sheet_rows)
+        self.rows = once(self.stored_rows)
         self.layouts = file_layouts(sheet_rows, contract).transform(saved)
         self.n_files = self.layouts.count()
 
@@ -214,5 +220,6 @@ class BirthsSheets:
         return data_rows(self.rows, lay, self.n_files)
 
     def usable_data(self) -> DataFrame:
-        """Data rows of sheets whose names do not collide."""
-        return self.data(self.layouts.where(~F.col("collision")))
+        """Data rows of sheets whose names do not collide, copies included:
+        callers reduce them to the values they need, then take each `once`."""
+        return data_rows(self.stored_rows, self.layouts.where(~F.col("collision")), self.n_files)

@@ -40,8 +40,12 @@ def test_unneeded_columns_are_not_read(spark, sf001):
     assert scans and all("length" not in s.split("ReadSchema:")[1] for s in scans)
 
 
-def test_cleaning_has_no_row_at_a_time_python(spark, sf001):
-    plan = _plan(jobs.clean_births_rows(spark, sf001))
-    assert "BatchEvalPython" not in plan
-    python = [line for line in plan.split("\n") if "ArrowEvalPython" in line]
-    assert python and all("normalize_name_udf" in line for line in python)
+def test_cleaning_rows_needs_no_python(spark, sf001):
+    assert "EvalPython" not in _plan(jobs.clean_births_rows(spark, sf001))
+
+
+def test_rows_are_reduced_before_they_are_deduplicated(spark, sf001):
+    batches = Batches(BirthsSheets(read_table(spark, sf001, "sheet_rows")), read_table(spark, sf001, "raw_zone"))
+    for df in (jobs.clean_births_rows(spark, sf001), batches.outcomes()):
+        plan = _plan(df)
+        assert "first(" in plan and "first(cells" not in plan
