@@ -9,7 +9,8 @@
    so a group grows with its documents and never with their pairs.
 4. In a group, the likelihood of the registers of two sketches gives an estimate of their
    similarity.  Pairs that may reach the threshold are confirmed on the full sets.  What is
-   linked to the group's first document needs no further comparison among itself.
+   linked to the group's first document needs no further comparison among itself.  The rest of a
+   large group is compared in pairs of bounded blocks.
 5. Components are found by joining each document with its smallest neighbours until nothing moves.
 """
 
@@ -33,10 +34,11 @@ LOG_BASE, LOG_RATE = np.log(1.001), 5.0
 THRESHOLD = 75
 #: Pairs estimated below this are not confirmed: over five standard errors under the threshold.
 LEAST_ESTIMATE = 0.55
+#: Equal registers without which no estimate is made: ten standard errors under the threshold.
+LEAST_EQUAL = 48
 #: Documents of a group that one task compares; larger groups are split.
 GROUP_ROWS = 4096
 TASK_BYTES = 8 << 20
-HEAD, MEMBER, ANSWERS = range(3)
 
 SKETCH = "doc_id long, n_shingles long, set_id binary, registers binary"
 
@@ -117,69 +119,128 @@ def bucket_groups(classes: DataFrame) -> DataFrame:
     return keyed.join(heads.drop("last"), "band").select("doc_id", "head").distinct()
 
 
+def possible(i: int, others: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Those of the rows `others` that may reach the threshold with row i, by their sketches."""
+    others = others[(values[others] == values[i]).sum(axis=1, dtype=np.uint8) >= LEAST_EQUAL]
+    return others[estimate(values[i], sizes[i], values[others], sizes[others]) >= LEAST_ESTIMATE] if len(others) else others
+
+
+def comparisons(label: np.ndarray, part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows, each with the rows to compare it with, so that all pairs of different labels and parts are met once.
+
+    The caller may merge labels on the way.  After the first row, those of the label that is most
+    common by then only answer: among themselves they are connected.
+    """
+    waiting = np.ones(len(label), bool)
+
+    def others(i: int) -> np.ndarray:
+        waiting[i] = False
+        return np.flatnonzero(waiting & (label != label[i]) & (part != part[i]))
+
+    yield 0, others(0)
+    names, counts = np.unique(label, return_counts=True)
+    for i in np.flatnonzero(waiting & (label != names[counts.argmax()])):
+        yield i, others(i)
+
+
+def sketches_of(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(table.num_rows, -1)
+
+
 def linked(table: pa.Table) -> list[tuple[int, int]]:
-    """Links that connect what is linked among the rows of a group (doc_id, text, registers, role).
+    """Links that connect what is linked among rows of different parts (doc_id, text, registers, label, part).
 
-    Rows linked to the head, if it is among them, are connected.  Of the others, each member is
-    compared with all rows; those that only answer aren't compared among themselves.
+    Rows of one label are connected already.
     """
-    ids = table["doc_id"].to_numpy()
+    ids, label = table["doc_id"].to_numpy(), table["label"].to_numpy().copy()
     hashes, starts = shingle_sets(table["text"].combine_chunks())
-    sizes = np.diff(starts)
-    values = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(len(ids), -1)
+    sizes, values = np.diff(starts), sketches_of(table)
     codes = np.unique(hashes, return_inverse=True)[1]
-    role = table["role"].to_numpy()
-    mark, found, silent = np.zeros(int(codes.max(initial=0)) + 1, bool), [], role == ANSWERS
-    for i in range(len(ids)):
-        if silent[i]:
+    mark, found = np.zeros(int(codes.max(initial=0)) + 1, bool), []
+    for i, others in comparisons(label, table["part"].to_numpy()):
+        near = possible(i, others, values, sizes)
+        if not len(near):
             continue
-        near = np.flatnonzero(estimate(values[i], sizes[i], values, sizes) >= LEAST_ESTIMATE)
-        near = near[near != i]
         own = codes[starts[i] : starts[i + 1]]
         mark[own] = True
         common = np.array([np.count_nonzero(mark[codes[starts[j] : starts[j + 1]]]) for j in near], np.int64)
         mark[own] = False
         partners = near[100 * common >= THRESHOLD * (sizes[i] + sizes[near] - common)]
-        if role[i] == HEAD:
-            silent[partners] = True
-        found += [(int(ids[i]), int(ids[j])) for j in partners if silent[j] or j < i]
+        merged, at = np.unique(label[partners], return_index=True)
+        found += [(int(ids[i]), int(ids[j])) for j in partners[at]]
+        label[np.isin(label, merged)] = label[i]
     return found
 
 
+def link_table(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the members of split groups (doc_id, head, label, alone) to pairs of blocks (head, one, other).
+
+    Blocks have about GROUP_ROWS documents.  Those that are `alone`, not connected to the head,
+    have blocks of their own, which meet each other and the blocks of the rest once.  So a pair
+    has two blocks at most, however many documents are alone.
+    """
+    counts = members.groupBy("head").agg(F.count_if("alone").alias("n"), F.count_if(~F.col("alone")).alias("m")).where("n > 0")
+    counts = counts.selectExpr("head", f"cast(ceil(n / {GROUP_ROWS}) as int) as n", f"cast(ceil(m / {GROUP_ROWS}) as int) as m")
+    dealt = members.join(counts, "head").withColumn("block", F.expr("if(alone, pmod(xxhash64(doc_id), n), n + pmod(xxhash64(doc_id), greatest(m, 1)))"))
+    met = dealt.select("*", F.expr("explode(sequence(0, if(alone, n + m, n) - 1)) as met"))
+    return met.selectExpr("doc_id", "head", "label", "least(block, met) as one", "greatest(block, met) as other", "if(block = met, doc_id, block) as part")
+
+
+def links_across_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links among the members of split groups that involve one which is alone.
+
+    Pairs of blocks are first compared by sketches.  Only texts that may have a partner there follow.
+    """
+    pair = ["head", "one", "other"]
+
+    def promising(table: pa.Table) -> pa.Table:
+        values, sizes, wanted = sketches_of(table), table["n_shingles"].to_numpy(), np.zeros(table.num_rows, bool)
+        for i, others in comparisons(table["label"].to_numpy(), table["part"].to_numpy()):
+            near = possible(i, others, values, sizes)
+            wanted[near] = True
+            wanted[i] |= len(near) > 0
+        return table.select(["doc_id", *pair, "label", "part"]).filter(pa.array(wanted))
+
+    dealt = block_pairs(members).join(texts.select("doc_id", "n_shingles", "registers"), "doc_id")
+    found = dealt.groupBy(*pair).applyInArrow(promising, "doc_id long, head long, one long, other long, label long, part long")
+    return found.join(texts, "doc_id").groupBy(*pair).applyInArrow(lambda table: link_table(linked(table)), "a long, b long")
+
+
 def confirm_links(groups: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (a, b) that connect all documents which are linked within a group, on full sets.
 
     The documents of a group are dealt to blocks of about GROUP_ROWS, each with the group's first
-    document.  Documents that a block finds unlinked to it are then sought in all other blocks.
+    document.  Documents that this leaves unconnected to it are then sought in the other blocks.
     """
     sizes = groups.groupBy("head").agg(F.count("*").alias("members"))
     blocks = groups.join(sizes, "head").withColumn("blocks", F.expr(f"cast(ceil(members / {GROUP_ROWS}) as int)"))
     blocks = saved(blocks.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")), "near-blocks")
-    texts = docs.select("doc_id", "text").join(sketches.select("doc_id", "registers"), "doc_id")
+    texts = docs.select("doc_id", "text").join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
     tasks = blocks.agg(F.count("*")).first()[0] * 4096 // TASK_BYTES + 1
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("head", "ascending"), ("block", "ascending"), ("role", "ascending"), ("doc_id", "ascending")])
+        table = table.sort_by([("head", "ascending"), ("block", "ascending"), ("doc_id", "ascending")])  # a head is the smallest
+        table = table.append_column("label", table["doc_id"]).append_column("part", table["doc_id"])
         head, block = table["head"].to_numpy(), table["block"].to_numpy()
         cuts = np.flatnonzero((head[1:] != head[:-1]) | (block[1:] != block[:-1])) + 1
-        found = [x for a, b in zip([0, *cuts], [*cuts, len(head)]) if b - a > 1 for x in linked(table.slice(a, b - a))]
-        return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    def links(members: DataFrame) -> DataFrame:
-        dealt = members.join(texts, "doc_id").withColumn("task", F.expr(f"pmod(xxhash64(head, block), {tasks})"))
-        return dealt.groupBy("task").applyInArrow(compare, "a long, b long")
+        return link_table([x for a, b in zip([0, *cuts], [*cuts, len(head)]) if b - a > 1 for x in linked(table.slice(a, b - a))])
 
-    heads = blocks.where("doc_id = head and blocks > 1").selectExpr("doc_id", "head", "explode(sequence(0, blocks - 1)) as block", f"{HEAD} as role")
-    own = blocks.where("doc_id != head or blocks = 1").selectExpr("doc_id", "head", "cast(block as int) as block", f"if(doc_id = head, {HEAD}, {MEMBER}) as role")
-    first = saved(links(own.unionByName(heads)), "near-links")
-    split = blocks.where("blocks > 1 and doc_id != head")
+    heads = blocks.where("doc_id = head and blocks > 1").selectExpr("doc_id", "head", "explode(sequence(0, blocks - 1)) as block")
+    own = blocks.where("doc_id != head or blocks = 1").selectExpr("doc_id", "head", "cast(block as int) as block")
+    dealt = own.unionByName(heads).join(texts.drop("n_shingles"), "doc_id").withColumn("task", F.expr(f"pmod(xxhash64(head, block), {tasks})"))
+    first = saved(dealt.groupBy("task").applyInArrow(compare, "a long, b long"), "near-links")
+    split = blocks.where("blocks > 1 and doc_id != head").select("doc_id", "head")
     if split.isEmpty():
         return first
-    to_head = first.selectExpr("a as head", "b as doc_id").union(first.selectExpr("b", "a"))
-    alone = split.join(to_head, ["head", "doc_id"], "left_anti")
-    asked = alone.selectExpr("doc_id", "head", "explode(sequence(0, blocks - 1)) as block", f"{MEMBER} as role")
-    rest = split.join(alone.select("head").distinct(), "head", "left_semi").selectExpr("doc_id", "head", "cast(block as int) as block", f"{ANSWERS} as role")
-    return first.union(saved(links(rest.join(asked, ["doc_id", "head", "block"], "left_anti").unionByName(asked)), "near-links"))
+    known = components(first)
+    of_head = known.selectExpr("doc_id as head", "component_id as of_head")
+    members = split.join(known, "doc_id", "left").join(of_head, "head", "left").selectExpr("doc_id", "head", "coalesce(component_id, doc_id) as label", "coalesce(of_head, head) as of_head")
+    members = saved(members.selectExpr("doc_id", "head", "label", "label != of_head as alone"), "near-members")
+    return first.union(saved(links_across_blocks(members, texts), "near-links"))
 
 
 def components(links: DataFrame) -> DataFrame:

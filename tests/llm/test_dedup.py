@@ -104,6 +104,23 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, group_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_a_shared_template_fills_no_task(spark, monkeypatch):
+    """Made-up texts that are half alike share a group, but none is linked to its first; tasks stay small."""
+    compare, rng = near_duplicates.linked, random.Random(5)
+
+    def bounded(table):
+        assert table.num_rows <= 100
+        return compare(table)
+
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 25)
+    monkeypatch.setattr(near_duplicates, "linked", bounded)
+    template = " ".join(f"t{k}" for k in range(200))
+    rows = [(i, template + "".join(f" w{rng.randrange(10**9)}" for _ in range(100))) for i in range(400)]
+    rows += [(1000 + i, text + " more") for i, text in rows[::40]]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 1000 if i >= 1000 else i for i, _ in rows}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert substrings.remove_repeated(empty).count() == 0
