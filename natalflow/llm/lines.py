@@ -1,5 +1,8 @@
 """Removal of lines that occurred before, exactly or with one word changed, added or left out.
 
+In a short line a word is much of the content, so there the edit is one character.  What follows
+holds for characters as for words.
+
 Two lines are one word apart if leaving out at most one word of each, at the same place, makes
 them equal.  So each line has a variant for every word left out, and the line itself; equal
 variants meet by their hash, and their places verify the distance: two variants with words left
@@ -19,16 +22,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from natalflow.llm.shared_keys import EARLIER, Exchange, Keys, in_chunks, seen
-from natalflow.llm.words import WordReader, mix, text_buffers
+from natalflow.llm.words import WordReader, Words, mix, text_buffers
 
 _BASE = 0xC2B2AE3D27D4EB4F
 _UNBASE = pow(_BASE, -1, 1 << 64)
 
 
+def units(words: Words, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of what one edit changes, and where each line's begin.
+
+    In the lines `short` these are characters, A-Z as a-z, with a space after each word; in the
+    others they are words.
+    """
+    cut = short[words.row_of_word()]
+    count = np.ones(len(cut), np.int64)
+    chars = np.zeros(0, np.uint64)
+    if cut.any():
+        size = (words.end - words.start)[cut] + 1
+        ends = np.cumsum(size)
+        at = np.arange(ends[-1]) + np.repeat(words.start[cut] - ends + size, size)
+        data = words.data[np.minimum(at, len(words.data) - 1)]
+        data[ends - 1] = 32
+        data += ((data - np.uint8(65)) <= 25) * np.uint8(32)
+        begins = (data & 0xC0) != 0x80
+        first = np.flatnonzero(begins)
+        place = np.arange(len(data)) - np.repeat(first, np.diff(first, append=len(data)))
+        chars = mix(np.add.reduceat(data.astype(np.uint64) << (8 * place).astype(np.uint64), first))
+        count[cut] = np.add.reduceat(begins, ends - size, dtype=np.int64)
+    hashes, of_cut = np.empty(count.sum(), np.uint64), np.repeat(cut, count)
+    hashes[of_cut], hashes[~of_cut] = chars, words.hash[~cut]
+    return hashes, np.concatenate([[0], np.cumsum(count)])[words.rows]
+
+
 class Lines:
     """The lines of a chunk's texts in order of `key`, and hashes of them, their halves and variants."""
 
-    def __init__(self, rows: pa.StructArray, key: str, text: str, least_words: int, near_words: int):
+    def __init__(self, rows: pa.StructArray, key: str, text: str, short_words: int, near_words: int):
         keys = rows.field(key).fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)
         self.data, self.texts = text_buffers(rows.field(text))
         breaks = np.flatnonzero(self.data == 10)
@@ -38,23 +67,25 @@ class Lines:
         self.doc, self.start = doc[by], np.append(start[by], len(self.data))
         lines = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.doc), [None, pa.py_buffer(self.start.astype(np.int64)), pa.py_buffer(self.data)])
         words = WordReader(fold_case=True).read(lines)
-        self.first, self.size = words.rows[:-1], np.diff(words.rows)
+        n_words = np.diff(words.rows)
+        hashes, rows = units(words, (n_words >= short_words) & (n_words < near_words))
+        self.first, self.size = rows[:-1], np.diff(rows)
         self.order = np.empty(len(self.doc), np.int64)
         self.order[np.lexsort((self.start[:-1], self.doc, keys[self.doc]))] = np.arange(len(self.doc))
         longest = int(self.size.max(initial=0))
         self.power, self.unpower = (np.multiply.accumulate(np.array([1] + [b] * longest, np.uint64)) for b in (_BASE, _UNBASE))
-        place = np.arange(len(words.hash)) - np.repeat(self.first, self.size)
-        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hash * self.power[place], dtype=np.uint64)])
+        place = np.arange(len(hashes)) - np.repeat(self.first, self.size)
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self.power[place], dtype=np.uint64)])
         self.whole = self._run(self.first, self.size, 0)
-        self.counts, self.near = self.size >= least_words, self.size >= near_words
+        self.counts, self.near = n_words > 0, n_words >= min(short_words, near_words)
 
     def _run(self, first: np.ndarray, size: np.ndarray, skipped: np.ndarray | int, kind: np.ndarray | int = 0) -> np.ndarray:
-        """Hash of `size` words of each line from `first` on, after `skipped` words of it."""
+        """Hash of `size` units of each line from `first` on, after `skipped` units of it."""
         value = (self.total[first + size] - self.total[first]) * self.unpower[skipped]
         return mix(value ^ mix(np.asarray(size * 8 + kind, np.uint64)))
 
     def halves(self) -> np.ndarray:
-        """Four hashes of each near line: both halves, for its size and for one word less."""
+        """Four hashes of each near line: both halves, for its size and for one unit less."""
         first, size, found = self.first[self.near], self.size[self.near], []
         for shorter in (size, size - 1):
             half, odd = shorter // 2, 2 * (shorter % 2)
@@ -102,13 +133,14 @@ class Lines:
         return pa.LargeStringArray.from_buffers(docs, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(self.data[keep])).cast(pa.string())
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 4, near_words: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", short_words: int = 4, near_words: int = 10) -> DataFrame:
     """`docs` without lines that came before; adds n_lines and n_lines_removed.
 
     Lines are compared by their words, A-Z as a-z.  Before means in a document with a smaller
-    `key` (an integer; null is the smallest) or earlier in the same document.  Lines of fewer than
-    `least_words` words always stay, as they recur in unrelated texts; lines of `near_words` or
-    more also go if an earlier one is a single word apart.  That is judged on the input: a removed
+    `key` (an integer; null is the smallest) or earlier in the same document.  Lines of `near_words`
+    words or more also go if an earlier one of that size is a single word apart, and shorter ones of
+    `short_words` or more if an earlier one of their size is a single character apart.  Lines
+    without words stay.  That is judged on the input: a removed
     line still removes later ones.  Null texts become empty.  Texts keep their other lines as
     they are.  A column with one of the new names is replaced.
     """
@@ -116,7 +148,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     fields = [f for f in docs.schema if f.name not in names]
     chunks, total = in_chunks(docs, key, text)
     exchange = Exchange(chunks, total)
-    read = lambda rows: Lines(rows, key, text, least_words, near_words)
+    read = lambda rows: Lines(rows, key, text, short_words, near_words)
 
     def near(lines: Lines, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return lines.variants(lines.settle(known[0])[1])

@@ -52,28 +52,34 @@ def test_passages_of_earlier_documents_go(spark, small_chunks):
         assert r.kept == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
-def test_lines_within_one_word_of_earlier_ones_go(spark, small_chunks):
+def one_apart(a, b) -> bool:
+    """Whether two sequences are equal or differ in one item that is changed, added or left out."""
+    k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[k + 1 :] == b[k + 1 :] or a[k:] == b[k + 1 :] or a[k + 1 :] == b[k:]
+
+
+def test_lines_within_one_edit_of_earlier_ones_go(spark, small_chunks):
+    """The edit is a word in lines of ten words or more and a character in those of four to nine."""
     rng = random.Random(2)
-    base = [[rng.choice("abcdefg") for _ in range(rng.choice((3, 4, 10, 11, 12)))] for _ in range(50)]
+    base = [[rng.choice(("a", "b", "c", "d", "efg", "é", "日本")) for _ in range(rng.choice((1, 3, 4, 7, 9, 10, 11, 12)))] for _ in range(70)]
 
     def line() -> str:
         words = list(rng.choice(base))
         for _ in range(rng.choice((0, 0, 1, 2))):
-            k = rng.randrange(len(words))
-            words[k : k + rng.choice((0, 1))] = rng.choice(([], ["a"], ["b"]))
-        return " ".join(words)
+            k = rng.randrange(len(words) or 1)
+            words[k : k + rng.choice((0, 1))] = rng.choice(([], ["a"], ["B"], ["è"], ["eg"], ["日木"]))
+        return rng.choice((" ", "  ")).join(words)
 
     rows = [(i, None if i % 50 == 7 else "\n".join(line() for _ in range(rng.randrange(5))) + rng.choice(("", "\n"))) for i in range(200)]
-    seen, variants = set(), set()
-    want = {}
+    seen, want = {"exact": [], "characters": [], "words": []}, {}
     for i, text in rows:
         kept, removed = [], 0
         for part in (text or "").split("\n"):
-            words = tuple(part.split())
-            cut = [(words[:k] + words[k + 1 :], k) for k in range(len(words))] if len(words) >= 10 else []
-            gone = len(words) >= 4 and (words in seen or any(v in variants or (len(v[0]) >= 10 and v[0] in seen) for v in cut) or bool(cut) and (words, None) in variants)
-            seen.add(words)
-            variants.update(cut, [(v, None) for v, _ in cut])
+            words = part.lower().split()
+            kind = "words" if len(words) >= 10 else "characters" if len(words) >= 4 else "exact"
+            units = " ".join(words) if kind == "characters" else words
+            gone = bool(words) and (units in seen[kind] or kind != "exact" and any(one_apart(units, other) for other in seen[kind]))
+            seen[kind].append(units)
             removed += gone
             kept += [] if gone else [part]
         want[i] = ("\n".join(kept), removed)
