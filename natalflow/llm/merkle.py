@@ -3,8 +3,9 @@
 A text has sections (parted by blank lines) and a section has paragraphs (lines).  A paragraph's
 digest is that of its text, a section's is made from its paragraphs' digests, and the root stands
 for the whole text.  Equal roots mean equal texts; where two trees differ, only the branches with
-other digests hold edits.  Below the paragraphs, short digests of every five words tell how much
-of two texts is alike.
+other digests hold edits.  Besides, short digests of runs of about five words tell how much of two
+texts is alike.  A run begins at a word with a certain first letter and not after a count of words,
+so an added word changes one run and not all that follow; line breaks count as spaces.
 
 A fingerprint is the tree as text: `root:section/section:leaf.leaf`, a section being
 `digest=paragraph,paragraph`.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from natalflow.session import saved
 
-#: Five words of one line, or fewer at its end; what has no white space is cut every 40 characters.
-LEAF = r"(?:\S{1,40}+[ \t]*+){1,5}"
+#: A word and those after it up to one that begins a leaf, 24 at most; what has no white space is cut every 40 characters.
+LEAF = r"\S{1,40}+ ?+(?:(?![ailAILατΑΤиспИСП])\S{1,40}+ ?+){0,23}+"
 BLANK_LINE = r"\n[ \t\r\f]*\n\s*"
 
 
@@ -31,7 +32,7 @@ def fingerprint(text: Column) -> Column:
         return F.concat(digest(paragraphs), F.lit("="), paragraphs)
 
     text = F.coalesce(text, F.lit(""))
-    leaves = F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), lambda leaf: F.hex(F.shiftrightunsigned(F.xxhash64(leaf), 36)))
+    leaves = F.transform(F.regexp_extract_all(F.regexp_replace(text, r"\s+", " "), F.lit(LEAF), F.lit(0)), lambda leaf: F.hex(F.shiftrightunsigned(F.xxhash64(leaf), 36)))
     return F.concat_ws(":", F.sha2(text, 256), F.array_join(F.transform(F.split(text, BLANK_LINE), section), "/"), F.array_join(leaves, "."))
 
 

@@ -106,6 +106,15 @@ def test_fingerprints_tell_equality_and_edits(spark):
     assert pair.select(merkle.changed_branches(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))).first()[0] == [(0, 1)]
 
 
+def test_an_added_word_or_other_line_breaks_leave_texts_alike(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefghilmnoprst") for _ in range(5)) for _ in range(300)]
+    text = "\n".join(" ".join(words[k : k + 60]) for k in range(0, 300, 60))
+    pairs = spark.createDataFrame([(text, "new " + text), (text, text.replace("\n", " ")), (text, " ".join(words[::-1]))], "a string, b string")
+    added, joined, other = (r[0] for r in pairs.select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))).collect())
+    assert added > 0.9 and joined > 0.9 and other < 0.4
+
+
 def test_lists_hold_for_their_time(spark):
     day = lambda text: datetime.fromisoformat(text)
     changes = [("bad.org", day("2024-01-10"), True, "block"), ("bad.org", day("2024-03-01"), False, "block"), ("ok.bad.org", day("2024-02-01"), True, "allow"), (None, None, True, "block")]
