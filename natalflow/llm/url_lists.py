@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
-FIRST_FOLDER = r"^[^:/?#]+://[^/?#]+/([^/?#]+)"
+PATH = r"^[^:/?#]+://[^/?#]+/([^?#]*)"
 
 INTERVALS_SQL = """
 with changes as (
-    select lower(entry) as entry, changed_at, trunc(changed_at, 'month') as month,
+    select rtrim('/', lower(entry)) as entry, changed_at, trunc(changed_at, 'month') as month,
            max(struct(listed, verdict)) as state
     from {changes} where entry is not null and changed_at is not null
     group by 1, 2
@@ -61,16 +61,17 @@ def validity(changes: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Whether the entries active at its fetch time block each capture (page_id, url, fetched_at).
 
-    An entry is a domain, which covers its subdomains, or a host and the first folder of a path
-    (`example.org/shop`).  The longest active entry decides.  Returns blocked, and the deciding
+    An entry is a domain, which covers its subdomains, or a domain and the beginning of a path in
+    whole steps (`example.org/shop/en`); slashes at its end don't count.  The longest active entry decides.  Returns blocked, and the deciding
     entry with its interval; without one, blocked is false and the rest null.  That also holds for
     captures without a URL, a host or a time.  Repeated captures are returned once.
     """
     labels = F.split(F.lower(F.regexp_extract("url", HOST, 1)), r"\.")
-    folder = F.regexp_extract("url", FIRST_FOLDER, 1)
+    steps = F.split(F.rtrim(F.lower(F.regexp_extract("url", PATH, 1)), F.lit("/")), "/")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    whole = F.when(folder != "", F.array(F.lower(F.concat(F.array_join(labels, "."), F.lit("/"), folder)))).otherwise(F.array().cast("array<string>"))
-    asked = captures.select("page_id", "url", "fetched_at", F.concat(domains, whole).alias("covered_by"))
+    paths = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat(F.lit("/"), F.array_join(F.slice(steps, 1, i), "/")))
+    begun = F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda path: F.concat(domain, path))))
+    asked = captures.select("page_id", "url", "fetched_at", F.concat(domains, begun).alias("covered_by"))
     last = captures.agg(F.max("fetched_at")).first()[0]
     judged = captures.sparkSession.sql(JUDGED_SQL, captures=asked, intervals=validity(changes), last=str(last or "1970-01-01"))
     return judged.select(

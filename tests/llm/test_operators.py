@@ -126,3 +126,9 @@ def test_lists_hold_for_their_time(spark):
     assert url_lists.judge_captures(asked.limit(0), lists).count() == 0
 
 
+def test_entries_with_paths_cover_what_is_below(spark):
+    changes = spark.sql("select entry, timestamp '2024-01-01' as changed_at, true as listed, 'block' as verdict from values ('example.org/en/25'), ('other.org/en/') as t(entry)")
+    urls = ["http://example.org/en/25", "http://www.example.org/EN/25/a?b", "http://example.org/en/250", "http://example.org/en", "http://www.other.org/en/25", "http://other.org/"]
+    asked = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "timestamp '2024-02-02' as fetched_at")
+    got = {r.page_id: r.blocked for r in url_lists.judge_captures(asked, changes).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: False, 4: True, 5: False}
