@@ -33,8 +33,8 @@ select entry, state.verdict as verdict, valid_from, valid_until from spans where
 
 JUDGED_SQL = """
 with known as (
-    select *, explode(sequence(trunc(valid_from, 'month'), greatest(trunc(valid_from, 'month'), trunc(coalesce(valid_until, timestamp {last}), 'month')), interval 1 month)) as month
-    from {intervals} where valid_from <= timestamp {last}
+    select *, explode(sequence(trunc(valid_from, 'month'), greatest(trunc(valid_from, 'month'), trunc(coalesce(valid_until, timestamp_micros({last})), 'month')), interval 1 month)) as month
+    from {intervals} where valid_from <= timestamp_micros({last})
 ), asked as (
     select *, trunc(fetched_at, 'month') as month, explode_outer(covered_by) as entry from {captures}
 )
@@ -72,8 +72,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     paths = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat(F.lit("/"), F.array_join(F.slice(steps, 1, i), "/")))
     begun = F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda path: F.concat(domain, path))))
     asked = captures.select("page_id", "url", "fetched_at", F.concat(domains, begun).alias("covered_by"))
-    last = captures.agg(F.max("fetched_at")).first()[0]
-    judged = captures.sparkSession.sql(JUDGED_SQL, captures=asked, intervals=validity(changes), last=str(last or "1970-01-01"))
+    last = captures.agg(F.unix_micros(F.max(F.col("fetched_at").cast("timestamp")))).first()[0]  # a number has no time zone
+    judged = captures.sparkSession.sql(JUDGED_SQL, captures=asked, intervals=validity(changes), last=last or 0)
     return judged.select(
         "page_id", "url", "fetched_at", F.coalesce(F.col("decisive.verdict") == "block", F.lit(False)).alias("blocked"),
         "decisive.entry", "decisive.valid_from", "decisive.valid_until",

@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import random
+import time
 import zipfile
 from datetime import datetime
 
@@ -132,3 +133,14 @@ def test_entries_with_paths_cover_what_is_below(spark):
     asked = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "timestamp '2024-02-02' as fetched_at")
     got = {r.page_id: r.blocked for r in url_lists.judge_captures(asked, changes).collect()}
     assert got == {0: True, 1: True, 2: False, 3: False, 4: True, 5: False}
+
+
+def test_lists_hold_whatever_the_local_time_zone(spark, monkeypatch):
+    changes = spark.sql("select 'bad.org' as entry, timestamp '2024-03-01 01:00:00' as changed_at, true as listed, 'block' as verdict")
+    asked = spark.sql("select 1L as page_id, 'http://bad.org' as url, timestamp '2024-03-01 02:00:00' as fetched_at")
+    with monkeypatch.context() as local:
+        local.setenv("TZ", "America/Bogota")
+        time.tzset()
+        blocked = [r.blocked for r in url_lists.judge_captures(asked, changes).select("blocked").collect()]
+    time.tzset()
+    assert blocked == [True]
