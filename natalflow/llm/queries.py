@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from natalflow.llm import decontamination, lines, merkle, mixing, near_duplicates, substrings, tokens, toxicity, warc
+from natalflow.llm import byte_bpe, decontamination, lines, merkle, mixing, near_duplicates, ranked_search, substrings, tokens, toxicity, warc
 from natalflow.session import read_table
 
 
@@ -54,3 +54,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as ids of the rank file in the folder that TOKENIZER_DIR names, and decoded again."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.document_codes(read_table(spark, data_dir, "documents"), ranks)
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
