@@ -14,8 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from natalflow.functions.text import (
+    WHITESPACE_SQL,
     sql_is_null_token,
     sql_is_number,
+    sql_is_plain_integer,
     sql_double_text,
     sql_is_whole,
     sql_literal,
@@ -52,22 +54,25 @@ def sql_numeric(c: str) -> str:
 
 
 def sql_value_class(c: str) -> str:
+    t = f"{c}.text"
     return (
         f"CASE WHEN {sql_missing(c)} THEN {MISSING} "
         f"WHEN {c}.kind = 'b' THEN {BOOL_VALUE} "
         f"WHEN {c}.kind = 'd' THEN {DATE_VALUE} "
-        f"WHEN {sql_numeric(c)} AND {sql_is_whole(c + '.text')} THEN {WHOLE_NUMBER} "
-        f"WHEN {sql_numeric(c)} THEN {FRACTION_NUMBER} "
+        f"WHEN {sql_is_plain_integer(t)} THEN {WHOLE_NUMBER} "
+        f"WHEN {sql_numeric(c)} THEN if({sql_is_whole(t)}, {WHOLE_NUMBER}, {FRACTION_NUMBER}) "
         f"ELSE {OTHER_TEXT} END"
     )
 
 
 def sql_to_integer(c: str) -> str:
     t = f"{c}.text"
+    stripped = f"btrim({t}, {WHITESPACE_SQL})"
     return (
-        f"CASE WHEN {sql_missing(c)} THEN CAST(NULL AS BIGINT) "
-        f"WHEN {c}.kind = 'n' AND {sql_is_whole(t)} THEN {sql_truncate_to_long(t)} "
-        f"WHEN {c}.kind = 's' THEN {sql_truncate_to_long(sql_strip(t))} END"
+        f"CASE WHEN {c}.kind NOT IN ('n', 's') THEN CAST(NULL AS BIGINT) "
+        f"WHEN {sql_is_plain_integer(t)} THEN try_cast({t} AS BIGINT) "
+        f"WHEN {sql_missing(c)} OR ({c}.kind = 'n' AND NOT {sql_is_whole(t)}) THEN NULL "
+        f"ELSE {sql_truncate_to_long(stripped)} END"
     )
 
 
@@ -84,8 +89,8 @@ def sql_render(c: str, column_type: str) -> str:
     )
     rendered = (
         f"CASE WHEN {sql_missing(c)} THEN CAST(NULL AS STRING) "
-        f"WHEN {column_type} = '{BIGINT}' THEN CAST({sql_truncate_to_long(sql_strip(t))} AS STRING) "
-        f"WHEN {column_type} = '{DOUBLE}' THEN {sql_double_text(sql_strip(t))} "
+        f"WHEN {column_type} = '{BIGINT}' THEN CAST({sql_truncate_to_long(t)} AS STRING) "
+        f"WHEN {column_type} = '{DOUBLE}' THEN {sql_double_text(t)} "
         f"WHEN {column_type} = '{BOOLEAN}' THEN {_sql_python_bool(c)} "
         f"WHEN {column_type} = '{TIMESTAMP}' THEN replace({t}, 'T', ' ') "
         f"ELSE {as_string} END"

@@ -54,8 +54,8 @@ NULL_TOKENS = (
 # end is the very end of the text, not the place before a last line break.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
-# For number texts with an exponent: every 64-bit integer and 18 decimals.
-EXACT_DECIMAL = "decimal(38,18)"
+# A whole number written plainly, as nearly all numbers of a sheet are.
+PLAIN_INTEGER = r"^[+-]?[0-9]+(?![\s\S])"
 
 
 def sql_literal(value: str) -> str:
@@ -75,6 +75,7 @@ def sql_literal(value: str) -> str:
 WHITESPACE_SQL = sql_literal(WHITESPACE)
 NULL_TOKENS_SQL = ", ".join(sql_literal(t) for t in NULL_TOKENS)
 NUMBER_PATTERN_SQL = sql_literal(NUMBER_PATTERN)
+PLAIN_INTEGER_SQL = sql_literal(PLAIN_INTEGER)
 
 # The helpers below build Spark SQL expression text over an input expression
 # (usually a column name).  Building one SQL string and parsing it once in the
@@ -83,8 +84,13 @@ NUMBER_PATTERN_SQL = sql_literal(NUMBER_PATTERN)
 
 
 def sql_strip(text: str) -> str:
-    """Remove every character of WHITESPACE from both ends of a string."""
-    return f"btrim({text}, {WHITESPACE_SQL})"
+    """Remove every character of WHITESPACE from both ends of a string.
+
+    A text between two visible ASCII characters is returned as it is, which spares most texts
+    the search through the set.
+    """
+    visible = f"ascii({text}) BETWEEN 33 AND 126 AND ascii(right({text}, 1)) BETWEEN 33 AND 126"
+    return f"(CASE WHEN {visible} THEN {text} ELSE btrim({text}, {WHITESPACE_SQL}) END)"
 
 
 def sql_is_null_token(text: str) -> str:
@@ -95,26 +101,43 @@ def sql_is_number(text: str) -> str:
     return f"({text} RLIKE {NUMBER_PATTERN_SQL})"
 
 
-def sql_is_whole(text: str) -> str:
-    """A number text without fractional part: no digit but 0 follows its point.
+def sql_is_plain_integer(text: str) -> str:
+    return f"({text} RLIKE {PLAIN_INTEGER_SQL})"
+
+
+def _sql_scientific(text: str) -> tuple[str, str]:
+    """Of a number text with an exponent: its digits from the first that isn't 0 on, and how many
+    of them (or, with zeros added, how many in all) stand before the point.
 
-    A text with an exponent is judged by its double, which tells 1e-20 from 0.
+    An exponent of ten digits or more is cut to nine, which is still beyond any text's length.
     """
-    x = f"try_cast({text} AS double)"
-    return f"(CASE WHEN {text} RLIKE '[eE]' THEN {x} = rint({x}) ELSE {text} NOT RLIKE '[.][0-9]*[1-9]' END)"
+    digits = f"regexp_replace({text}, '^[^1-9eE]*|[.]|[eE].*', '')"
+    decimals = f"length(regexp_extract({text}, '[.]([0-9]*)', 1))"
+    exponent = f"CAST(regexp_replace({text}, '^.*[eE]([+-]?)0*([0-9]{{0,9}}).*', '$10$2') AS INT)"
+    return digits, f"(length({digits}) - {decimals} + {exponent})"
+
+
+def sql_is_whole(text: str) -> str:
+    """A number text without fractional part: no digit but 0 is left behind its point."""
+    digits, before_point = _sql_scientific(text)
+    return (
+        f"(CASE WHEN {text} RLIKE '[eE]' THEN length(rtrim('0', {digits})) <= greatest({before_point}, 0) "
+        f"ELSE {text} NOT RLIKE '[.][0-9]*[1-9]' END)"
+    )
 
 
 def sql_truncate_to_long(text: str) -> str:
-    """A number text truncated toward zero into a bigint; null on overflow.
+    """A number text truncated toward zero into a bigint; null on overflow and for other texts.
 
-    The digits before the point are kept as they are; only a text with an
-    exponent is computed.
+    Digits are moved as text and never rounded.  Twenty digits are always too many for a bigint.
     """
-    whole_digits = f"regexp_replace({text}, '^([+-]?)([0-9]*).*', '$10$2')"
+    digits, before_point = _sql_scientific(text)
+    moved = f"rpad({digits}, least(greatest({before_point}, 0), 20), '0')"
     return (
-        f"(CASE WHEN NOT {sql_is_number(text)} THEN NULL "
-        f"WHEN {text} RLIKE '[eE]' THEN try_cast(try_cast({text} AS {EXACT_DECIMAL}) AS bigint) "
-        f"ELSE try_cast({whole_digits} AS bigint) END)"
+        f"(CASE WHEN {sql_is_plain_integer(text)} THEN try_cast({text} AS BIGINT) "
+        f"WHEN NOT {sql_is_number(text)} THEN NULL "
+        f"WHEN {text} RLIKE '[eE]' THEN try_cast(concat(if({text} LIKE '-%', '-0', '0'), {moved}) AS BIGINT) "
+        f"ELSE try_cast(regexp_replace({text}, '^([+-]?)([0-9]*).*', '$10$2') AS BIGINT) END)"
     )
 
 

@@ -23,7 +23,7 @@ from natalflow.operators.cleaning import (
     typed_columns,
     with_value_classes,
 )
-from natalflow.operators.sheets import ROW_KEY, BirthsSheets, broadcast_within, contract_cells, once
+from natalflow.operators.sheets import ROW_KEY, BirthsSheets, broadcast_within, needed_cells
 from natalflow.session import bounded_broadcast, saved
 
 SILVER_COLUMNS = (
@@ -97,9 +97,8 @@ class Batches:
             )
         )
 
-    def cells(self, colliding: bool = False) -> DataFrame:
-        """Data rows of committed births sheets with one cell column per contract column,
-        copies included: callers reduce them to the values they need, then take each `once`.
+    def cells(self, *others: Column, colliding: bool = False) -> DataFrame:
+        """Data rows of committed births sheets, each once, as `needed_cells` has them.
 
         Sheets whose names collide are left out unless they are asked for.
         """
@@ -113,17 +112,17 @@ class Batches:
         data = rows.join(
             broadcast_within(layouts, self.n_workbooks), "file_id"
         ).where((F.col("row_num") > 1) & (F.col("row_num") <= F.col("last_row")))
-        return contract_cells(data, self.contract)
+        return needed_cells(data, *others, contract=self.contract)
 
     def value_facts(self, keys: tuple[str, ...] = ("ingest_date",)) -> DataFrame:
         """Per key (a date, or a date and file): data rows, flag sums (for
         types) and range violations."""
         columns = typed_columns(self.contract)
-        rows = once(with_value_classes(self.cells(), columns).select(
+        rows = with_value_classes(self.cells(), columns, self.contract).select(
             *ROW_KEY,
             *[F.col(f"k_{c}") for c in columns],
             *[C.to_integer(f"c_{name}").alias(f"v_{name}") for name, _lo, _hi in self.contract.ranges],
-        ))
+        )
         violations = [
             F.count_if(~F.col(f"v_{name}").between(lo, hi)).alias(f"{name}__violations")
             for name, lo, hi in self.contract.ranges
@@ -161,12 +160,9 @@ class Batches:
             passing = self.judged().where(F.col("passed")).select(
                 "ingest_date", *[f"t_{c}" for c in typed_columns(self.contract)]
             )
-        rows = self.cells().join(broadcast_within(passing, self.n_workbooks), "ingest_date")
+        rows = self.cells(extra_values().alias("extras")).join(broadcast_within(passing, self.n_workbooks), "ingest_date")
         extra = [record_id(self.contract).alias("record_id")] if with_record_id else []
-        return once(rows.select(
-            "ingest_date", "file_id", "row_num", *clean_values(self.contract), *extra,
-            extra_values().alias("extras"),
-        ))
+        return rows.select("ingest_date", "file_id", "row_num", *clean_values(self.contract), *extra, "extras")
 
     def range_checks(self) -> DataFrame:
         """Two rows per date: each range rule and its violation count."""

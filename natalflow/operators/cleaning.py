@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from natalflow.contract import BIRTHS, Contract
 from natalflow.functions import cells as C
-from natalflow.operators.sheets import ROW_KEY, BirthsSheets, broadcast_within, contract_cells, once
+from natalflow.operators.sheets import ROW_KEY, BirthsSheets, broadcast_within, contract_cells, needed_cells
 
 FLAG_NAMES = ("values", "nulls", "bools", "dates", "numbers", "fractions")
 
@@ -38,13 +38,18 @@ def typed_columns(contract: Contract = BIRTHS) -> tuple[str, ...]:
     return contract.integer_columns + rendered_columns(contract)
 
 
-def with_value_classes(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def with_value_classes(rows: DataFrame, columns: tuple[str, ...], contract: Contract = BIRTHS) -> DataFrame:
     """Add `k_<name>`: the value class of each column's cell, null when the
-    row's file lacks the column.  Computed once per cell, in a projection."""
+    row's file lacks the column.  Computed once per cell, in a projection.
+
+    `rows` says which columns a file has by their positions or, as
+    `needed_cells` returns it, by the bits of `present`."""
+    bits = {name: 1 << i for i, name in enumerate(contract.columns)}
+    has = (lambda n: f"present & {bits[n]} != 0") if "present" in rows.columns else (lambda n: f"pos_{n} >= 0")
     return rows.select(
         "*",
         *[
-            F.expr(f"CASE WHEN pos_{name} >= 0 THEN {C.sql_value_class('c_' + name)} END").alias(f"k_{name}")
+            F.expr(f"CASE WHEN {has(name)} THEN {C.sql_value_class('c_' + name)} END").alias(f"k_{name}")
             for name in columns
         ],
     )
@@ -96,24 +101,26 @@ def clean_births_rows(sheets: BirthsSheets, with_record_id: bool = False) -> Dat
     Sheets whose names collide are left out.
     """
     contract = sheets.contract
-    rendered = rendered_columns(contract)
-    rows = with_value_classes(contract_cells(sheets.usable_data(), contract), rendered)
-    classes = once(rows.select(*ROW_KEY, *[f"k_{name}" for name in rendered]))
-    file_types = classes.groupBy("file_id").agg(*type_flag_sums(classes, ["file_id"], rendered)).select(
-        "file_id", *type_columns(rendered)
+    typed = needed_cells(sheets.usable_data(), contract=contract).join(
+        broadcast_within(file_types(sheets), sheets.n_files), "file_id"
     )
-    typed = rows.join(broadcast_within(file_types, sheets.n_files), "file_id")
     extra = [record_id(contract).alias("record_id")] if with_record_id else []
-    return once(typed.select(
-        "ingest_date", "file_id", "row_num", *clean_values(contract), *extra
-    ))
+    return typed.select("ingest_date", "file_id", "row_num", *clean_values(contract), *extra)
+
+
+def file_types(sheets: BirthsSheets) -> DataFrame:
+    """Per usable births sheet, the type of every column that is rendered as text.
+
+    Copies of rows change none of the tests that decide a type, so they stay in
+    and no row is shuffled."""
+    rendered = rendered_columns(sheets.contract)
+    classes = with_value_classes(contract_cells(sheets.usable_data(), sheets.contract), rendered)
+    sums = classes.groupBy("file_id").agg(*type_flag_sums(classes, ["file_id"], rendered))
+    return sums.select("file_id", *type_columns(rendered))
 
 
 def integer_values(sheets: BirthsSheets) -> DataFrame:
     """The four integer columns of every usable births sheet, parsed leniently."""
     contract = sheets.contract
-    rows = contract_cells(sheets.usable_data(), contract)
-    return once(rows.select(
-        *ROW_KEY,
-        *[C.to_integer(f"c_{name}").alias(name) for name in contract.integer_columns],
-    ))
+    rows = needed_cells(sheets.usable_data(), contract=contract)
+    return rows.select(*ROW_KEY, *[C.to_integer(f"c_{name}").alias(name) for name in contract.integer_columns])

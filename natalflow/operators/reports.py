@@ -17,20 +17,17 @@ from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import (
     clean_births_rows,
     clean_values,
+    file_types,
     integer_values,
-    type_columns,
-    type_flag_sums,
-    with_value_classes,
 )
 from natalflow.session import bounded_broadcast, saved
 from natalflow.operators.sheets import (
-    ROW_KEY,
     UNNAMED_PREFIX,
     BirthsSheets,
     broadcast_within,
     contract_cells,
     long_cells,
-    once,
+    needed_cells,
     row_is_nonempty,
 )
 
@@ -265,11 +262,12 @@ def cast_categorical_columns(batches: Batches) -> DataFrame:
         "ingest_date", *[f"t_{c}" for c in contract.categorical_columns]
     )
     rows = batches.cells(colliding=True).join(broadcast_within(types, batches.n_workbooks), "ingest_date", "left")
-    return once(rows.select(
-        *ROW_KEY,
+    return rows.select(
+        "file_id",
+        "row_num",
         *[C.render_as_string(f"c_{c}", f"t_{c}").alias(c)
           for c in contract.categorical_columns],
-    )).drop("ingest_date")
+    )
 
 
 # ------------------------------------------------------------------ types
@@ -351,22 +349,17 @@ def duplicate_birth_records(sheets: BirthsSheets) -> DataFrame:
     date as its trimmed text.  Groups are formed with null equal to null.
     """
     contract = sheets.contract
-    rendered = tuple(c for c in contract.columns
-                     if c not in contract.integer_columns and c != "fecha_nacimiento")
-    rows = with_value_classes(contract_cells(sheets.usable_data(), contract), rendered)
-    classes = once(rows.select(*ROW_KEY, *[f"k_{name}" for name in rendered]))
-    file_types = classes.groupBy("file_id").agg(*type_flag_sums(classes, ["file_id"], rendered)).select(
-        "file_id", *type_columns(rendered)
-    )
-    typed = rows.join(broadcast_within(file_types, sheets.n_files), "file_id")
+    typed = needed_cells(sheets.usable_data(), contract=contract).join(
+        broadcast_within(file_types(sheets), sheets.n_files), "file_id"
+    )
     fecha_text = C.render_as_string("c_fecha_nacimiento", f"'{C.STRING}'")
-    cleaned = once(typed.select(
-        *ROW_KEY,
+    cleaned = typed.select(
+        "file_id",
         *[
             fecha_text.alias(name) if name == "fecha_nacimiento" else col
             for name, col in zip(contract.columns, clean_values(contract))
         ],
-    ))
+    )
     return (
         cleaned.groupBy(*contract.columns)
         .agg(F.count("*").alias("n_rows"), F.countDistinct("file_id").alias("n_files"))

@@ -177,6 +177,18 @@ def contract_cells(rows: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
     )
 
 
+def needed_cells(rows: DataFrame, *others: Column, contract: Contract = BIRTHS) -> DataFrame:
+    """Each data row once, with its contract and record-number cells, and `others`.
+
+    Copies go before any value is read, and the shuffle that removes them carries the needed
+    cells alone.  `present` has a bit for each of these columns that the row's file has.
+    """
+    names = contract.columns + contract.record_id_columns
+    present = " + ".join(f"if(pos_{name} >= 0, {1 << i}, 0)" for i, name in enumerate(names))
+    cells = contract_cells(rows, contract)
+    return once(cells.select(*ROW_KEY, F.expr(present).alias("present"), *[f"c_{name}" for name in names], *others))
+
+
 def long_cells(rows: DataFrame) -> DataFrame:
     """One row per data row and header position: column_name, position, cell.
 
@@ -220,6 +232,5 @@ class BirthsSheets:
         return data_rows(self.rows, lay, self.n_files)
 
     def usable_data(self) -> DataFrame:
-        """Data rows of sheets whose names do not collide, copies included:
-        callers reduce them to the values they need, then take each `once`."""
+        """Data rows of sheets whose names do not collide, copies included (see `needed_cells`)."""
         return data_rows(self.stored_rows, self.layouts.where(~F.col("collision")), self.n_files)

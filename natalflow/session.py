@@ -26,6 +26,9 @@ _SESSION_DEFAULTS = {
     # per-row work after them (cell parsing, cleaning) is CPU-bound.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles methods beyond 8,000 bytes of code.  Wide cell projections exceed
+    # that as one method and run several times faster when they are split.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

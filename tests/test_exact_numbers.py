@@ -9,7 +9,9 @@ from natalflow.functions.text import sql_double_text, sql_is_number, sql_is_whol
 TEXTS = [
     "34", "-7.9", "34.9999999999999999999", "1e-20", "1e21", "1234567890123456789012345", "9223372036854775807",
     "9223372036854775808", "-9223372036854775808", "1e1", "12.50e1", "1.25e1", ".5", "5.", "0.000000000000000000001e21",
-    "10000000", "123456789.5", "0.00001", "-12345678",
+    "10000000", "123456789.5", "0.00001", "-12345678", "3.49999999999999999999e1", "0e999", "0.0e0", "1e-9999", "1E+18",
+    "9.223372036854775807e18", "-9.223372036854775809e18", "12345678901234567890123e-5", "3499999999999999999999e-20",
+    "0.00012e4", "0.00012e5", "100e-2", "007",
 ]
 
 
