@@ -17,7 +17,7 @@ from natalflow.operators import gold, headers, raw, records, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import daily, from_sources, gold_layer, landing, refine, warehouse
+from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, recovery, refine, warehouse
 from natalflow.sources import workbook
 from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
@@ -543,3 +543,24 @@ def refine_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "raw_zone"),
         new_work_dir(spark, "from-sources"),
     )
+
+
+def publish_full_width_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every passing date with all its columns; per column its type and values as written."""
+    configure(spark)
+    base = _silver_base(spark)
+    full_width.publish_full_width(
+        spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"), base
+    )
+    return full_width.written_columns(spark, base)
+
+
+def recover_rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what is left of rejected dates once bad files and rows are set aside; the rows published."""
+    configure(spark)
+    base = _silver_base(spark)
+    dates = recovery.recover_rejected(
+        spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"),
+        read_table(spark, data_dir, "header_labels"), base, new_work_dir(spark, "quarantine"),
+    )
+    return refine.read_silver(spark, base) if dates else spark.createDataFrame([], refine.SILVER_SCHEMA).drop("extras")

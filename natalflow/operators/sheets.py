@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from natalflow.contract import BIRTHS, BIRTHS_SHEET, Contract
 from natalflow.functions import cells as C
 from natalflow.functions.text import normalize_name_udf
-from natalflow.session import BROADCAST_MAX_ROWS, saved
+from natalflow.session import BROADCAST_MAX_ROWS, bounded_broadcast, saved
 
 UNNAMED_PREFIX = "unnamed"
 
@@ -73,9 +73,10 @@ def _file_profiles(sheet_rows: DataFrame, sheet: str) -> DataFrame:
     return extent.join(headers, "file_id", "left")
 
 
-def header_cells(profiles: DataFrame) -> DataFrame:
+def header_cells(profiles: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """One row per header position: raw header text after placeholders and
-    repeat suffixes, and its normalized name.
+    repeat suffixes, and its normalized name.  With `labels` (raw_header,
+    canonical), a header that is listed there takes the name given to it.
 
     A missing or empty header cell at 1-based position p is 'Unnamed: {p-1}';
     a text seen again at a later position becomes 'X.1', then 'X.2'.
@@ -88,7 +89,7 @@ def header_cells(profiles: DataFrame) -> DataFrame:
         "THEN concat('Unnamed: ', CAST(pos0 AS STRING)) ELSE cell.text END"
     )
     repeat = Window.partitionBy("file_id", "base").orderBy("pos0")
-    return (
+    named = (
         exploded.withColumn("base", base)
         .withColumn("seen", F.row_number().over(repeat) - 1)
         .withColumn(
@@ -100,10 +101,16 @@ def header_cells(profiles: DataFrame) -> DataFrame:
         .withColumn("clean_name", normalize_name_udf(F.col("raw_header")))
         .select("file_id", (F.col("pos0") + 1).alias("position"), "raw_header", "clean_name")
     )
+    if labels is None:
+        return named
+    given = labels.where("canonical IS NOT NULL").groupBy("raw_header").agg(F.min("canonical").alias("canonical"))
+    return named.join(bounded_broadcast(given), "raw_header", "left").select(
+        "file_id", "position", "raw_header", F.coalesce("canonical", "clean_name").alias("clean_name")
+    )
 
 
 def file_layouts(sheet_rows: DataFrame, contract: Contract = BIRTHS,
-                 sheet: str = BIRTHS_SHEET) -> DataFrame:
+                 sheet: str = BIRTHS_SHEET, labels: DataFrame | None = None) -> DataFrame:
     """One row per births sheet with its layout and contract facts.
 
     Columns: file_id, ingest_date, last_row, n_columns, raw_columns, columns,
@@ -112,7 +119,7 @@ def file_layouts(sheet_rows: DataFrame, contract: Contract = BIRTHS,
     contract and record-number column.
     """
     profiles = _file_profiles(sheet_rows, sheet)
-    names = header_cells(profiles).groupBy("file_id").agg(
+    names = header_cells(profiles, labels).groupBy("file_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "raw_header", "clean_name"))).alias("h")
     )
     layout = profiles.join(names, "file_id", "left").select(
@@ -218,12 +225,12 @@ class BirthsSheets:
     join of data rows reads them, and the next job makes its own.
     """
 
-    def __init__(self, sheet_rows: DataFrame, contract: Contract = BIRTHS):
+    def __init__(self, sheet_rows: DataFrame, contract: Contract = BIRTHS, labels: DataFrame | None = None):
         self.contract = contract
         self.sheet_rows = sheet_rows
         self.stored_rows = births_rows(sheet_rows)
         self.rows = once(self.stored_rows)
-        self.layouts = file_layouts(sheet_rows, contract).transform(saved)
+        self.layouts = file_layouts(sheet_rows, contract, labels=labels).transform(saved)
         self.n_files = self.layouts.count()
 
     def data(self, layouts: DataFrame | None = None) -> DataFrame:
