@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from natalflow.contract import BIRTHS, BIRTHS_SHEET
-from natalflow.operators import gold, headers, raw, records, reports
+from natalflow.operators import forecast, gold, headers, neonatal, raw, records, release, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, recovery, refine, warehouse
+from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, recovery, refine, requests, star_schema, warehouse
 from natalflow.sources import workbook
 from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
@@ -564,3 +564,42 @@ def recover_rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "header_labels"), base, new_work_dir(spark, "quarantine"),
     )
     return refine.read_silver(spark, base) if dates else spark.createDataFrame([], refine.SILVER_SCHEMA).drop("extras")
+
+
+def stream_decode_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode workbooks into sheet rows as they land in the raw zone."""
+    configure(spark)
+    work = new_work_dir(spark, "stream-decode")
+    streams.decode_landed_files(streams.table_stream(spark, data_dir, "landed_files"), work)
+    return streams.decoded_rows(spark, work)
+
+
+def run_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every landing and refining request; how each ended, and why if it failed."""
+    configure(spark)
+    return requests.run_all_requests(
+        spark, read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "source_files"),
+        read_table(spark, data_dir, "raw_zone"), read_table(spark, data_dir, "sheet_rows"), new_work_dir(spark, "requests"),
+    )
+
+
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load published births as facts with three dimensions; the facts read through them."""
+    base = new_work_dir(spark, "star")
+    star_schema.load_star_schema(spark, _silver(spark, data_dir), _municipalities(spark, data_dir), base)
+    return star_schema.read_births(spark, base)
+
+
+def anonymized_births_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of at least ten births, in as much detail as that allows."""
+    return release.released_groups(release.assign_levels(_silver(spark, data_dir), _municipalities(spark, data_dir)))
+
+
+def nowcast_births_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported births per month and how many are expected once late reports are in."""
+    return forecast.expected_births(_silver(spark, data_dir))
+
+
+def neonatal_risk_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of low birth weight and of preterm births per year and department."""
+    return neonatal.risk_indicators(_silver(spark, data_dir), _municipalities(spark, data_dir))

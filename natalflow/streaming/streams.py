@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from natalflow.contract import BIRTHS, BIRTHS_SHEET
 from natalflow.functions import cells as C
 from natalflow.functions.text import utc_date
-from natalflow.operators.batches import Batches, committed_workbooks, judgement
+from natalflow.operators.batches import Batches, committed_workbooks, is_workbook_name, judgement
 from natalflow.operators.cleaning import FLAG_NAMES, clean_births_rows, typed_columns
 from natalflow.operators.gold import with_codes
 from natalflow.operators.sheets import BirthsSheets, contract_cells, row_is_nonempty
 from natalflow.plans import landing, refine
 from natalflow.plans.storage import Storage
 from natalflow.session import saved
+from natalflow.sources import workbook
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -114,6 +115,48 @@ def stream_land_arriving_files(spark: SparkSession, source_folder: str, raw_zone
     return _read_or_empty(spark, log, LANDED_DDL).drop("epoch").dropDuplicates(["file_id"])
 
 
+# ------------------------------------------------------------------ decoding
+
+
+DECODED_DDL = (
+    "file_id bigint, ingest_date date, sheet_name string, row_num bigint, "
+    "cells array<struct<kind: string, text: string>>, problem string"
+)
+
+
+def decode_landed_files(landed: DataFrame, work: str) -> None:
+    """Decode the workbooks of a stream of landed files (file_id, ingest_date, file_name, content, marker).
+
+    Each micro-batch becomes the partition `<work>/decoded/epoch=N`, staged and swapped in with its
+    marker.  Files and their partition stand or fall together: a batch that is replayed after a
+    stop is skipped if its partition is complete, and decoded afresh if it isn't.  No earlier rows
+    are read.  Uncommitted files and other names than workbooks' are passed over.
+    """
+    spark = landed.sparkSession
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        storage = Storage(spark, f"{work}/decoded")
+        if storage.has_marker(storage.path(f"epoch={epoch}")):
+            return
+        files = batch.where(F.col("marker") & is_workbook_name(F.col("file_name")))
+        rows = workbook.decode_stored_rows(files).join(files.select("file_id", "ingest_date"), "file_id")
+        staged = storage.new_staging()
+        rows.select("file_id", "ingest_date", "sheet_name", "row_num", "cells", "problem").write.parquet(staged)
+        storage.swap_in(staged, f"epoch={epoch}")
+
+    run_available(landed, handle, f"{work}/checkpoints/decode", "decode_landed_files")
+
+
+def decoded_rows(spark: SparkSession, work: str) -> DataFrame:
+    """Sheet rows decoded so far, ready for refining: file_id, ingest_date, sheet_name, row_num, cells."""
+    return _read_or_empty(spark, f"{work}/decoded", DECODED_DDL).where("problem IS NULL").drop("problem", "epoch")
+
+
+def undecoded_files(spark: SparkSession, work: str) -> DataFrame:
+    """Workbooks that couldn't be decoded: file_id, ingest_date and the problem."""
+    return _read_or_empty(spark, f"{work}/decoded", DECODED_DDL).where("problem IS NOT NULL").select("file_id", "ingest_date", "problem")
+
+
 # ------------------------------------------------------------------ refining
 
 
