@@ -17,7 +17,7 @@ from natalflow.operators import forecast, gold, headers, neonatal, raw, records,
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, recovery, refine, requests, star_schema, warehouse
+from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, record_table, recovery, refine, requests, star_schema, warehouse
 from natalflow.sources import workbook
 from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
@@ -412,14 +412,22 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.record_versions(_sheets(spark, data_dir), read_table(spark, data_dir, "raw_zone"))
 
 
+def _record_table(spark: SparkSession, data_dir: str) -> str:
+    """A fresh table of records with every committed batch merged into it."""
+    base = new_work_dir(spark, "records")
+    dates = [r[0] for r in read_table(spark, data_dir, "raw_zone").where("marker").select("ingest_date").distinct().collect()]
+    record_table.merge_batches(spark, _versions(spark, data_dir), dates, base)
+    return base
+
+
 def births_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record number: its latest committed report."""
-    return records.upsert_snapshot(_versions(spark, data_dir))
+    return record_table.current_snapshot(spark, _record_table(spark, data_dir))
 
 
 def record_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity history of each record's tracked values across batches."""
-    return records.history_versions(_versions(spark, data_dir))
+    return record_table.record_history(spark, _record_table(spark, data_dir))
 
 
 def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
