@@ -11,9 +11,13 @@ appended as a new version, and readers take the latest version per key.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from natalflow.contract import BIRTHS, BIRTHS_SHEET
 from natalflow.functions import cells as C
@@ -328,32 +332,57 @@ def stream_file_validation_alerts(spark: SparkSession, folder: str, work: str) -
     return alerts.join(latest_epoch, ["file_id", "epoch"]).select("file_id", "ingest_date", "rules")
 
 
-COUNTED_DDL = "file_id bigint, ingest_date date, row_num bigint, nonempty boolean, epoch long"
+FILE_ROWS = "file_id bigint, ingest_date date, rows bigint"
+#: What is known of a births sheet: the row numbers seen, as first and last of each unbroken run, and the last row with content.
+FILE_STATE = "firsts array<bigint>, lasts array<bigint>, last_row bigint"
+
+
+def merged_runs(numbers: np.ndarray, firsts: list[int], lasts: list[int]) -> tuple[list[int], list[int]]:
+    """Runs of consecutive numbers, from single numbers in any order and earlier runs; repeated ones count once."""
+    starts, ends = np.concatenate([firsts, numbers]).astype(np.int64), np.concatenate([lasts, numbers]).astype(np.int64)
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.concatenate([[True], starts[1:] > ends[:-1] + 1])
+    return starts[new].tolist(), ends[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(ends) - 1]])].tolist()
+
+
+def count_file_rows(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Data rows of one births sheet so far: those after the header, up to the last row with content."""
+    firsts, lasts, last_row = state.get if state.exists else ([], [], 1)
+    day = None
+    for part in parts:
+        firsts, lasts = merged_runs(part["row_num"].to_numpy(), firsts, lasts)
+        last_row = max([last_row, *part["row_num"][part["nonempty"]]])
+        day = part["ingest_date"].iloc[0]
+    state.update((list(firsts), list(lasts), int(last_row)))
+    rows = sum(max(0, min(last, last_row) - max(first, 2) + 1) for first, last in zip(firsts, lasts))
+    yield pd.DataFrame({"file_id": [key[0]], "ingest_date": [day], "rows": [rows]})
 
 
 def stream_weekly_births_windows(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Births data rows per 7-day ingest window starting on Monday."""
-    rows_path = f"{work}/rows"
+    """Births data rows per weekly ingest window, as sheet rows arrive in a table."""
+    return weekly_births_windows(table_stream(spark, folder, "sheet_rows"), work)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        births = batch.where(F.col("sheet_name") == BIRTHS_SHEET).select(
-            "file_id", "ingest_date", "row_num", row_is_nonempty("cells").alias("nonempty")
-        )
-        _append(births, rows_path, epoch)
 
-    run_available(_deduplicated_rows(spark, folder), handle, f"{work}/checkpoints/weekly",
-                  "weekly_births_windows")
-    rows = _read_or_empty(spark, rows_path, COUNTED_DDL).dropDuplicates(["file_id", "row_num"])
-    last = rows.groupBy("file_id").agg(
-        F.coalesce(F.max(F.when((F.col("row_num") > 1) & F.col("nonempty"), F.col("row_num"))), F.lit(1)).alias("last_row")
-    )
-    data = rows.join(last, "file_id").where(
-        (F.col("row_num") > 1) & (F.col("row_num") <= F.col("last_row"))
+def weekly_births_windows(sheet_rows: DataFrame, work: str) -> DataFrame:
+    """Take in what a stream of sheet rows has, and count data rows per 7-day ingest window starting on Monday.
+
+    The stream's state is a few numbers per file, which also tell repeated rows, so a micro-batch
+    reads its own rows and the state of their files.  It stores a new count for each of these."""
+    counts_path = f"{work}/counts"
+    births = sheet_rows.where(F.col("sheet_name") == BIRTHS_SHEET).select(
+        "file_id", "ingest_date", "row_num", row_is_nonempty("cells").alias("nonempty")
     )
+    counts = births.groupBy("file_id").applyInPandasWithState(count_file_rows, FILE_ROWS, FILE_STATE, "update", "NoTimeout")
+    query = counts.writeStream.queryName("weekly_births_windows").outputMode("update").trigger(availableNow=True)
+    query.option("checkpointLocation", f"{work}/checkpoints/weekly").foreachBatch(
+        lambda batch, epoch: _append(batch, counts_path, epoch)
+    ).start().awaitTermination()
+    latest = _read_or_empty(sheet_rows.sparkSession, counts_path, f"{FILE_ROWS}, epoch long").groupBy("file_id").agg(
+        F.max_by(F.struct("ingest_date", "rows"), "epoch").alias("file")
+    ).select("file.*").where("rows > 0")
     monday = F.date_sub(F.col("ingest_date"), (F.dayofweek("ingest_date") + 5) % 7)
-    return data.groupBy(monday.alias("window_start")).agg(
-        F.count("*").alias("rows"), F.countDistinct("file_id").alias("files")
-    )
+    return latest.groupBy(monday.alias("window_start")).agg(F.sum("rows").alias("rows"), F.count("*").alias("files"))
 
 
 FILE_COUNTS_DDL = "file_id bigint, muni_code string, births bigint, epoch long"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+from helpers import SHEET_ROWS_DDL, n, sheet
 from natalflow import jobs
 from natalflow.session import read_table
 from natalflow.streaming import streams
@@ -63,3 +65,20 @@ def test_municipality_counts_stream_equals_batch(spark, sf0001):
     for r in coded.collect():
         batch[r["muni_code"]] = batch.get(r["muni_code"], 0) + r["count"]
     assert streamed == batch
+
+
+def test_weekly_windows_grow_over_micro_batches(spark, scratch):
+    """Rows that come late, again, or after a restart; all of them are made up for the test."""
+    rows = sheet(1, "2024-05-01", ["ano"], [[n("1")], [None], [n("2")], [], []]) + sheet(2, "2024-05-05", ["ano"], [[n("1")], []]) + sheet(3, "2024-05-06", ["ano"], [[]])
+    parts = [rows[4:7], rows[:3] + rows[:1], rows[3:6] + rows[7:]]
+    for part in parts:
+        spark.createDataFrame(part, SHEET_ROWS_DDL).coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        if part is not parts[0]:
+            stream = spark.readStream.schema(SHEET_ROWS_DDL).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/rows")
+            got = streams.weekly_births_windows(stream, f"{scratch}/work").collect()
+    assert [(str(r.window_start), r.rows, r.files) for r in got] == [("2024-04-29", 4, 2)]
+
+
+def test_runs_of_row_numbers():
+    assert streams.merged_runs(np.array([5, 1, 2, 5, 9]), [], []) == ([1, 5, 9], [2, 5, 9])
+    assert streams.merged_runs(np.array([3, 4, 20]), [1, 5, 10], [2, 8, 12]) == ([1, 10, 20], [8, 12, 20])
