@@ -526,13 +526,13 @@ def load_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver, then load the published partitions into a warehouse table."""
     configure(spark)
     base = _silver_base(spark)
-    refine.refine_all_batches(
+    report = refine.refine_all_batches(
         spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"), base
     )
     location = new_work_dir(spark, "warehouse")
     table = "births_silver_" + location.rsplit("-", 1)[-1]
     silver = refine.read_silver(spark, base, with_extras=True)
-    return warehouse.load_catalog_table(spark, silver, table, location)
+    return warehouse.load_catalog_table(spark, silver, table, location, report.passed_dates)
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

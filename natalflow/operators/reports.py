@@ -404,10 +404,9 @@ def schema_drift_by_batch(batches: Batches) -> DataFrame:
     )
 
 
-def batch_summary(batches: Batches) -> DataFrame:
-    """Per passing batch: rows published, and its columns in order of first
-    appearance (files by ascending file_id, then position), unnamed dropped."""
-    passed = batches.outcomes().where(F.col("passed")).select("ingest_date", "n_rows")
+def batch_columns(batches: Batches) -> DataFrame:
+    """Per date, the data columns of its usable sheets in order of first appearance (files by
+    ascending file_id, then position), unnamed ones dropped: ingest_date, cols."""
     names = batches.layouts.select(
         "ingest_date", "file_id", F.posexplode("columns").alias("pos0", "name")
     ).where(
@@ -417,10 +416,15 @@ def batch_summary(batches: Batches) -> DataFrame:
     first_seen = names.groupBy("ingest_date", "name").agg(
         F.min(F.struct("file_id", "pos0")).alias("first")
     )
-    ordered = first_seen.groupBy("ingest_date").agg(
+    return first_seen.groupBy("ingest_date").agg(
         F.sort_array(F.collect_list(F.struct("first", "name"))).alias("cols")
     ).select("ingest_date", F.col("cols.name").alias("cols"))
-    return passed.join(ordered, "ingest_date", "left").select(
+
+
+def batch_summary(batches: Batches) -> DataFrame:
+    """Per passing batch: rows published, and its columns (see `batch_columns`)."""
+    passed = batches.outcomes().where(F.col("passed")).select("ingest_date", "n_rows")
+    return passed.join(batch_columns(batches), "ingest_date", "left").select(
         "ingest_date",
         "n_rows",
         F.coalesce(F.size("cols"), F.lit(0)).cast("long").alias("n_cols"),

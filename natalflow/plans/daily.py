@@ -20,7 +20,7 @@ def scheduled_daily_run(spark: SparkSession, run_requests: DataFrame, source_fil
     `<work_base>/silver`.  Returns one row per distinct resolved refine date:
     ingest_date, requests, committed (the raw zone holds a committed file
     that day) and passed (the batch would publish).  Requests with an
-    unresolvable date are left out and reported by `failed_requests`.
+    unresolvable date are left out; `plans.requests` reports every request.
     """
     landing.land_requested_files(spark, run_requests, source_files, raw_zone, f"{work_base}/raw")
     refine_reqs = resolve_ingest_dates(run_requests).where(F.col("job") == "refine")
@@ -49,10 +49,3 @@ def scheduled_daily_run(spark: SparkSession, run_requests: DataFrame, source_fil
             (F.coalesce("committed", F.lit(False)) & F.coalesce("passed", F.lit(False))).alias("passed"),
         )
     )
-
-
-def failed_requests(run_requests: DataFrame) -> DataFrame:
-    """Requests whose date text cannot be resolved: request_id, job, reason."""
-    return resolve_ingest_dates(run_requests).where(~F.col("valid")).select(
-        "request_id", "job", F.lit("invalid_date").alias("reason")
-    )

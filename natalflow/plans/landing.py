@@ -42,6 +42,10 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# Requests that failed, one folder for each run, beside the dated partitions.
+FAILED = "_failed_requests"
+FAILED_DDL = "request_id bigint, reason string, failed_at timestamp"
+
 
 @dataclass
 class LandingPlan:
@@ -178,15 +182,26 @@ def land_requested_files(spark: SparkSession, run_requests: DataFrame, source_fi
 
     Names already committed in the given catalog `raw_zone` or in the raw
     table at `raw_base` are skipped, so a re-run with unchanged inputs lands
-    nothing.
+    nothing.  Requests that fail stop no other; they are kept with their reason
+    beside the raw table (see `failed_requests`).
     """
     committed = committed_names(raw_zone).unionByName(raw_catalog(spark, raw_base)).distinct()
     plan = plan_landing(run_requests, source_files, committed)
     plan.landed = plan.landed.transform(saved)
     write_landed(spark, plan, source_files, raw_base)
+    failed = Storage(spark, raw_base).path(FAILED, uuid.uuid4().hex)
+    plan.failed.withColumn("failed_at", F.current_timestamp()).write.parquet(failed)
+    plan.failed = spark.read.schema(FAILED_DDL).parquet(failed).drop("failed_at")
     return plan
 
 
+def failed_requests(spark: SparkSession, raw_base: str) -> DataFrame:
+    """Requests that failed in any landing into `raw_base`: request_id, reason, failed_at."""
+    storage = Storage(spark, raw_base)
+    runs = [storage.path(FAILED, name) for name in Storage(spark, storage.path(FAILED)).list_dirs()]
+    return spark.read.schema(FAILED_DDL).parquet(*runs) if runs else spark.createDataFrame([], FAILED_DDL)
+
+
 def read_raw(spark: SparkSession, raw_base: str) -> DataFrame:
     """Committed rows of a raw table written by this module."""
     storage = Storage(spark, raw_base)
@@ -199,7 +214,7 @@ def read_raw(spark: SparkSession, raw_base: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).option("basePath", storage.base).parquet(*committed)
 
 
-__all__ = ["LandingPlan", "RAW_SCHEMA", "land_requested_files", "partition_name", "plan_landing",
+__all__ = ["LandingPlan", "RAW_SCHEMA", "failed_requests", "land_requested_files", "partition_name", "plan_landing",
            "raw_catalog", "read_raw", "write_landed"]
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from natalflow.operators.batches import SILVER_COLUMNS, Batches
 from natalflow.operators.cleaning import typed_columns
+from natalflow.operators.reports import batch_columns
 from natalflow.operators.sheets import BirthsSheets
 from natalflow.plans.storage import MARKER, Storage, partition_name
 
@@ -61,6 +62,7 @@ class RefineReport:
 
     outcomes: list[dict] = field(default_factory=list)
     published: dict = field(default_factory=dict)  # ingest_date -> rows written
+    columns: dict = field(default_factory=dict)  # ingest_date -> names of the data columns it brought
 
     @property
     def passed_dates(self) -> list[dt.date]:
@@ -120,6 +122,14 @@ def publish(spark: SparkSession, rows: DataFrame, silver_base: str,
     return published
 
 
+def _report(batches: Batches, judged: DataFrame) -> RefineReport:
+    """Outcomes of all judged dates, and the columns of those that pass."""
+    outcomes = [r.asDict() for r in judged.select("ingest_date", "passed", "reason", "n_files", "n_data_rows").collect()]
+    passed = {o["ingest_date"] for o in outcomes if o["passed"]}
+    columns = {r["ingest_date"]: r["cols"] for r in batch_columns(batches).collect() if r["ingest_date"] in passed}
+    return RefineReport(outcomes=outcomes, columns=columns)
+
+
 def _expected_rows(report: RefineReport) -> dict:
     return {o["ingest_date"]: o["n_data_rows"] for o in report.outcomes if o["passed"]}
 
@@ -139,8 +149,7 @@ def refine_batch(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame
     if batches.n_workbooks == 0:
         raise BatchNotFound(f"no committed raw workbook for ingest_date={d}")
     judged = judge(batches)
-    report = RefineReport(outcomes=[r.asDict() for r in judged.select(
-        "ingest_date", "passed", "reason", "n_files", "n_data_rows").collect()])
+    report = _report(batches, judged)
     if not report.passed_dates:
         if strict:
             raise BatchRejected(d, report.outcomes[0]["reason"])
@@ -155,8 +164,7 @@ def refine_all_batches(spark: SparkSession, sheet_rows: DataFrame, raw_zone: Dat
     """Refine every committed date; publish those that pass, each on its own."""
     batches = Batches(BirthsSheets(sheet_rows), raw_zone)
     judged = judge(batches)
-    report = RefineReport(outcomes=[r.asDict() for r in judged.select(
-        "ingest_date", "passed", "reason", "n_files", "n_data_rows").collect()])
+    report = _report(batches, judged)
     report.published = publish(
         spark, silver_rows(batches, judged), silver_base, report.passed_dates, _expected_rows(report)
     )
