@@ -39,14 +39,15 @@ def judged_rows(batches: Batches) -> DataFrame:
     """Cleaned rows of the usable files, each with the first rule that it breaks or null.
 
     Types are decided over all of these rows.  A fraction counts in an integer column whose
-    values are all numbers, as elsewhere it is text and gets truncated.
+    values are all numbers, as elsewhere it is text and gets truncated.  The rows are written
+    before they are judged, so each value is read from its cell once.
     """
     contract = batches.contract
     types = batches.judged().select("ingest_date", *[f"t_{c}" for c in typed_columns(contract)])
     rows = batches.cells(extra_values().alias("extras")).join(broadcast_within(types, batches.n_workbooks), "ingest_date")
     classed = with_value_classes(rows, contract.integer_columns, contract)
     fraction = " OR ".join(f"coalesce(t_{c} = '{C.DOUBLE}' AND k_{c} = {C.FRACTION_NUMBER}, false)" for c in contract.integer_columns)
-    values = classed.select("ingest_date", "file_id", "row_num", *clean_values(contract), "extras", F.expr(fraction).alias("fraction"))
+    values = saved(classed.select("ingest_date", "file_id", "row_num", *clean_values(contract), "extras", F.expr(fraction).alias("fraction")), "rejected-rows")
     rule = F.when(F.col("fraction"), "fraction_in_integer")
     for name, lo, hi in contract.ranges:
         rule = rule.when(~F.col(name).between(lo, hi), f"{name}_range")
@@ -66,7 +67,7 @@ def recover_rejected(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataF
     rejected = saved(outcomes.where("NOT passed").select("ingest_date"), "rejected-dates")
     batches = Batches(BirthsSheets(sheet_rows, labels=header_labels), raw_zone, rejected)
     batches.layouts = batches.layouts.where(F.size("missing") == 0)
-    rows = saved(judged_rows(batches), "judged-rows")
+    rows = judged_rows(batches)
     left = {r["ingest_date"]: r["n"] for r in rows.where("rule IS NULL").groupBy("ingest_date").agg(F.count("*").alias("n")).collect()}
     if left:
         refine.publish(spark, rows.where("rule IS NULL").drop("rule"), silver_base, sorted(left), left)
