@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from natalflow.contract import BIRTHS, BIRTHS_SHEET
-from natalflow.operators import forecast, gold, headers, neonatal, raw, records, release, reports
+from natalflow.operators import forecast, gold, headers, monitoring, neonatal, raw, records, release, reports
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
@@ -611,3 +611,18 @@ def nowcast_births_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def neonatal_risk_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of low birth weight and of preterm births per year and department."""
     return neonatal.risk_indicators(_silver(spark, data_dir), _municipalities(spark, data_dir))
+
+
+def value_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published date and column, how far its values are from those of earlier dates."""
+    return monitoring.value_drift(_silver(spark, data_dir))
+
+
+def hospital_reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital and month: workbooks sent and published, births, and months of silence."""
+    return monitoring.hospital_completeness(_batches(spark, data_dir), read_table(spark, data_dir, "raw_zone"))
+
+
+def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of workbooks that report some of the same births."""
+    return monitoring.overlapping_workbooks(_sheets(spark, data_dir), read_table(spark, data_dir, "raw_zone"))
