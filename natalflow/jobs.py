@@ -17,7 +17,7 @@ from natalflow.operators import forecast, gold, headers, monitoring, neonatal, r
 from natalflow.operators.batches import Batches
 from natalflow.operators.cleaning import clean_births_rows as _clean_births_rows
 from natalflow.operators.sheets import BirthsSheets
-from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, record_table, recovery, refine, requests, star_schema, warehouse
+from natalflow.plans import daily, from_sources, full_width, gold_layer, landing, record_table, recovery, refine, requests, star_schema, unified, warehouse
 from natalflow.sources import workbook
 from natalflow.streaming import streams
 from natalflow.session import configure, new_work_dir, read_table, work_root
@@ -626,3 +626,13 @@ def hospital_reporting_completeness(spark: SparkSession, data_dir: str) -> DataF
 def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of workbooks that report some of the same births."""
     return monitoring.overlapping_workbooks(_sheets(spark, data_dir), read_table(spark, data_dir, "raw_zone"))
+
+
+def unify_full_width_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every passing date with all its columns, then all dates as one table; its columns."""
+    configure(spark)
+    base = _silver_base(spark)
+    full_width.publish_full_width(
+        spark, read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "raw_zone"), base
+    )
+    return unified.unify(spark, base, new_work_dir(spark, "unified"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from natalflow.functions import cells as C
 from natalflow.operators.batches import SILVER_COLUMNS, Batches, extra_values
-from natalflow.operators.cleaning import clean_values, typed_columns, with_value_classes
+from natalflow.operators.cleaning import clean_values, record_id, typed_columns, with_value_classes
 from natalflow.operators.sheets import BirthsSheets, broadcast_within
 from natalflow.plans import refine
 from natalflow.plans.storage import Storage, partition_name
@@ -47,11 +47,11 @@ def judged_rows(batches: Batches) -> DataFrame:
     rows = batches.cells(extra_values().alias("extras")).join(broadcast_within(types, batches.n_workbooks), "ingest_date")
     classed = with_value_classes(rows, contract.integer_columns, contract)
     fraction = " OR ".join(f"coalesce(t_{c} = '{C.DOUBLE}' AND k_{c} = {C.FRACTION_NUMBER}, false)" for c in contract.integer_columns)
-    values = saved(classed.select("ingest_date", "file_id", "row_num", *clean_values(contract), "extras", F.expr(fraction).alias("fraction")), "rejected-rows")
+    values = saved(classed.select("ingest_date", "file_id", "row_num", *clean_values(contract), "extras", record_id(contract).alias("record_id"), F.expr(fraction).alias("fraction")), "rejected-rows")
     rule = F.when(F.col("fraction"), "fraction_in_integer")
     for name, lo, hi in contract.ranges:
         rule = rule.when(~F.col(name).between(lo, hi), f"{name}_range")
-    return values.select(*SILVER_COLUMNS, "extras", rule.alias("rule"))
+    return values.select(*SILVER_COLUMNS, "extras", "record_id", rule.alias("rule"))
 
 
 def recover_rejected(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame, header_labels: DataFrame,

@@ -21,6 +21,7 @@ from natalflow.operators.batches import SILVER_COLUMNS, Batches
 from natalflow.operators.cleaning import typed_columns
 from natalflow.operators.reports import batch_columns
 from natalflow.operators.sheets import BirthsSheets
+from natalflow.plans.exclusions import excluded, without_excluded
 from natalflow.plans.storage import MARKER, Storage, partition_name
 
 SILVER_SCHEMA = T.StructType(
@@ -87,7 +88,7 @@ def silver_rows(batches: Batches, judged: DataFrame) -> DataFrame:
     passing = judged.where(F.col("passed")).select(
         "ingest_date", *[f"t_{c}" for c in typed_columns(batches.contract)]
     )
-    return batches.silver(passing=passing).select(*SILVER_COLUMNS, "extras")
+    return batches.silver(with_record_id=True, passing=passing).select(*SILVER_COLUMNS, "extras", "record_id")
 
 
 def publish(spark: SparkSession, rows: DataFrame, silver_base: str,
@@ -96,9 +97,14 @@ def publish(spark: SparkSession, rows: DataFrame, silver_base: str,
 
     `expected` (rows per date, from the judgement) is checked against the row
     count observed while writing, so no extra pass is needed; without it the
-    staged files are counted.  Returns rows written per date.
+    staged files are counted.  Births that were erased from the table are
+    left out by their `record_id`, which isn't written itself.  Returns rows
+    written per date.
     """
     storage = Storage(spark, silver_base)
+    if excluded(spark, silver_base) is not None:
+        rows, expected = without_excluded(rows, silver_base), None
+    rows = rows.drop("record_id")
     staged = storage.new_staging()
     obs = Observation("silver_write")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("ingest_date").parquet(staged)

@@ -203,7 +203,7 @@ def refine_by_arrival(batches: Batches, arrivals: DataFrame) -> DataFrame:
     )
     keep = arrived.join(types, "ingest_date").where(F.col("k") <= F.col("k_best")).select("file_id")
     passing = types.drop("k_best").transform(saved)
-    rows = batches.silver(passing=passing)
+    rows = batches.silver(with_record_id=True, passing=passing)
     return rows.join(keep, "file_id", "left_semi"), passing.select("ingest_date")
 
 
@@ -230,7 +230,7 @@ def stream_refine_committed_batches(spark: SparkSession, raw_folder: str, sheet_
         # Passing dates include header-only batches, which publish no rows.
         dates = sorted(r[0] for r in passing.collect())
         if dates:
-            refine.publish(spark, rows.select(*refine.SILVER_SCHEMA.fieldNames()), silver_base, dates)
+            refine.publish(spark, rows.select(*refine.SILVER_SCHEMA.fieldNames(), "record_id"), silver_base, dates)
 
     run_available(table_stream(spark, raw_folder, "raw_zone"), handle,
                   f"{work}/checkpoints/refine", "refine_committed_batches")
