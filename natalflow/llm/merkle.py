@@ -1,14 +1,14 @@
 """Fingerprints of texts as Merkle trees, so that equality and the place of an edit show without the texts.
 
-A text has sections (parted by blank lines) and a section has paragraphs (lines).  A paragraph's
-digest is that of its text, a section's is made from its paragraphs' digests, and the root stands
-for the whole text.  Equal roots mean equal texts; where two trees differ, only the branches with
+A text has sections (each ends with its blank lines) and a section has paragraphs (lines).  A
+paragraph's digest is that of its text, a section's is made from its paragraphs' digests, and the
+root from the sections'.  Equal roots mean equal texts; where two trees differ, only the branches with
 other digests hold edits.  Besides, short digests of runs of about five words tell how much of two
-texts is alike.  A run begins at a word with a certain first letter and not after a count of words,
-so an added word changes one run and not all that follow; line breaks count as spaces.
+texts is alike.  A run begins at a word whose hash says so and not after a count of words, so in
+any script an added word changes one run and not all that follow; line breaks count as spaces.
 
-A fingerprint is the tree as text: `root:section/section:leaf.leaf`, a section being
-`digest=paragraph,paragraph`.
+A fingerprint is the tree as text: `root:section/section:leaves`, a section being
+`digest=paragraph,paragraph` and a leaf eight characters.
 """
 
 from __future__ import annotations
@@ -18,22 +18,33 @@ from pyspark.sql import functions as F
 
 from natalflow.session import saved
 
-#: A word and those after it up to one that begins a leaf, 24 at most; what has no white space is cut every 40 characters.
-LEAF = r"\S{1,40}+ ?+(?:(?![ailAILατΑΤиспИСП])\S{1,40}+ ?+){0,23}+"
-BLANK_LINE = r"\n[ \t\r\f]*\n\s*"
+#: What leaves are made of: words, and the characters of longer runs without white space.
+UNIT = r"\S{1,40}+(?!\S)|\S"
+#: Share of the words, and of single characters, that begin a leaf: one in so many.
+WORDS, CHARACTERS = 5, 16
+#: A unit and those after it up to one that begins a leaf (it is marked), 24 at most.
+LEAF = r"\S++ ?+(?:(?!\x01)\S++ ?+){0,23}+"
+SECTION = r"(?s).+?(?:\n[ \t\r\f]*\n\s*|\z)"
 
 
-def fingerprint(text: Column) -> Column:
-    """The tree of a whole text; null counts as empty."""
-    digest = lambda part: F.left(F.sha2(part, 256), F.lit(16))
+def leaves(text: Column) -> Column:
+    """Digests of 32 bits of the runs that a text consists of, in order, as one string."""
+    begins = lambda unit: F.pmod(F.xxhash64(unit), F.when(F.length(unit) > 1, WORDS).otherwise(CHARACTERS)) == 0
+    marked = F.transform(F.regexp_extract_all(text, F.lit(UNIT), F.lit(0)), lambda unit: F.when(begins(unit), F.concat(F.lit("\x01"), unit)).otherwise(unit))
+    runs = F.regexp_extract_all(F.array_join(marked, " "), F.lit(LEAF), F.lit(0))
+    return F.array_join(F.transform(runs, lambda run: F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(F.rtrim(run)), 32)), 8, "0")), "")
 
-    def section(part: Column) -> Column:
-        paragraphs = F.array_join(F.transform(F.split(part, "\n"), digest), ",")
-        return F.concat(digest(paragraphs), F.lit("="), paragraphs)
 
+def fingerprint(text: Column) -> Column:
+    """The tree of a whole text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    leaves = F.transform(F.regexp_extract_all(F.regexp_replace(text, r"\s+", " "), F.lit(LEAF), F.lit(0)), lambda leaf: F.hex(F.shiftrightunsigned(F.xxhash64(leaf), 36)))
-    return F.concat_ws(":", F.sha2(text, 256), F.array_join(F.transform(F.split(text, BLANK_LINE), section), "/"), F.array_join(leaves, "."))
+    paragraphs = F.transform(F.regexp_extract_all(text, F.lit(SECTION), F.lit(0)), lambda part: F.transform(F.split(part, "\n"), lambda line: F.sha2(line, 256)))
+    # The root is made from whole digests; the tree shows 64 bits of each.
+    sections = F.transform(paragraphs, lambda lines: F.struct(F.sha2(F.array_join(lines, ""), 256).alias("digest"), F.transform(lines, lambda line: F.left(line, F.lit(16))).alias("lines")))
+    root = lambda tree: F.sha2(F.array_join(F.transform(tree, lambda part: part["digest"]), ""), 256)
+    shown = lambda tree: F.array_join(F.transform(tree, lambda part: F.concat(F.left(part["digest"], F.lit(16)), F.lit("="), F.array_join(part["lines"], ","))), "/")
+    both = F.transform(F.array(sections), lambda tree: F.concat_ws(":", root(tree), shown(tree)))  # so that sections are made once
+    return F.concat_ws(":", both[0], leaves(text))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -42,7 +53,7 @@ def likeness(one: Column, other: Column) -> Column:
     It is the share of distinct leaves in common or that of leaves equal at their place,
     whichever is larger: the first finds moved text, the second counts repeated text in full.
     """
-    a, b = (F.split(F.substring_index(tree, ":", -1), r"\.") for tree in (one, other))
+    a, b = (F.regexp_extract_all(F.substring_index(tree, ":", -1), F.lit(".{8}"), F.lit(0)) for tree in (one, other))
     known_a, known_b = F.array_distinct(a), F.array_distinct(b)
     common = 2.0 * F.size(F.array_intersect(known_a, known_b)) / (F.size(known_a) + F.size(known_b))
     in_place = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.greatest(F.size(a), F.size(b))

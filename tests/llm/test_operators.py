@@ -116,6 +116,25 @@ def test_an_added_word_or_other_line_breaks_leave_texts_alike(spark):
     assert added > 0.9 and joined > 0.9 and other < 0.4
 
 
+@pytest.mark.parametrize("letters, space", [("abcdefghij", " "), ("0123456789", " "), ("अआइईउऊएऐओऔकखग", " "), ("ابتثجحخدذرز", " "), ("".join(map(chr, range(0x4E00, 0x5200))), "")])
+def test_an_added_word_leaves_texts_of_any_script_alike(spark, letters, space):
+    rng = random.Random(8)
+    words = lambda: ["".join(rng.choice(letters) for _ in range(4)) for _ in range(400)]
+    text, other = space.join(words()), space.join(words())
+    new = "".join(letters[:3]) + space
+    pairs = spark.createDataFrame([(text, new + text), (text, text[:800] + space + new + text[800:]), (text, other)], "a string, b string")
+    front, middle, different = (r[0] for r in pairs.select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))).collect())
+    assert front > 0.9 and middle > 0.9 and different < 0.1
+
+
+def test_every_edit_lies_in_a_branch(spark):
+    text = "a b\n\nc\r\n \n\n  d\ne\n"
+    edits = [text[:i] + new + text[i + cut :] for i in range(len(text) + 1) for new, cut in ((" ", 0), ("\n", 0), ("x", 1), ("", 1)) if i + cut <= len(text)]
+    pairs = spark.createDataFrame([(text, e) for e in edits], "a string, b string").select("*", *[merkle.fingerprint(F.col(c)).alias("f" + c) for c in "ab"])
+    for r in pairs.select("a", "b", (F.split_part("fa", F.lit(":"), F.lit(1)) == F.split_part("fb", F.lit(":"), F.lit(1))).alias("same"), merkle.changed_branches(F.col("fa"), F.col("fb")).alias("changed")).collect():
+        assert r.same == (r.a == r.b) == (not r.changed), r
+
+
 def test_lists_hold_for_their_time(spark):
     day = lambda text: datetime.fromisoformat(text)
     changes = [("bad.org", day("2024-01-10"), True, "block"), ("bad.org", day("2024-03-01"), False, "block"), ("ok.bad.org", day("2024-02-01"), True, "allow"), (None, None, True, "block")]
