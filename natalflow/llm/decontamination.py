@@ -3,7 +3,7 @@
 A spaced seed is the hash of a run of words of which a mask ignores some places.  The masks leave
 out every pair of four groups of places, so wherever two words of a run were substituted, one
 mask sees none of them.  Seeds of the texts are looked up among the benchmark's; around a hit,
-text and item are compared word by word.
+text and item are compared word by word.  Items too short for a seed are looked up whole, by one hash.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalflow.llm.words import WordReader, Words, batches_of, constants, mix
+from natalflow.llm.words import WordReader, Words, batches_of, constants, mix, sequences
 
 SPAN = 12
 #: Places of a run that each mask looks at: two of the groups 0-2, 3-5, 6-8 and 9-11.
 MASKS = [[k for g in pair for k in range(3 * g, 3 * g + 3)] for pair in combinations(range(4), 2)]
 #: A passage is a run of so many words, at most two of them substituted, and whatever such runs cover.
 PASSAGE, SUBSTITUTED = 13, 2
+#: Items of fewer words would recur by chance.
+SHORTEST = 5
 #: Items whose seeds are sent to the tasks at once; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 20_000
 
@@ -46,7 +48,7 @@ class LeakFinder:
     """Looks texts up among the seeds of some benchmark items."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        self.reader = WordReader(fold_case=True, alphanumeric=True)
+        self.reader = WordReader(fold_case=True, alphanumeric=True, ideographs=True)
         self.ids = [i for i, _ in items]
         self.items = self.reader.read(pa.array([t for _, t in items], pa.string()))
         found = [(h, at) for h, at in seeds(self.items)]
@@ -56,6 +58,13 @@ class LeakFinder:
         self.item_of = self.items.row_of_word()
         self.maybe = np.zeros(1 << 22, bool)  # by the first bits: most seeds stop here
         self.maybe[self.keys >> np.uint64(42)] = True
+        sizes = np.diff(self.items.rows)
+        self.short = []  # for each length: the hashes of whole items in order, and the items
+        for size in np.unique(sizes[(sizes >= SHORTEST) & (sizes < SPAN)]).tolist():
+            hashes, at = sequences(self.items, size)
+            whole = sizes[self.item_of[at]] == size
+            order = np.argsort(hashes[whole])
+            self.short.append((size, hashes[whole][order], self.item_of[at][whole][order]))
 
     def candidates(self, words: Words) -> np.ndarray:
         """Distinct (text, item, text word that lies on the item's first word) of all hits."""
@@ -68,6 +77,13 @@ class LeakFinder:
             place = self.places[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
             at, item = np.repeat(at, n), self.item_of[place]
             found.append(np.stack([rows[at], item, at - (place - self.items.rows[item])], axis=1))
+        for size, known, items in self.short:
+            hashes, at = sequences(words, size)
+            lo, hi = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
+            n = hi - lo
+            item = items[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            at = np.repeat(at, n)
+            found.append(np.stack([rows[at], item, at], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
@@ -105,8 +121,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", into:
     """`docs` with an array `into` of the passages that each whole text shares with `benchmark`.
 
     `benchmark` has item_id and text.  A leak names the item, the passage's first word in the text
-    (words are runs of letters and digits, case aside), its words and how many are equal.  Null or
-    empty texts leak nothing, nor do items of under SPAN words, which could recur by chance.
+    (words are runs of letters and digits, case aside, and single Chinese or Japanese characters),
+    its words and how many are equal.  Items of under SPAN words are found where they occur word for
+    word.  Null or empty texts leak nothing, nor do items of under SHORTEST words.
     Texts aren't shuffled: the benchmark goes to them, ITEMS_AT_ONCE items at a time.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")

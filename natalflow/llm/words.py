@@ -57,10 +57,11 @@ class WordReader:
     """Cuts texts into words; `fold_case` hashes A-Z as a-z.
 
     With `alphanumeric`, every ASCII character but letters and digits separates words too.
+    With `ideographs`, each character from U+3000 to U+9FFF is a word, as Chinese and Japanese have no spaces.
     """
 
-    def __init__(self, fold_case: bool = False, alphanumeric: bool = False):
-        self.fold_case, self.alphanumeric = fold_case, alphanumeric
+    def __init__(self, fold_case: bool = False, alphanumeric: bool = False, ideographs: bool = False):
+        self.fold_case, self.alphanumeric, self.ideographs = fold_case, alphanumeric, ideographs
         self._grow(BLOCK_BYTES)
 
     def _grow(self, n: int) -> None:
@@ -109,6 +110,9 @@ class WordReader:
             first = np.zeros(b - a + 1, bool)
             first[firsts[np.searchsorted(firsts, a) : np.searchsorted(firsts, b)] - a] = True
             first[0] = first[b - a] = True
+            if self.ideographs:
+                lead = np.flatnonzero((part >= 0xE3) & (part <= 0xE9))  # of three bytes in UTF-8
+                first[lead] = first[lead + 3] = True
             before = np.concatenate([[False], word[:-1]])
             after = np.concatenate([word[1:], [False]])
             start = np.flatnonzero(word & (~before | first[:-1]))

@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import random
+import re
 import time
 import zipfile
 from datetime import datetime
@@ -96,6 +97,23 @@ def test_changed_passages_are_found(spark):
     assert decontamination.leaked_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    """Against a plain search for the items' words, of which single characters stand for Chinese."""
+    rng = random.Random(5)
+    some = lambda n: [rng.choice("abc") for _ in range(n)]
+    han = "".join(map(chr, rng.sample(range(0x4E00, 0x9FA0), 40)))
+    items = [some(n) for n in (3, 4, 5, 5, 6, 8, 11)] + [list(han[:9]), list(han[5:30])]
+    texts = [" ".join(some(300)) for _ in range(20)] + [" ".join(i) for i in items[:7]] + ["x" + han, han[:8], "y " + han[1:35], "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, (" " if k < 7 else "").join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    want = set()
+    for d, text in enumerate(texts):
+        words = re.findall(r"[a-z0-9]+|[\u3000-\u9fff]", text or "")
+        want |= {(d, k, at, len(i)) for k, i in enumerate(items) if len(i) >= 5 for at in range(len(words)) if words[at : at + len(i)] == i}
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontamination.leaked_passages(docs, benchmark).collect()}
+    assert got == want and {k for _, k, *_ in got} >= {2, 3, 7, 8}
+
+
 def test_fingerprints_tell_equality_and_edits(spark):
     texts = {r.doc_id: r for r in merkle.compare_with_edits(documents(spark)).collect()}
     for i, text in enumerate(TEXTS):
