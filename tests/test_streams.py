@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from helpers import SHEET_ROWS_DDL, n, sheet
+from helpers import CONTRACT_HEADER, SHEET_ROWS_DDL, birth, frames, n, raw_entry, sheet
 from natalflow import jobs
 from natalflow.session import read_table
 from natalflow.streaming import streams
@@ -82,3 +82,16 @@ def test_weekly_windows_grow_over_micro_batches(spark, scratch):
 def test_runs_of_row_numbers():
     assert streams.merged_runs(np.array([5, 1, 2, 5, 9]), [], []) == ([1, 5, 9], [2, 5, 9])
     assert streams.merged_runs(np.array([3, 4, 20]), [1, 5, 10], [2, 8, 12]) == ([1, 10, 20], [8, 12, 20])
+
+
+def test_tables_of_many_files_are_streamed(spark, scratch):
+    """A table may be a folder of files.  The births are made up for the test."""
+    def refined(name, mother):
+        rows, raw = frames(spark, sheet(1, "2024-05-01", CONTRACT_HEADER, [birth(1), birth(2, mother=mother)]), [raw_entry(1, "2024-05-01")])
+        rows.repartition(2).write.parquet(f"{scratch}/{name}/sheet_rows.parquet")
+        raw.write.parquet(f"{scratch}/{name}/raw_zone.parquet")
+        return jobs.stream_refine_committed_batches(spark, f"{scratch}/{name}").collect()
+
+    assert sorted((r.file_id, r.row_num, r.edad_madre) for r in refined("good", 31)) == [(1, 2, 25), (1, 3, 31)]
+    assert [r.rows for r in jobs.stream_weekly_births_windows(spark, f"{scratch}/good").collect()] == [2]
+    assert refined("rejected", 99) == []  # nothing was ever published
