@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from natalflow.functions import cells as C
 from natalflow.operators.batches import Batches
 from natalflow.operators.reports import batch_summary, infer_column_types
-from natalflow.operators.sheets import BirthsSheets, broadcast_within, once
+from natalflow.operators.sheets import BirthsSheets, broadcast_within
 from natalflow.plans.refine import publish_partition
 from natalflow.plans.storage import Storage, partition_name
 from natalflow.session import new_work_dir, saved
@@ -78,8 +78,8 @@ def publish_full_width(spark: SparkSession, sheet_rows: DataFrame, raw_zone: Dat
     batches = Batches(BirthsSheets(sheet_rows), raw_zone)
     schemas = date_schemas(batches)
     layouts = batches.layouts.select("file_id", F.col("ingest_date").alias("day"), "last_row")
-    rows = batches.sheets.stored_rows.join(broadcast_within(layouts, batches.n_workbooks), "file_id")
-    rows = once(rows.where("row_num > 1 AND row_num <= last_row")).select("day", "file_id", "row_num", "cells")
+    rows = batches.sheets.rows.join(broadcast_within(layouts, batches.n_workbooks), "file_id")
+    rows = rows.where("row_num > 1 AND row_num <= last_row").select("day", "file_id", "row_num", "cells").hint("rebalance", "day")
     gathered = new_work_dir(spark, "gathered")
     rows.write.partitionBy("day").parquet(gathered)
     names = batches.layouts.select("file_id", "ingest_date", "columns").transform(saved)

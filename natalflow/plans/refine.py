@@ -81,7 +81,7 @@ def judge(batches: Batches) -> DataFrame:
     as a small local DataFrame, so the write pass does not recompute it."""
     judged = batches.judged()
     rows = judged.collect()
-    return batches.sheets.rows.sparkSession.createDataFrame(rows, judged.schema)
+    return batches.sheets.layouts.sparkSession.createDataFrame(rows, judged.schema)
 
 
 def silver_rows(batches: Batches, judged: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def publish(spark: SparkSession, rows: DataFrame, silver_base: str,
     storage = Storage(spark, silver_base)
     if excluded(spark, silver_base) is not None:
         rows, expected = without_excluded(rows, silver_base), None
-    rows = rows.drop("record_id")
+    # Rows of a date come together, in parts of bounded size: few files, and little to sort at once.
+    rows = rows.drop("record_id").hint("rebalance", "ingest_date")
     staged = storage.new_staging()
     obs = Observation("silver_write")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("ingest_date").parquet(staged)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from helpers import CONTRACT_HEADER, SHEET_ROWS_DDL, birth, sheet
 from natalflow.operators.records import smallest_linked
+from natalflow.operators.sheets import BirthsSheets
 from natalflow.session import work_root
 
 
@@ -15,3 +17,12 @@ def test_long_chains_take_few_rounds(spark):
     found = smallest_linked(spark.createDataFrame(chain, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(1, 201)] + [(301, 300)]
     assert len(made() - before) <= 12
+
+
+def test_only_copied_rows_are_shuffled(spark):
+    rows = sheet(1, "2024-05-01", CONTRACT_HEADER, [birth(i) for i in range(5)])
+    for copies in (0, 2):
+        sheets = BirthsSheets(spark.createDataFrame(rows + rows[2:4] * copies, SHEET_ROWS_DDL))
+        assert sorted(r.row_num for r in sheets.rows.collect()) == [1, 2, 3, 4, 5, 6]
+        plan = sheets.rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
