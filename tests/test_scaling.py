@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from helpers import CONTRACT_HEADER, SHEET_ROWS_DDL, birth, sheet
 from natalflow.operators.records import smallest_linked
-from natalflow.operators.sheets import BirthsSheets
+from natalflow.operators.sheets import BirthsSheets, copied_keys
 from natalflow.session import work_root
 
 
@@ -26,3 +27,10 @@ def test_only_copied_rows_are_shuffled(spark):
         assert sorted(r.row_num for r in sheets.rows.collect()) == [1, 2, 3, 4, 5, 6]
         plan = sheets.rows._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning" not in plan
+
+
+def test_copies_are_found_in_blocks_of_rows(spark):
+    numbers = [*range(1, 300), -1, None]
+    rows = [(f, dt.date(2024, 5, 1), n) for f in (1, 2) for n in numbers] + [(1, dt.date(2024, 5, 1), n) for n in (64, 64, 299, -1, None)]
+    found = copied_keys(spark.createDataFrame(rows, "file_id bigint, ingest_date date, row_num bigint"))
+    assert sorted((r.file_id, r.row_num or 0) for r in found.collect()) == [(1, -1), (1, 0), (1, 64), (1, 299)]
