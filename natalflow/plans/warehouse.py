@@ -27,6 +27,9 @@ def load_catalog_table(spark: SparkSession, silver: DataFrame, table: str, locat
     rows per date read back from the table."""
     rows = silver.select(*SILVER_SCHEMA.fieldNames())
     ordered = rows.select(*[c for c in SILVER_SCHEMA.fieldNames() if c != "ingest_date"], "ingest_date")
+    # A task sorts its rows by date before it writes them.  Silver files unpack to many times their
+    # size, so the rows are first dealt out in parts of bounded size.
+    ordered = ordered.hint("rebalance", "ingest_date")
     if not spark.catalog.tableExists(table):
         ordered.write.partitionBy("ingest_date").option("path", location).saveAsTable(table)
     else:
