@@ -2,8 +2,9 @@
 
 Columns outside the contract differ from date to date, and so may their types.  Each date is
 therefore a table of its own, `<base>/ingest_date=D`, with its own schema; Spark reads them
-together where the schemas agree.  The rows of all passing dates are gathered and freed from copies
-in one pass, divided by date; then every date is written from its part, several at once.
+together where the schemas agree.  One pass frees the rows of all passing dates from copies, reads
+their values and divides them by date; then every date is written from its part with its own
+columns, several at once.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from natalflow.functions import cells as C
 from natalflow.operators.batches import Batches
-from natalflow.operators.reports import batch_summary, infer_column_types
+from natalflow.operators.reports import batch_columns, infer_column_types
 from natalflow.operators.sheets import BirthsSheets, broadcast_within
 from natalflow.plans.refine import publish_partition
 from natalflow.plans.storage import Storage, partition_name
@@ -27,6 +30,9 @@ from natalflow.session import new_work_dir, saved
 #: Dates that are written at the same time.
 PARALLEL_DATES = 8
 
+#: Columns, told apart by name and type, whose values are read in one pass; dates with others wait for the next.
+COLUMNS_AT_ONCE = 200
+
 WRITTEN = "ingest_date date, column_name string, column_type string, n_rows bigint, n_values bigint"
 
 
@@ -38,6 +44,23 @@ class DateSchema:
     columns: tuple[tuple[str, str, str], ...]
 
 
+class WrittenColumn(NamedTuple):
+    """A column of a published date, as read back."""
+
+    ingest_date: dt.date
+    column_name: str
+    column_type: str
+    n_rows: int
+    n_values: int
+
+
+class StoredDates(NamedTuple):
+    """Published dates that can be read as one table, as no column has two types among them."""
+
+    rows: DataFrame
+    schemas: dict[dt.date, T.StructType]
+
+
 def stored_value(cell: str, inferred: str, stored: str) -> Column:
     """A cell as a value of the type its column is stored in; null tokens, errors and empty texts are null."""
     if stored == C.BIGINT:
@@ -57,17 +80,43 @@ def date_schemas(batches: Batches) -> list[DateSchema]:
     """
     contract = batches.contract
     fixed = dict.fromkeys(contract.integer_columns, C.BIGINT) | dict.fromkeys(contract.categorical_columns, C.STRING)
-    columns = batch_summary(batches).select("ingest_date", F.posexplode(F.split("columns", ",")).alias("place", "column_name"))
-    types = infer_column_types(batches)
-    found = columns.join(types, ["ingest_date", "column_name"]).groupBy("ingest_date").agg(
-        F.sort_array(F.collect_list(F.struct("place", "column_name", "inferred_type"))).alias("columns")
-    )
+    types: dict[dt.date, dict[str, str]] = {r.ingest_date: {} for r in batches.outcomes().where("passed").collect()}
+    for r in infer_column_types(batches).collect():
+        types.get(r.ingest_date, {})[r.column_name] = r.inferred_type
     return [
-        DateSchema(r.ingest_date, tuple((c.column_name, c.inferred_type, fixed.get(c.column_name, c.inferred_type)) for c in r.columns))
-        for r in found.collect()
+        DateSchema(r.ingest_date, tuple((c, types[r.ingest_date][c], fixed.get(c, types[r.ingest_date][c])) for c in r.cols))
+        for r in batch_columns(batches).collect() if r.ingest_date in types
     ]
 
 
+def passes(schemas: list[DateSchema], most: int = COLUMNS_AT_ONCE) -> list[list[DateSchema]]:
+    """The dates in groups with at most `most` different columns each, or a single date with more."""
+    groups: list[list[DateSchema]] = []
+    seen: set = set()
+    for schema in schemas:
+        if not groups or len(seen | {*schema.columns}) > most:
+            groups.append([])
+            seen = set()
+        groups[-1].append(schema)
+        seen |= {*schema.columns}
+    return groups
+
+
+def gather(batches: Batches, schemas: list[DateSchema], columns: list[tuple[str, str, str]], to: str) -> None:
+    """Write the values of all `schemas` to `to`, divided by `day`: v0, v1... are the `columns`, null where a date has no such one."""
+    spark = batches.workbooks.sparkSession
+    wanted = [(s.ingest_date, [c[0] if c in s.columns else None for c in columns]) for s in schemas]
+    places = batches.layouts.join(F.broadcast(spark.createDataFrame(wanted, "ingest_date date, wanted array<string>")), "ingest_date").select(
+        "file_id", F.col("ingest_date").alias("day"), "last_row",
+        F.expr("transform(wanted, name -> CAST(nullif(array_position(columns, name), 0) - 1 AS INT))").alias("at"),
+    ).transform(saved)
+    rows = batches.sheets.rows.join(broadcast_within(places, batches.n_workbooks), "file_id").where("row_num > 1 AND row_num <= last_row")
+    cells = [F.expr(f"CASE WHEN at[{i}] IS NOT NULL THEN get(cells, at[{i}]) END").alias(f"c{i}") for i in range(len(columns))]
+    placed = rows.select("day", "file_id", "row_num", *cells).hint("rebalance", "day")
+    values = [stored_value(f"c{i}", inferred, stored).alias(f"v{i}") for i, (_, inferred, stored) in enumerate(columns)]
+    placed.select("day", "file_id", "row_num", *values).write.partitionBy("day").parquet(to)
+
+
 def publish_full_width(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame, base: str) -> list[DateSchema]:
     """Write every passing date with all its data columns, file_id and row_num.
 
@@ -77,27 +126,20 @@ def publish_full_width(spark: SparkSession, sheet_rows: DataFrame, raw_zone: Dat
     """
     batches = Batches(BirthsSheets(sheet_rows), raw_zone)
     schemas = date_schemas(batches)
-    layouts = batches.layouts.select("file_id", F.col("ingest_date").alias("day"), "last_row")
-    rows = batches.sheets.rows.join(broadcast_within(layouts, batches.n_workbooks), "file_id")
-    rows = rows.where("row_num > 1 AND row_num <= last_row").select("day", "file_id", "row_num", "cells").hint("rebalance", "day")
-    gathered = new_work_dir(spark, "gathered")
-    rows.write.partitionBy("day").parquet(gathered)
-    names = batches.layouts.select("file_id", "ingest_date", "columns").transform(saved)
-    storage = Storage(spark, gathered)
-
-    def write(schema: DateSchema) -> None:
-        part = storage.path(partition_name("day", schema.ingest_date))
-        data = spark.read.schema(rows.drop("day").schema).parquet(part) if storage.exists(part) else rows.drop("day").limit(0)
-        own = names.where(F.col("ingest_date") == F.lit(schema.ingest_date)).drop("ingest_date")
-        at = [f"array_position(columns, '{name}')" for name, _, _ in schema.columns]
-        placed = data.join(broadcast_within(own, batches.n_workbooks), "file_id").select(
-            "file_id", "row_num", *[F.expr(f"CASE WHEN {p} > 0 THEN get(cells, CAST({p} AS INT) - 1) END").alias(f"c{i}") for i, p in enumerate(at)]
-        )
-        values = [stored_value(f"c{i}", inferred, stored).alias(name) for i, (name, inferred, stored) in enumerate(schema.columns)]
-        publish_partition(placed.select("file_id", "row_num", *values), base, schema.ingest_date)
-
-    with ThreadPoolExecutor(PARALLEL_DATES) as pool:
-        list(pool.map(inheritable_thread_target(spark)(write), schemas))
+    for some in passes(schemas):
+        columns = sorted({c for schema in some for c in schema.columns})
+        at = {c: i for i, c in enumerate(columns)}
+        gathered = Storage(spark, new_work_dir(spark, "gathered"))
+        gather(batches, some, columns, gathered.base)
+
+        def write(schema: DateSchema) -> None:
+            part = gathered.path(partition_name("day", schema.ingest_date))
+            stored = ", ".join(["file_id bigint", "row_num bigint", *[f"v{at[c]} {c[2]}" for c in schema.columns]])
+            data = spark.read.schema(stored).parquet(part) if gathered.exists(part) else spark.createDataFrame([], stored)
+            publish_partition(data.toDF("file_id", "row_num", *[name for name, _, _ in schema.columns]), base, schema.ingest_date)
+
+        with ThreadPoolExecutor(PARALLEL_DATES) as pool:
+            list(pool.map(inheritable_thread_target(spark)(write), some))
     return schemas
 
 
@@ -106,17 +148,42 @@ def read_full_width(spark: SparkSession, base: str, ingest_date) -> DataFrame:
     return spark.read.parquet(Storage(spark, base).path(partition_name("ingest_date", ingest_date)))
 
 
-def written_columns(spark: SparkSession, base: str) -> DataFrame:
-    """What the published dates hold, as read back: for each column its type, the date's rows and the column's values."""
+def stored_dates(spark: SparkSession, base: str) -> list[StoredDates]:
+    """All published dates, in as few tables as their types allow; each has `ingest_date` and every column of its dates."""
     storage = Storage(spark, base)
-    folders = [name for name in storage.list_dirs("ingest_date=") if storage.has_marker(storage.path(name))]
+    days = [dt.date.fromisoformat(name.split("=", 1)[1]) for name in storage.list_dirs("ingest_date=") if storage.has_marker(storage.path(name))]
+    with ThreadPoolExecutor(PARALLEL_DATES) as pool:
+        schemas = list(pool.map(inheritable_thread_target(spark)(lambda day: read_full_width(spark, base, day).schema), days))
+    groups: list[tuple[dict, dict]] = []
+    for day, schema in zip(days, schemas):
+        own = {f.name: f.dataType for f in schema}
+        fitting = [g for g in groups if all(g[0].get(name, kind) == kind for name, kind in own.items())]
+        if not fitting:
+            groups.append(({}, {}))
+        types, members = (fitting or groups[-1:])[0]
+        types.update(own)
+        members[day] = schema
+    found = []
+    for types, members in groups:
+        schema = T.StructType([T.StructField("ingest_date", T.DateType()), *[T.StructField(name, kind) for name, kind in types.items()]])
+        paths = [storage.path(partition_name("ingest_date", day)) for day in members]
+        found.append(StoredDates(spark.read.schema(schema).option("basePath", storage.base).parquet(*paths), members))
+    return found
+
+
+def count_values(stored: list[StoredDates]) -> list[WrittenColumn]:
+    """For each date and column: its type, the date's rows and the column's values."""
+    found = []
+    for rows, schemas in stored:
+        names = [name for name in rows.columns if name not in ("ingest_date", "file_id", "row_num")]
+        counts = rows.groupBy("ingest_date").agg(F.count(F.lit(1)), *[F.count(F.col(f"`{name}`")) for name in names]).collect()
+        by_day = {r[0]: (r[1], dict(zip(names, r[2:]))) for r in counts}
+        for day, schema in schemas.items():
+            n_rows, values = by_day.get(day, (0, {}))
+            found += [WrittenColumn(day, f.name, f.dataType.simpleString(), n_rows, values.get(f.name, 0)) for f in schema if f.name not in ("file_id", "row_num")]
+    return found
 
-    def count(folder: str) -> list[tuple]:
-        day = dt.date.fromisoformat(folder.split("=", 1)[1])
-        table = read_full_width(spark, base, day).drop("file_id", "row_num")
-        counts = table.agg(F.count(F.lit(1)), *[F.count(F.col(f"`{c}`")) for c in table.columns]).first()
-        return [(day, f.name, f.dataType.simpleString(), counts[0], n) for f, n in zip(table.schema, counts[1:])]
 
-    with ThreadPoolExecutor(PARALLEL_DATES) as pool:
-        found = [row for rows in pool.map(inheritable_thread_target(spark)(count), folders) for row in rows]
-    return spark.createDataFrame(found, WRITTEN)
+def written_columns(spark: SparkSession, base: str) -> DataFrame:
+    """What the published dates hold, as read back: for each column its type, the date's rows and the column's values."""
+    return spark.createDataFrame(count_values(stored_dates(spark, base)), WRITTEN)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from helpers import CONTRACT_HEADER, b, birth, e, frames, n, raw_entry, s, sheet
 from natalflow.plans import full_width
+from natalflow.plans.refine import publish_partition
 
 ONE, TWO, BAD = "2024-05-01", "2024-05-02", "2024-05-03"
 
@@ -39,3 +40,19 @@ def test_publishing_again_replaces_one_date(spark, scratch):
     full_width.publish_full_width(spark, sheet_rows, raw_zone.where("file_id = 1"), scratch)
     kinds = {str(r.ingest_date): (r.column_type, r.n_rows) for r in full_width.written_columns(spark, scratch).where("column_name = 'peso_g'").collect()}
     assert kinds == {ONE: ("string", 2), TWO: ("double", 2)}
+
+
+def test_dates_are_read_together_unless_types_differ(spark, scratch):
+    full_width.publish_full_width(spark, *tables(spark, n("2900")), scratch)
+    assert [len(some.schemas) for some in full_width.stored_dates(spark, scratch)] == [1, 1]
+    days = [dt.date(2024, 6, d) for d in (1, 2, 3)]
+    for day in days:
+        publish_partition(spark.range(day.day).selectExpr("id AS file_id", "id AS row_num", f"id AS only_{day.day}"), f"{scratch}/same", day)
+    (together,) = full_width.stored_dates(spark, f"{scratch}/same")
+    assert sorted(together.schemas) == days and together.rows.count() == 6
+
+
+def test_many_different_columns_take_several_passes():
+    schema = lambda day, *names: full_width.DateSchema(dt.date(2024, 6, day), tuple((name, "string", "string") for name in names))
+    dates = [schema(1, "a", "b"), schema(2, "b", "c"), schema(3, "d"), schema(4, "e", "f", "g", "h")]
+    assert full_width.passes(dates, 3) == [dates[:2], dates[2:3], dates[3:]]
