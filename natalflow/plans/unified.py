@@ -7,16 +7,15 @@ that it lacks.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from natalflow.functions import cells as C
-from natalflow.plans.full_width import PARALLEL_DATES, read_full_width, written_columns
-from natalflow.plans.refine import publish_partition
+from natalflow.plans.full_width import count_values, stored_dates
+from natalflow.plans.storage import Storage, partition_name
 
 LINEAGE = "file_id bigint, row_num bigint"
 
@@ -48,7 +47,7 @@ def plain_text(column: Column, kind: str) -> Column:
 
 
 def unified_types(written: list) -> dict[str, str]:
-    """The type of every column, from the rows of `written_columns`; dates without values in a column don't count.
+    """The type of every column, from what `count_values` returns; dates without values in a column don't count.
 
     If no date has values in it, all of them count.
     """
@@ -68,12 +67,11 @@ def unify(spark: SparkSession, silver_base: str, base: str) -> DataFrame:
     anew, as one new batch may change a column's type.  The result has, for each column, its type,
     the dates that have it, and its values and distinct values as read back.
     """
-    written = written_columns(spark, silver_base).collect()  # a row for each date and column
+    stored = stored_dates(spark, silver_base)
+    written = count_values(stored)  # a row for each date and column
     types = unified_types(written)
-    dates = sorted({r.ingest_date for r in written})
 
-    def write(day) -> None:
-        rows = read_full_width(spark, silver_base, day)
+    def unified(rows: DataFrame) -> DataFrame:
         own = {f.name: f.dataType.simpleString() for f in rows.schema}
 
         def value(name: str, kind: str) -> Column:
@@ -82,10 +80,17 @@ def unify(spark: SparkSession, silver_base: str, base: str) -> DataFrame:
             column = F.col(f"`{name}`")
             return (plain_text(column, own[name]) if kind == C.STRING else column.cast(kind)).alias(name)
 
-        publish_partition(rows.select("file_id", "row_num", *[value(*c) for c in types.items()]), base, day)
-
-    with ThreadPoolExecutor(PARALLEL_DATES) as pool:
-        list(pool.map(inheritable_thread_target(spark)(write), dates))
+        return rows.select("ingest_date", "file_id", "row_num", *[value(*c) for c in types.items()])
+
+    if stored:
+        rows = reduce(DataFrame.union, [unified(some.rows) for some in stored])
+        storage = Storage(spark, base)
+        staged = storage.new_staging()
+        rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(staged)
+        for name in [partition_name("ingest_date", day) for some in stored for day in some.schemas]:
+            if not storage.exists(f"{staged}/{name}"):
+                storage.mkdirs(f"{staged}/{name}")  # a date without rows
+            storage.swap_in(f"{staged}/{name}", name)
     days: dict[str, set] = {name: set() for name in types}
     for r in written:
         days[r.column_name].add(r.ingest_date)
