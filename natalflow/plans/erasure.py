@@ -17,7 +17,7 @@ from natalflow.plans.exclusions import exclude, excluded
 from natalflow.session import bounded_broadcast, saved
 
 
-def erase_births(spark: SparkSession, requests: DataFrame, sheet_rows: DataFrame, silver_base: str, records_base: str) -> DataFrame:
+def erase_births(spark: SparkSession, requests: DataFrame, sheet_rows: DataFrame | BirthsSheets, silver_base: str, records_base: str) -> DataFrame:
     """Erase the births of `requests` (record_id) from the silver table and the table of records.
 
     Only dates and slices that hold such a birth are written again.  The requests are remembered
@@ -27,7 +27,7 @@ def erase_births(spark: SparkSession, requests: DataFrame, sheet_rows: DataFrame
     """
     for base in (silver_base, records_base):
         exclude(spark, requests, base)
-    cells = contract_cells(BirthsSheets(sheet_rows).usable_data(), BIRTHS)
+    cells = contract_cells(BirthsSheets.of(sheet_rows).usable_data(), BIRTHS)
     asked = bounded_broadcast(excluded(spark, silver_base))
     rows = cells.select("file_id", "row_num", record_id().alias("record_id")).join(asked, "record_id", "left_semi").distinct()
     published = refine.read_silver(spark, silver_base, with_extras=True)

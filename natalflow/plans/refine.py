@@ -166,10 +166,10 @@ def refine_batch(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame
     return report
 
 
-def refine_all_batches(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataFrame,
+def refine_all_batches(spark: SparkSession, sheet_rows: DataFrame | BirthsSheets, raw_zone: DataFrame,
                        silver_base: str) -> RefineReport:
     """Refine every committed date; publish those that pass, each on its own."""
-    batches = Batches(BirthsSheets(sheet_rows), raw_zone)
+    batches = Batches(BirthsSheets.of(sheet_rows), raw_zone)
     judged = judge(batches)
     report = _report(batches, judged)
     report.published = publish(
