@@ -39,12 +39,13 @@ def judged_rows(batches: Batches) -> DataFrame:
     """Cleaned rows of the usable files, each with the first rule that it breaks or null.
 
     Types are decided over all of these rows.  A fraction counts in an integer column whose
-    values are all numbers, as elsewhere it is text and gets truncated.  The rows are written
-    before they are judged, so each value is read from its cell once.
+    values are all numbers, as elsewhere it is text and gets truncated.  The needed cells are stored
+    before the types are decided, and the rows before they are judged, so no sheet is read twice.
     """
     contract = batches.contract
-    types = batches.judged().select("ingest_date", *[f"t_{c}" for c in typed_columns(contract)])
-    rows = batches.cells(extra_values().alias("extras")).join(broadcast_within(types, batches.n_workbooks), "ingest_date")
+    cells = saved(batches.cells(extra_values().alias("extras")), "rejected-cells")
+    types = batches.judged(cells).select("ingest_date", *[f"t_{c}" for c in typed_columns(contract)])
+    rows = cells.join(broadcast_within(types, batches.n_workbooks), "ingest_date")
     classed = with_value_classes(rows, contract.integer_columns, contract)
     fraction = " OR ".join(f"coalesce(t_{c} = '{C.DOUBLE}' AND k_{c} = {C.FRACTION_NUMBER}, false)" for c in contract.integer_columns)
     values = saved(classed.select("ingest_date", "file_id", "row_num", *clean_values(contract), "extras", record_id(contract).alias("record_id"), F.expr(fraction).alias("fraction")), "rejected-rows")
@@ -63,9 +64,10 @@ def recover_rejected(spark: SparkSession, sheet_rows: DataFrame, raw_zone: DataF
     touched, and neither is the silver of a date with nothing left.  The inputs decide the result
     alone, so a second run gives the same.  Returns the dates published.
     """
-    outcomes = Batches(BirthsSheets(sheet_rows), raw_zone).outcomes()
+    sheets = BirthsSheets(sheet_rows)
+    outcomes = Batches(sheets, raw_zone).outcomes()
     rejected = saved(outcomes.where("NOT passed").select("ingest_date"), "rejected-dates")
-    batches = Batches(BirthsSheets(sheet_rows, labels=header_labels), raw_zone, rejected)
+    batches = Batches(sheets.labelled(header_labels), raw_zone, rejected)
     batches.layouts = batches.layouts.where(F.size("missing") == 0)
     rows = judged_rows(batches)
     left = {r["ingest_date"]: r["n"] for r in rows.where("rule IS NULL").groupBy("ingest_date").agg(F.count("*").alias("n")).collect()}
